@@ -18,6 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignflow.functions.time import ntz
 from campaignflow.functions.text import norm_flag, whole_number
 from campaignflow.operators.numbering import DEFAULT_BUCKET_ROWS, number_rows
 
@@ -135,7 +136,7 @@ def update_reservations(reservations: DataFrame, incentives: DataFrame, conflict
                         F.lit(RESERVATION_TYPE).alias("component_type"),
                         F.lit(job_history_id).alias("job_history_id"),
                         F.lit(user).alias("update_user"),
-                        F.lit(at).cast("timestamp_ntz").alias("updated_at")))
+                        ntz(at).alias("updated_at")))
     return reservations.select(*cols).unionByName(new_rows)
 
 
@@ -318,7 +319,7 @@ def failure_records(conflicts: DataFrame, supply: DataFrame, run_id: str,
             .select("communication_id", F.lit(run_id).alias("run_id"), "failure_type", "incentive",
                     "n_codes", "n_leads", "blocking_communication_id", "blocking_run_id",
                     F.lit(step_id).cast("string").alias("step_id"),
-                    F.lit(step_at).cast("timestamp_ntz").alias("step_at")))
+                    ntz(step_at).alias("step_at")))
 
 
 # --------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignflow.functions.time import micros_between, ntz
 from campaignflow.functions.text import norm_type
 
 RESPONSE_TYPES = ("send", "open", "click", "bounce", "unsubscribe")
@@ -95,8 +96,7 @@ def late_response_report(responses: DataFrame, delay: dt.timedelta = dt.timedelt
     """Per arrival day: responses received, those later than ``delay`` after
     their event, and the longest delay in whole seconds."""
     first = first_arrivals(responses)
-    lag_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("response_at").cast("timestamp"))
+    lag_us = micros_between(F.col("response_at"), F.col("received_at"))
     limit_us = int(delay.total_seconds() * 1_000_000)
     return (first.select(F.to_date("received_at").alias("received_date"), lag_us.alias("_lag"))
             .groupBy("received_date")
@@ -200,8 +200,8 @@ def message_history(responses: DataFrame, message_id: int, start: dt.date, end:
 def stage_responses(responses: DataFrame, run_id: str, process_at: dt.datetime,
                     received_from: dt.datetime, received_to: dt.datetime) -> DataFrame:
     """Rows received in [from, to), repeats included, as staging rows of the run."""
-    window = (F.col("received_at") >= F.lit(received_from).cast("timestamp_ntz")) & (
-        F.col("received_at") < F.lit(received_to).cast("timestamp_ntz"))
+    window = (F.col("received_at") >= ntz(received_from)) & (
+        F.col("received_at") < ntz(received_to))
     return staged_rows(responses.where(window), run_id, process_at)
 
 
@@ -210,4 +210,4 @@ def staged_rows(responses: DataFrame, run_id: str | Column, process_at: dt.datet
     return responses.select(
         "response_type", "response_at", "bounce_category", F.col("link_category_id").alias("link_category"),
         "contact_id", "output_id", "lead_key", "schema_id", "collateral_id", "link",
-        F.lit(process_at).cast("timestamp_ntz").alias("process_at"), run.cast("string").alias("run_id"))
+        ntz(process_at).alias("process_at"), run.cast("string").alias("run_id"))

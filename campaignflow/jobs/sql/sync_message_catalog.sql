@@ -1,7 +1,10 @@
 WITH latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY environment, id
-                                 ORDER BY fetched_at DESC, updated DESC, name DESC, subject DESC) AS rn
+                                 ORDER BY fetched_at DESC, updated DESC, name DESC, subject DESC,
+                                          author_id DESC, author_name DESC, created DESC, external_id DESC,
+                                          group_category_id DESC, group_category_name DESC, group_id DESC,
+                                          group_name DESC, is_archived DESC, is_system DESC, category_id DESC) AS rn
     FROM prepared_messages) WHERE rn = 1
 ),
 catalog AS (

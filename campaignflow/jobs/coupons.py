@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaignflow.jobs import defaults as D
 from campaignflow.operators.numbering import DEFAULT_BUCKET_ROWS
 from campaignflow.plans import coupons as C
+from campaignflow.session import materialize
 from campaignflow.sources.tables import Tables
 
 
@@ -48,7 +49,7 @@ def number_free_codes(spark: SparkSession, folder: str, bucket_rows: int = DEFAU
 
 
 def _first_pairs(t: Tables, bucket_rows: int) -> DataFrame:
-    demand = C.lead_demand(t.campaign_leads, _incentives(t), "first")
+    demand = materialize(C.lead_demand(t.campaign_leads, _incentives(t), "first"))
     return C.allocate_codes(demand, t.coupon_codes, bucket_rows)
 
 
@@ -61,7 +62,7 @@ def allocate_codes_per_collateral(spark: SparkSession, folder: str,
                                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """The legacy per-collateral pairing, flagging codes it would issue twice."""
     t = Tables(spark, folder)
-    demand = C.lead_demand(t.campaign_leads, _incentives(t), "first")
+    demand = materialize(C.lead_demand(t.campaign_leads, _incentives(t), "first"))
     return C.allocate_codes_per_collateral(demand, t.coupon_codes, bucket_rows)
 
 

@@ -8,27 +8,32 @@ one task.  A coupon pool or a communication may hold a third of all rows, so
    are "big" and their count is bounded by ``rows / bucket_rows``;
 2. a deterministic hash sample of the big groups gives sorted bucket
    boundaries, every ``sample_per_bucket``-th sampled key (bounded, checked);
-3. each row of a big group finds its bucket by binary search over the
-   boundaries of its group (Arrow batches, vectorised per group);
+3. each row of a big group finds its bucket by a binary search over the
+   boundaries of its group, a JVM-side expression over a broadcast table of
+   at most ``max_bounds`` boundaries;
 4. rows are numbered within (group, bucket) by a window, and the running total
    of earlier buckets of the group is added.
 
 Small groups are numbered by a plain window.  The result equals the plain
 window numbering exactly; buckets only change which task does the work.
 Sampling is a hash of the row, so a recomputed task gets the same buckets.
+
+Sizes and boundaries are computed by small jobs over the input; callers whose
+input is an expensive plan should materialize it first (see
+``campaignflow.session.materialize``).
 """
 
 from __future__ import annotations
 
-import bisect
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campaignflow.session import checkpoint_dir
+
 DEFAULT_BUCKET_ROWS = 2_000_000
 DEFAULT_SAMPLE_PER_BUCKET = 32
 DEFAULT_MAX_BOUNDS = 200_000
@@ -43,22 +48,27 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def _sort_key(values: Sequence) -> tuple:
-    # Spark sorts NULL first in ascending order.
-    out = []
-    for v in values:
-        if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
-            out.append((0,))
-        else:
-            out.append((1, v))
-    return tuple(out)
-
-
 def _plain_number(df: DataFrame, partition_cols, order_cols, number_col) -> DataFrame:
     w = Window.partitionBy(*partition_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     return df.withColumn(number_col, F.row_number().over(w).cast("long"))
 
 
+def bucket_of(bounds: Column, key: Column, longest: int) -> Column:
+    """Number of entries of the sorted array ``bounds`` that are <= ``key``
+    (Python's ``bisect_right``), by a fixed number of halving steps."""
+    steps = max(1, math.ceil(math.log2(longest + 1)) + 1)
+    init = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
+
+    def halve(acc: Column, _step: Column) -> Column:
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        probe = F.try_element_at(bounds, mid + 1)
+        return (F.when(acc["lo"] >= acc["hi"], acc)
+                .when(probe <= key, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi")))
+                .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi"))))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, halve, lambda acc: acc["lo"]).cast("int")
+
+
 def number_rows(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str],
                 number_col: str = "number", bucket_rows: int = DEFAULT_BUCKET_ROWS,
                 sample_per_bucket: int = DEFAULT_SAMPLE_PER_BUCKET,
@@ -92,38 +102,31 @@ def number_rows(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     h = F.pmod(F.xxhash64(*order_cols, *partition_cols), F.lit(_HASH_MOD))
     sample = big_part.where(h < F.lit(int(rate * _HASH_MOD))).select(*partition_cols, *order_cols)
     w = Window.partitionBy(*partition_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    bound_rows = (sample.withColumn("_i", F.row_number().over(w))
-                  .where(F.col("_i") % sample_per_bucket == 0)
-                  .drop("_i").collect())
-    if len(bound_rows) > max_bounds + len(big_rows) * 2:
-        raise RuntimeError(f"too many bucket boundaries: {len(bound_rows)}")
-
-    bounds: dict[tuple, list] = {}
-    for r in bound_rows:
-        g = _sort_key([r[c] for c in partition_cols])
-        bounds.setdefault(g, []).append(_sort_key([r[c] for c in order_cols]))
-    for g in bounds:
-        bounds[g].sort()
-    shared = spark.sparkContext.broadcast(bounds)
-
-    out_schema = T.StructType(list(big_part.schema.fields) + [T.StructField("_bucket", T.IntegerType(), False)])
-
-    def assign(batches):
-        table = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_bucket=pd.Series([], dtype="int32"))
-                continue
-            gvals = pdf[partition_cols].astype(object).where(pdf[partition_cols].notna(), None)
-            ovals = pdf[order_cols].astype(object).where(pdf[order_cols].notna(), None)
-            buckets = []
-            for gt, ot in zip(gvals.itertuples(index=False, name=None),
-                              ovals.itertuples(index=False, name=None)):
-                b = table.get(_sort_key(gt))
-                buckets.append(bisect.bisect_right(b, _sort_key(ot)) if b else 0)
-            yield pdf.assign(_bucket=pd.Series(buckets, index=pdf.index, dtype="int32"))
-
-    bucketed = big_part.mapInPandas(assign, out_schema)
+    key = F.struct(*[F.col(c) for c in order_cols])
+    checkpoint_dir(spark)
+    every_kth = (sample.withColumn("_i", F.row_number().over(w))
+                 .where(F.col("_i") % sample_per_bucket == 0).select(*partition_cols, key.alias("_k")))
+    gkeys = [f"_g{i}" for i in range(len(partition_cols))]
+    bounds = (every_kth.groupBy(*partition_cols)
+              .agg(F.array_sort(F.collect_list("_k")).alias("_bounds"))
+              .select(*[F.col(c).alias(g) for c, g in zip(partition_cols, gkeys)], "_bounds")
+              .checkpoint(eager=True))
+    sizes_of_bounds = bounds.select(F.max(F.size("_bounds")).alias("m"),
+                                    F.sum(F.size("_bounds")).alias("t")).first()
+    if sizes_of_bounds["t"] is not None and sizes_of_bounds["t"] > max_bounds + len(big_rows) * 2:
+        raise RuntimeError(f"too many bucket boundaries: {sizes_of_bounds['t']}")
+    longest = sizes_of_bounds["m"] or 0
+
+    # At most max_bounds boundaries in total (checked above), so the table is
+    # broadcast; a group without boundaries stays in bucket 0.
+    same_group = None
+    for c, g in zip(partition_cols, gkeys):
+        part = F.col(c).eqNullSafe(F.col(g))
+        same_group = part if same_group is None else same_group & part
+    with_bounds = big_part.join(F.broadcast(bounds), same_group, "left")
+    no_bounds = F.array().cast(bounds.schema["_bounds"].dataType)
+    bucketed = with_bounds.select(*df.columns,
+                                  bucket_of(F.coalesce(F.col("_bounds"), no_bounds), key, longest).alias("_bucket"))
     wb = Window.partitionBy(*partition_cols, "_bucket").orderBy(
         *[F.col(c).asc_nulls_first() for c in order_cols])
     local = bucketed.withColumn("_local", F.row_number().over(wb).cast("long"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from campaignflow.functions.time import ntz
 from campaignflow.functions.text import norm_flag, whole_number
 from campaignflow.operators.numbering import DEFAULT_BUCKET_ROWS, number_rows
+from campaignflow.session import materialize
 
 POOL = ["incentive", "program"]
 CODE_KEY = ["incentive", "program", "code", "code_source"]
@@ -342,7 +343,9 @@ def first_step_run(packages: DataFrame, collaterals: DataFrame, elements: DataFr
     incentives = resolve_incentives(packages, collaterals, elements)
     routes = route_communications(packages, incentives, "first")
     conflicts = find_conflicts(incentives, reservations, runs, job_history_id, "first")
-    demand = lead_demand(leads, incentives, "first")
+    # Demand feeds supply, the status and the numbering; it is written once
+    # rather than recomputed from the lead join by each of them.
+    demand = materialize(lead_demand(leads, incentives, "first"))
     supply = check_supply(codes, demand, "pooled")
 
     blocked = conflicts.select("communication_id").distinct().withColumn("_blocked", F.lit(True))
@@ -353,6 +356,7 @@ def first_step_run(packages: DataFrame, collaterals: DataFrame, elements: DataFr
                       .when(F.col("_blocked"), "blocked")
                       .when(F.col("_short"), "short")
                       .otherwise("served").alias("status")))
+    status = materialize(status)  # one row per communication
     served = status.where(F.col("status") == "served").select("communication_id")
     served_demand = demand.join(served, "communication_id", "left_semi")
     pairs = allocate_codes(served_demand, codes, bucket_rows=bucket_rows)

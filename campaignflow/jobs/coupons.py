@@ -141,3 +141,19 @@ def pool_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def pool_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Code keys that repeat or carry a NULL status."""
     return C.pool_key_violations(Tables(spark, folder).coupon_codes)
+
+
+def follow_up_outputs(spark: SparkSession, folder: str, run_id: str | None = None,
+                      job_history_id: str = D.JOB_HISTORY_ID, user: str = D.USER, load_id: str = D.LOAD_ID,
+                      bucket_rows: int = DEFAULT_BUCKET_ROWS) -> dict[str, DataFrame]:
+    """Every named output of a follow-up run; with no run id, of every run."""
+    t = Tables(spark, folder)
+    return C.follow_up_run(t.campaign_packages, t.collaterals, t.incentive_elements, t.coupon_codes,
+                           t.campaign_leads, t.coupon_reservations, t.campaign_runs,
+                           job_history_id=job_history_id, user=user, load_id=load_id, run_id=run_id,
+                           bucket_rows=bucket_rows)
+
+
+def follow_up_coupon_run(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """Ledger rows of the follow-up steps, failed communications left out."""
+    return follow_up_outputs(spark, folder, **params)["assignments"]

@@ -210,23 +210,25 @@ def number_free_codes(codes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS)
                        bucket_rows=bucket_rows)
 
 
-def allocate_codes(demand: DataFrame, codes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def allocate_codes(demand: DataFrame, codes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair the k-th demand row of each pool with its k-th free code.
 
     Codes are numbered only in pools with demand, and codes numbered past the
     pool's demand are dropped before the pairing join, so spare codes never
-    travel further.
+    travel further.  ``carry`` names extra demand columns (such as the run)
+    that are kept on the pairs and also order the demand after the usual key.
     """
-    demand = demand.select(*DEMAND_KEY, "person_id")
+    demand = demand.select(*DEMAND_KEY, "person_id", *carry)
     pools = demand.groupBy(*POOL).agg(F.count(F.lit(1)).alias("_m"))
     free = free_codes(codes).join(pools.select(*POOL), POOL, "left_semi")
     numbered_codes = number_rows(free, POOL, ["code", "code_source"], "number", bucket_rows=bucket_rows)
-    numbered_demand = number_rows(demand, POOL, DEMAND_ORDER, "number", bucket_rows=bucket_rows)
+    numbered_demand = number_rows(demand, POOL, DEMAND_ORDER + list(carry), "number", bucket_rows=bucket_rows)
     useful = (numbered_codes.join(pools, POOL)
               .where(F.col("number") <= F.col("_m")).drop("_m"))
     return (numbered_demand.join(useful, POOL + ["number"])
             .select("lead_key", "communication_id", "collateral_id", "step_id", "incentive", "program",
-                    "code", "code_source", "legal_entity", "person_id"))
+                    "code", "code_source", "legal_entity", "person_id", *carry))
 
 
 def allocate_codes_per_collateral(demand: DataFrame, codes: DataFrame,
@@ -262,14 +264,16 @@ def consume_codes(codes: DataFrame, assignments: DataFrame) -> DataFrame:
 # Publishing
 # --------------------------------------------------------------------------
 
-def assignment_records(pairs: DataFrame, run_id: str, user: str, load_id: str,
+def assignment_records(pairs: DataFrame, run_id: str | None, user: str, load_id: str,
                        campaign_source: int = 1234, log_source: int = 23) -> DataFrame:
-    """The 13-column ledger row of every allocated pair."""
+    """The 13-column ledger row of every allocated pair.  With ``run_id``
+    None the pairs carry their own ``run_id`` column."""
+    run = F.col("run_id") if run_id is None else F.lit(run_id)
     return pairs.select(
         "incentive", "program", "code", "code_source", "lead_key",
         F.col("legal_entity").cast("smallint"), F.col("person_id").cast("bigint"), "communication_id",
         F.lit(campaign_source).cast("int").alias("campaign_source"),
-        F.lit(run_id).alias("run_id"),
+        run.alias("run_id"),
         F.lit(Decimal(log_source)).cast("decimal(18,0)").alias("log_source"),
         F.lit(user).alias("log_user"),
         F.lit(load_id).alias("log_load_id"))
@@ -378,6 +382,68 @@ def first_step_run(packages: DataFrame, collaterals: DataFrame, elements: DataFr
     }
 
 
+# --------------------------------------------------------------------------
+# Whole follow-up run
+# --------------------------------------------------------------------------
+
+def follow_up_run(packages: DataFrame, collaterals: DataFrame, elements: DataFrame, codes: DataFrame,
+                  leads: DataFrame, reservations: DataFrame, runs: DataFrame, *, job_history_id: str,
+                  user: str, load_id: str, run_id: str | None = None,
+                  campaign_source: int = 1234, log_source: int = 23,
+                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> dict[str, DataFrame]:
+    """Serve the later steps of every communication of a run, all or nothing
+    per communication, and name the communications to roll back.
+
+    A communication's later-step leads are those whose step time is the
+    run's process time.  With ``run_id`` None every run in ``runs`` is served
+    at once (a backfill), each demand row keeping its run.  A communication
+    fails when another job holds one of its unique incentives (type 1) or its
+    pool cannot serve it (type 2); both kinds are recorded, with the step and
+    the process time.  Failed communications get no codes; ``failed`` lists
+    them for the rollback steps.
+    """
+    sel = runs if run_id is None else runs.where(F.col("run_id") == F.lit(run_id))
+    batch = sel.select("run_id", "communication_id", "process_at").distinct()
+    incentives = resolve_incentives(packages, collaterals, elements)
+    later = incentives.where(~F.col("first_step"))
+    wanted = (unique_incentives(later, "follow_up")
+              .select("communication_id", "collateral_id", "step_id", "incentive", "program").distinct())
+    at_step = (leads.select("lead_key", "communication_id", "collateral_id", "step_id", "person_id", "step_at")
+               .join(batch.withColumnRenamed("process_at", "step_at"), ["communication_id", "step_at"]))
+    demand = materialize(at_step.join(wanted, ["communication_id", "collateral_id", "step_id"])
+                         .groupBy(*DEMAND_KEY, "run_id")
+                         .agg(F.min("person_id").alias("person_id"), F.min("step_at").alias("step_at")))
+
+    conflicts = (find_conflicts(later, reservations, runs, job_history_id, "follow_up")
+                 .join(batch.select("communication_id").distinct(), "communication_id", "left_semi"))
+    supply = check_supply(codes, demand.drop("run_id"), "pooled")
+    steps = demand.groupBy("run_id", "communication_id").agg(F.min("step_id").alias("step_id"),
+                                                              F.min("step_at").alias("step_at"))
+    blocked = conflicts.select(
+        "communication_id", F.lit(1).cast("tinyint").alias("failure_type"), "incentive",
+        F.lit(None).cast("long").alias("n_codes"), F.lit(None).cast("long").alias("n_leads"),
+        "blocking_communication_id", "blocking_run_id")
+    short = supply.where("short").select(
+        "communication_id", F.lit(2).cast("tinyint").alias("failure_type"), "incentive", "n_codes", "n_leads",
+        F.lit(None).cast("string").alias("blocking_communication_id"),
+        F.lit(None).cast("string").alias("blocking_run_id"))
+    failures = materialize(
+        blocked.unionByName(short).distinct().join(steps, "communication_id")
+        .select("communication_id", "run_id", "failure_type", "incentive", "n_codes", "n_leads",
+                "blocking_communication_id", "blocking_run_id", "step_id", "step_at"))
+    failed = (failures.select("run_id", "communication_id").distinct()
+              .join(batch, ["run_id", "communication_id"]))
+    served = demand.join(failed.select("run_id", "communication_id"), ["run_id", "communication_id"], "left_anti")
+    pairs = allocate_codes(served, codes, bucket_rows=bucket_rows, carry=("run_id",))
+    return {
+        "assignments": assignment_records(pairs, None, user, load_id, campaign_source, log_source),
+        "pool": consume_codes(codes, pairs),
+        "failures": failures,
+        "failed": failed,
+        "demand": demand,
+    }
+
+
 # --------------------------------------------------------------------------
 # Pool quality checks
 # --------------------------------------------------------------------------

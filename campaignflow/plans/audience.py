@@ -184,10 +184,12 @@ def apply_contact_changes(contacts: DataFrame, changes: DataFrame) -> tuple[Data
     rejects = checked.where(F.col("error").isNotNull()).unionByName(
         good.join(clash, "contact_id", "left_semi").withColumn("error", F.lit("IDENTIFIER_TAKEN")))
     final_upserts = upserts.join(clash, "contact_id", "left_anti")
-    rejected_ids = clash
-    kept_old = contacts.select("contact_id", *ident).join(
-        touched.join(rejected_ids, "contact_id", "left_anti"), "contact_id", "left_anti")
-    result = kept_old.unionByName(final_upserts)
+    kept_old = contacts.join(touched.join(clash, "contact_id", "left_anti"), "contact_id", "left_anti")
+    # Changes carry identifiers only: an updated contact keeps its other
+    # columns, a created one starts with none of them.
+    rest = [c for c in contacts.columns if c not in ("contact_id", *ident)]
+    others = contacts.select("contact_id", *rest)
+    result = kept_old.unionByName(final_upserts.join(others, "contact_id", "left").select(*contacts.columns))
     return result, rejects
 
 

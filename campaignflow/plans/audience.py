@@ -143,7 +143,7 @@ def find_groups_by_attributes(memberships: DataFrame, pairs: dict) -> DataFrame:
     """Groups whose attribute map holds every given (name, value) pair."""
     cond = F.lit(True)
     for k, v in pairs.items():
-        cond = cond & F.coalesce(F.element_at("attributes", F.lit(k)) == F.lit(v), F.lit(False))
+        cond = cond & F.coalesce(F.try_element_at("attributes", F.lit(k)) == F.lit(v), F.lit(False))
     return memberships.where(cond).select("group_id").distinct()
 
 
@@ -258,7 +258,7 @@ def change_related_data(records: DataFrame, changes: DataFrame) -> tuple[DataFra
                         F.coalesce("filters", F.create_map().cast("map<string,string>")).alias("filters"),
                         F.col("data").alias("_data"))
     sel = rid.join(ch.where(F.col("action") != "insert"), ["dataset", "key"]).where(
-        F.forall(F.map_entries("filters"), lambda e: F.coalesce(F.element_at("data", e["key"]) == e["value"],
+        F.forall(F.map_entries("filters"), lambda e: F.coalesce(F.try_element_at("data", e["key"]) == e["value"],
                                                                F.lit(False))))
     deleted_rows = sel.where(F.col("action") == "delete").select("_row").distinct()
     upd = sel.where(F.col("action") == "update")

@@ -84,3 +84,18 @@ def observed_definitions(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.bool_and(F.col("value").rlike(A.DECIMAL_NUMBER)).alias("_num"))
             .select("name", F.when(F.col("_num"), "number").otherwise("string").alias("type"),
                     F.lit(None).cast("array<string>").alias("allowed"), F.lit(True).alias("active")))
+
+
+def profile_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Related-data rows keyed by e-mail address: one row per contact with an
+    address, its attributes as the data map.  Contacts sharing an address up
+    to case share a key."""
+    c = Tables(spark, folder).contacts.where(F.length(F.trim("email")) > 0)
+    return c.select(F.lit("contact_profile").alias("dataset"), F.lower(F.trim("email")).alias("key"),
+                    A.attributes_map("attributes").alias("data"))
+
+
+def change_related_data(spark: SparkSession, folder: str, changes: DataFrame) -> DataFrame:
+    """Rows affected by each change (seq, action, dataset, key, n_rows) after
+    applying ``changes`` to the contact-profile related data."""
+    return A.change_related_data(profile_records(spark, folder), changes)[1]

@@ -251,7 +251,8 @@ def change_related_data(records: DataFrame, changes: DataFrame) -> tuple[DataFra
     A change selects the rows of its dataset and key whose data holds every
     filter pair.  'insert' adds a row, 'update' overlays its data on the
     selected rows (existing columns only), 'delete' removes them.  Changes
-    apply in seq order per (dataset, key); counts report affected rows.
+    apply in seq order per (dataset, key); counts report the rows each change
+    affected, 0 when its filters match nothing.
     """
     rid = records.withColumn("_row", F.monotonically_increasing_id())
     ch = changes.select("seq", F.lower(F.trim("action")).alias("action"), "dataset", "key",
@@ -270,6 +271,9 @@ def change_related_data(records: DataFrame, changes: DataFrame) -> tuple[DataFra
         F.map_concat(F.map_filter("data", lambda k, v: ~F.array_contains(F.map_keys(overlay), k)), overlay)))
     inserted = ch.where(F.col("action") == "insert").select("dataset", "key", F.col("_data").alias("data"))
     result = updated.select("dataset", "key", "data").unionByName(inserted)
-    counts = (sel.groupBy("seq", "action").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-              .unionByName(ch.where(F.col("action") == "insert").select("seq", "action", F.lit(1).cast("long").alias("n_rows"))))
+    hits = sel.groupBy("seq").agg(F.count(F.lit(1)).cast("long").alias("_n"))
+    counts = ch.join(hits, "seq", "left").select(
+        "seq", "action", "dataset", "key",
+        F.when(F.col("action") == "insert", F.lit(1).cast("long")).otherwise(F.coalesce("_n", F.lit(0).cast("long")))
+        .alias("n_rows"))
     return result, counts

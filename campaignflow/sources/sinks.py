@@ -62,3 +62,22 @@ def write_ledger_run(rows: DataFrame, path: str, run_id: str, key: list[str], re
     if bad:
         raise ValueError("ledger rows repeat a key or miss a required field; nothing written")
     replace_run(rows, path, run_id)
+
+
+PACKAGE_KEY = ["communication_id", "collateral_id", "template_id", "run_id"]
+
+
+def write_packages(recipients: DataFrame, controls: DataFrame, path: str,
+                   key: list[str] = PACKAGE_KEY) -> None:
+    """Write each package's member list, then the control documents.
+
+    Members go to ``path/members/<key=value>/...`` as one XML element per
+    line (column ``recipient``), one folder per package; the control
+    documents (column ``document`` plus the key) go to ``path/controls`` as
+    Parquet.  Controls are written last, so a reader that finds a control
+    document finds its members complete.  Each write is committed as a whole
+    by Spark's output committer, and a rerun overwrites both.
+    """
+    members = recipients.select(*[F.coalesce(F.col(k), F.lit("none")).alias(k) for k in key], "recipient")
+    members.repartition(*key).write.mode("overwrite").partitionBy(*key).text(os.path.join(path, "members"))
+    controls.write.mode("overwrite").parquet(os.path.join(path, "controls"))

@@ -73,11 +73,35 @@ def write_packages(recipients: DataFrame, controls: DataFrame, path: str,
 
     Members go to ``path/members/<key=value>/...`` as one XML element per
     line (column ``recipient``), one folder per package; the control
-    documents (column ``document`` plus the key) go to ``path/controls`` as
-    Parquet.  Controls are written last, so a reader that finds a control
-    document finds its members complete.  Each write is committed as a whole
-    by Spark's output committer, and a rerun overwrites both.
+    documents go to ``path/controls`` as Parquet.  Controls are written
+    last, so a reader that finds a control document finds its members
+    complete.  Every write goes through Spark's output committer, which
+    stages the files in a temporary folder under the target and moves them
+    in place when the job commits; a rerun overwrites both.
+
+    Members are rebalanced by package before the write: adaptive execution
+    shuffles them by package key, coalesces small packages into few tasks
+    and splits a package holding a third of all members over several tasks,
+    so small packages give one file and a huge one is not left to one task.
     """
     members = recipients.select(*[F.coalesce(F.col(k), F.lit("none")).alias(k) for k in key], "recipient")
-    members.repartition(*key).write.mode("overwrite").partitionBy(*key).text(os.path.join(path, "members"))
+    members.hint("rebalance", *key).write.mode("overwrite").partitionBy(*key).text(os.path.join(path, "members"))
     controls.write.mode("overwrite").parquet(os.path.join(path, "controls"))
+
+
+def write_delivery(spark: SparkSession, run: dict[str, DataFrame], controls: DataFrame, path: str) -> DataFrame:
+    """Write a delivery run under ``path`` in its fixed order and return the
+    written file status table.
+
+    Member lists first, then the control documents that name them
+    (``write_packages``), then the quarantined records with their reason
+    (``rejected``) and the records with a wrong field count (``bad_records``),
+    and last the file status table (``status``), so a status row means the
+    file's packages are complete.
+    """
+    write_packages(run["recipients"], controls, path)
+    run["rejected"].select("file_name", "line_no", F.to_json("fields").alias("fields"), "reason") \
+        .write.mode("overwrite").parquet(os.path.join(path, "rejected"))
+    run["bad_count"].write.mode("overwrite").parquet(os.path.join(path, "bad_records"))
+    run["status"].write.mode("overwrite").parquet(os.path.join(path, "status"))
+    return spark.read.parquet(os.path.join(path, "status"))

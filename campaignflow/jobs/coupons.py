@@ -4,6 +4,7 @@ publishing and pool quality checks."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from campaignflow.jobs import defaults as D
 from campaignflow.operators.numbering import DEFAULT_BUCKET_ROWS
 from campaignflow.plans import coupons as C
 from campaignflow.session import materialize
+from campaignflow.sources.sinks import output_folder, publish_run, published_run, replace_run, write_ledger_run
 from campaignflow.sources.tables import Tables
 
 
@@ -74,11 +76,18 @@ def consume_coupon_codes(spark: SparkSession, folder: str, bucket_rows: int = DE
 
 def assignment_records(spark: SparkSession, folder: str, run_id: str = D.RUN_ID, user: str = D.USER,
                        load_id: str = D.LOAD_ID, campaign_source: int = D.CAMPAIGN_SOURCE,
-                       log_source: int = D.LOG_SOURCE, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Ledger rows of the first-step allocation."""
+                       log_source: int = D.LOG_SOURCE, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                       out_path: str | None = None) -> DataFrame:
+    """Ledger rows of the first-step allocation, written to the run's folder
+    of the ledger table at ``out_path`` (replacing earlier rows of the run)
+    after checking that no ledger key repeats and no required field is NULL;
+    returns the rows as written."""
     t = Tables(spark, folder)
-    return C.assignment_records(_first_pairs(t, bucket_rows), run_id, user, load_id,
+    rows = C.assignment_records(_first_pairs(t, bucket_rows), run_id, user, load_id,
                                 campaign_source, log_source)
+    path = output_folder(spark, out_path, "coupon-ledger")
+    write_ledger_run(rows, path, run_id, C.LEDGER_KEY, C.LEDGER_REQUIRED)
+    return published_run(spark, rows, path, run_id)
 
 
 def find_reservation_conflicts(spark: SparkSession, folder: str, job_history_id: str = D.JOB_HISTORY_ID,
@@ -100,13 +109,16 @@ def update_reservations(spark: SparkSession, folder: str, job_history_id: str =
 
 
 def coupon_failure_records(spark: SparkSession, folder: str, run_id: str = D.RUN_ID,
-                           job_history_id: str = D.JOB_HISTORY_ID) -> DataFrame:
-    """Failure rows of a first-step run: blocked by a reservation, or short of codes."""
+                           job_history_id: str = D.JOB_HISTORY_ID, out_path: str | None = None) -> DataFrame:
+    """Failure rows of a first-step run (blocked by a reservation, or short
+    of codes), replacing the run's earlier failure rows in the table at
+    ``out_path``; returns the rows as written."""
     t = Tables(spark, folder)
     inc = _incentives(t)
     conflicts = C.find_conflicts(inc, t.coupon_reservations, t.campaign_runs, job_history_id, "first")
     supply = C.check_supply(t.coupon_codes, C.lead_demand(t.campaign_leads, inc, "first"), "pooled")
-    return C.failure_records(conflicts, supply, run_id)
+    rows = C.failure_records(conflicts, supply, run_id)
+    return publish_run(spark, rows, output_folder(spark, out_path, "coupon-failures"), run_id)
 
 
 def first_step_outputs(spark: SparkSession, folder: str, run_id: str = D.RUN_ID,
@@ -121,9 +133,30 @@ def first_step_outputs(spark: SparkSession, folder: str, run_id: str = D.RUN_ID,
                             bucket_rows=bucket_rows)
 
 
-def first_step_coupon_run(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """Ledger rows of a whole first-step run, served all-or-nothing per communication."""
-    return first_step_outputs(spark, folder, **params)["assignments"]
+def first_step_coupon_run(spark: SparkSession, folder: str, out_path: str | None = None,
+                          run_id: str = D.RUN_ID, **params) -> DataFrame:
+    """The whole first-step coupon job, served all-or-nothing per
+    communication, with every output written under ``out_path``.
+
+    In order: the reservation ledger while the job holds its unblocked
+    incentives (``reservations_held``), the ledger rows of the run
+    (``ledger``, replacing the run's earlier rows, checked first), the pool
+    with consumed codes set to 'AS' (``pool``, a new table), the coupon
+    history of served leads and the failure records (both replacing the
+    run), the status per communication, and last the ledger after the job
+    releases its reservations (``reservations``).  Returns the ledger rows
+    as written.
+    """
+    out = first_step_outputs(spark, folder, run_id=run_id, **params)
+    path = output_folder(spark, out_path, "coupon-run")
+    out["reserved"].write.mode("overwrite").parquet(os.path.join(path, "reservations_held"))
+    write_ledger_run(out["assignments"], os.path.join(path, "ledger"), run_id, C.LEDGER_KEY, C.LEDGER_REQUIRED)
+    out["pool"].write.mode("overwrite").parquet(os.path.join(path, "pool"))
+    replace_run(out["history"], os.path.join(path, "history"), run_id)
+    replace_run(out["failures"], os.path.join(path, "failures"), run_id)
+    out["status"].write.mode("overwrite").parquet(os.path.join(path, "status"))
+    out["released"].write.mode("overwrite").parquet(os.path.join(path, "reservations"))
+    return published_run(spark, out["assignments"], os.path.join(path, "ledger"), run_id)
 
 
 def coupon_history_slots(spark: SparkSession, folder: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:

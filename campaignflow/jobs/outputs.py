@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignflow.plans import outputs as O
+from campaignflow.sources.sinks import output_folder, publish_table
 from campaignflow.sources.tables import Tables
 
 # Policy settings used when the caller gives none: pruning on for group
@@ -53,9 +56,17 @@ def prune_outputs(spark: SparkSession, folder: str, run_id: str | None = None, g
 
 def prune_empty_outputs_run(spark: SparkSession, folder: str, run_id: str | None = None,
                             group_switch: str | None = GROUP_SWITCH, adhoc_switch: str | None = ADHOC_SWITCH,
-                            archive_period: str | None = ARCHIVE_PERIOD, grain: str = "message") -> DataFrame:
-    """The whole pruning job for one run: policy, empty outputs, deletion."""
+                            archive_period: str | None = ARCHIVE_PERIOD, grain: str = "message",
+                            out_path: str | None = None) -> DataFrame:
+    """The whole pruning job for one run: policy, empty outputs, deletion.
+
+    Writes the deleted output keys to ``out_path/deleted``, then the pruned
+    planned outputs as a new table at ``out_path/planned_outputs``, and
+    returns the pruned table as written."""
     t = Tables(spark, folder)
     run_id = run_id or busiest_run(t.planned_outputs)
-    return O.prune_empty_outputs_run(t.planned_outputs, t.campaign_leads, t.campaign_runs, run_id,
-                                     group_switch, adhoc_switch, archive_period, grain)["pruned"]
+    out = O.prune_empty_outputs_run(t.planned_outputs, t.campaign_leads, t.campaign_runs, run_id,
+                                    group_switch, adhoc_switch, archive_period, grain)
+    path = output_folder(spark, out_path, "pruning")
+    out["deleted"].write.mode("overwrite").parquet(os.path.join(path, "deleted"))
+    return publish_table(spark, out["pruned"], os.path.join(path, "planned_outputs"))

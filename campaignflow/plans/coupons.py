@@ -25,6 +25,9 @@ from campaignflow.session import materialize
 
 POOL = ["incentive", "program"]
 CODE_KEY = ["incentive", "program", "code", "code_source"]
+# Key and required fields of the coupon ledger: a code goes to a lead once.
+LEDGER_KEY = ["incentive", "program", "code", "code_source", "lead_key"]
+LEDGER_REQUIRED = LEDGER_KEY + ["communication_id", "run_id"]
 DEMAND_KEY = ["lead_key", "communication_id", "collateral_id", "step_id", "incentive", "program"]
 DEMAND_ORDER = ["communication_id", "collateral_id", "step_id", "lead_key"]
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignflow.functions.time import ntz
+from campaignflow.session import scratch_path
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("source_name", T.StringType()), T.StructField("started_at", T.TimestampNTZType()),
@@ -105,3 +107,29 @@ def write_delivery(spark: SparkSession, run: dict[str, DataFrame], controls: Dat
     run["bad_count"].write.mode("overwrite").parquet(os.path.join(path, "bad_records"))
     run["status"].write.mode("overwrite").parquet(os.path.join(path, "status"))
     return spark.read.parquet(os.path.join(path, "status"))
+
+
+def output_folder(spark: SparkSession, out_path: str | None, name: str) -> str:
+    """``out_path``, or a new folder for ``name`` under the shared checkpoint
+    location when the caller names none."""
+    return out_path or scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def published_run(spark: SparkSession, rows: DataFrame, path: str, run_id: str,
+                  column: str = "run_id") -> DataFrame:
+    """The run's rows as stored in the run-partitioned table at ``path``,
+    in the columns and types of ``rows``."""
+    return (read_runs(spark, path, rows.schema).where(F.col(column) == F.lit(run_id))
+            .select(*rows.columns))
+
+
+def publish_run(spark: SparkSession, rows: DataFrame, path: str, run_id: str, column: str = "run_id") -> DataFrame:
+    """Replace one run's rows (``replace_run``) and return them as written."""
+    replace_run(rows, path, run_id, column)
+    return published_run(spark, rows, path, run_id, column)
+
+
+def publish_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new table at ``path`` and return it as written."""
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -349,11 +349,13 @@ def first_step_run(packages: DataFrame, collaterals: DataFrame, elements: DataFr
     """
     incentives = resolve_incentives(packages, collaterals, elements)
     routes = route_communications(packages, incentives, "first")
-    conflicts = find_conflicts(incentives, reservations, runs, job_history_id, "first")
-    # Demand feeds supply, the status and the numbering; it is written once
-    # rather than recomputed from the lead join by each of them.
+    # Conflicts feed the status, both reservation ledgers and the failures;
+    # demand feeds supply, the status and the numbering; supply (a scan of
+    # the whole pool) feeds the status and the failures.  Each is written
+    # once rather than recomputed by every step that reads it.
+    conflicts = materialize(find_conflicts(incentives, reservations, runs, job_history_id, "first"))
     demand = materialize(lead_demand(leads, incentives, "first"))
-    supply = check_supply(codes, demand, "pooled")
+    supply = materialize(check_supply(codes, demand, "pooled"))
 
     blocked = conflicts.select("communication_id").distinct().withColumn("_blocked", F.lit(True))
     short = supply.where("short").select("communication_id").distinct().withColumn("_short", F.lit(True))
@@ -366,7 +368,9 @@ def first_step_run(packages: DataFrame, collaterals: DataFrame, elements: DataFr
     status = materialize(status)  # one row per communication
     served = status.where(F.col("status") == "served").select("communication_id")
     served_demand = demand.join(served, "communication_id", "left_semi")
-    pairs = allocate_codes(served_demand, codes, bucket_rows=bucket_rows)
+    # The pairs feed the ledger, its checks, the consumed pool and the
+    # history; they are written once instead of re-allocated for each.
+    pairs = materialize(allocate_codes(served_demand, codes, bucket_rows=bucket_rows))
     assignments = assignment_records(pairs, run_id, user, load_id, campaign_source, log_source)
     reserved = update_reservations(reservations, incentives, conflicts, job_history_id, user, now,
                                    "reserve", "first")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,12 +65,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return a frame
-    that reads it back.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return a frame that reads it back.
 
     Used where one expensive plan feeds several later steps (sizes, numbering,
     joins): they then scan the written rows instead of recomputing the plan,
-    and a lost executor costs a re-read, not a recomputation.
+    and a lost executor costs a re-read, not a recomputation.  Unlike an RDD
+    checkpoint, which runs the plan a second time to save it, the write runs
+    the plan once, and the read-back keeps column pruning and filter
+    pushdown for the steps that follow.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, f"materialized-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,6 +20,7 @@ from campaignflow.plans import audience as A
 from campaignflow.plans import catalog as K
 from campaignflow.plans import delivery as V
 from campaignflow.plans import formats as Fm
+from campaignflow.session import materialize
 from campaignflow.sources.tables import Tables
 
 ENVIRONMENT = "PROD"    # catalogue environment the format jobs look at
@@ -84,8 +85,11 @@ def validate_messages(spark: SparkSession, folder: str, used: DataFrame, definit
     catalogue, attached to a collateral the collateral table lacks, or using
     an archived attribute."""
     t = Tables(spark, folder)
-    wanted = t.email_responses.select("message_id")
-    refs = Fm.message_attachments(t.email_responses).select("message_id", F.col("collateral_id").alias("item"))
+    # One pass over the response feed: its distinct (message, collateral)
+    # pairs give both the wanted messages and their content references.
+    pairs = materialize(t.email_responses.select("message_id", "collateral_id").distinct())
+    wanted = pairs.select("message_id")
+    refs = pairs.where(F.col("collateral_id").isNotNull()).select("message_id", F.col("collateral_id").alias("item"))
     items = t.collaterals.select(F.col("collateral_id").alias("item"))
     return Fm.validate_messages(wanted, _catalog(t, environment), used, A.definitions_frame(spark, definitions),
                                 refs, items)

@@ -6,10 +6,10 @@ event with a segment.  A program is seen through its access group, and only
 groups that already have a member count.  The grants are then replaced for
 the users of the new set only; everybody else keeps their grants.
 
-Both branches are semi joins of small key sets against the current leads,
-so the lead table is read once per branch and never regrouped by person:
-the leads are first cut to the distinct persons of the matching keys (a
-map-side combined aggregation), then mapped to programs and groups.
+The current leads are read once and flagged by left joins against the two
+small key sets; they are never regrouped by person beyond the distinct
+persons of the flagged leads (a map-side combined aggregation), which are
+then mapped to programs and groups.
 """
 
 from __future__ import annotations
@@ -23,13 +23,19 @@ GRANT_COLUMNS = ["group_id", "user_id", "display_order"]
 def waiting_persons(leads: DataFrame, step_responses: DataFrame, events: DataFrame) -> DataFrame:
     """Distinct persons of current leads that wait on a step response with a
     segment (same plan, step and message) or on an event with a segment of
-    their communication."""
+    their communication.
+
+    The leads are read once: both key sets are distinct, so the two left
+    joins flag each lead without multiplying it.
+    """
     by_step = step_responses.where(F.col("segment_id").isNotNull()) \
-        .select("plan_id", "step_id", "message_id").distinct()
-    by_event = events.where(F.col("segment_id").isNotNull()).select("communication_id").distinct()
-    stepped = leads.join(by_step, ["plan_id", "step_id", "message_id"], "left_semi").select("person_id")
-    evented = leads.join(by_event, "communication_id", "left_semi").select("person_id")
-    return stepped.unionByName(evented).distinct()
+        .select("plan_id", "step_id", "message_id").distinct().withColumn("_step", F.lit(True))
+    by_event = events.where(F.col("segment_id").isNotNull()).select("communication_id").distinct() \
+        .withColumn("_event", F.lit(True))
+    flagged = (leads.select("communication_id", "plan_id", "step_id", "message_id", "person_id")
+               .join(by_step, ["plan_id", "step_id", "message_id"], "left")
+               .join(by_event, "communication_id", "left"))
+    return flagged.where(F.col("_step") | F.col("_event")).select("person_id").distinct()
 
 
 def active_program_groups(leads: DataFrame, step_responses: DataFrame, events: DataFrame,

@@ -37,7 +37,7 @@ def _catalog(t: Tables, environment: str) -> DataFrame:
 def _attached(t: Tables, environment: str) -> DataFrame:
     lines = t.lead_extract_lines
     facts = V.file_facts(lines)
-    links = Fm.template_collaterals(V.parse_extract_records(lines)[0], facts)
+    links = Fm.template_collaterals(V.parse_extract_records(lines, facts)[0], facts)
     return Fm.attached_messages(links, t.collaterals, Fm.message_attachments(t.email_responses),
                                 _catalog(t, environment))
 

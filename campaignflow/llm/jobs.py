@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignflow.llm import decontamination, line_chunks, near_duplicates, packing, tokens
+from campaignflow.llm import decontamination, line_chunks, main_text, near_duplicates, packing, personal_data, quality, repeated_passages, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +22,16 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that a document shares with an earlier one."""
+    return repeated_passages.find_repeated_passages(_table(spark, folder, "documents"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 2048."""
     return tokens.count_tokens(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
@@ -37,6 +47,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"), similarity_pct=85)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts, score and verdict of every document."""
+    return quality.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))

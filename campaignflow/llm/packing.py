@@ -108,9 +108,11 @@ def sum_of_squares(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 @lru_cache(maxsize=4)
-def load_encoder(path: str):
+def load_encoder(path: str, special: bool = True):
     """A function from a text to its token ids, as the tokenizers library gives them for the file.
 
+    Strings of special tokens in a text become those tokens, or ordinary text if not ``special``.
+
     For a byte-level vocabulary the same merges run in tiktoken, which is several
     times faster; any other file is encoded by tokenizers itself.
     """
@@ -126,13 +128,14 @@ def load_encoder(path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = not special
         return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
     import tiktoken
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    known = {t["content"]: t["id"] for t in spec["added_tokens"]}
     to_byte = _byte_letters()
-    ranks = {bytes(to_byte[c] for c in token): number for token, number in model["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    ranks = {bytes(to_byte[c] for c in token): number for token, number in model["vocab"].items() if token not in known}
+    encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=known)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
 
 
 # How byte-level vocabularies split a text before merging.

@@ -15,7 +15,7 @@ CLASSES, WIDTH, STRIDE = 64, 16, 16
 # A window scores STRIDE subwords, each of which sees those before it and the STRIDE before the window.
 WINDOW = 2 * STRIDE
 SMOOTHING = 4.0
-SLOTS = 1 << 21
+SLOTS = 1 << 20
 
 
 @dataclass
@@ -37,7 +37,7 @@ class AttentionModel:
         previous = np.concatenate(([self.end_id], ids[:-1]))
         previous[first[:-1]] = self.end_id
         out = self._in_class(previous, ids)
-        for places, seen, scored in windows(first, 4096):
+        for places, seen, scored in windows(first, 256):
             _, classes = self._forward(previous, places, seen)
             target = self.cls[ids[places[:, STRIDE:]]]
             chosen = np.take_along_axis(classes, target[..., None], 2)[..., 0]
@@ -95,7 +95,7 @@ def pair_slots(keys: np.ndarray) -> np.ndarray:
 
 
 def train(ids: np.ndarray, first: np.ndarray, vocabulary: int, end_id: int, starts_word: np.ndarray,
-          passes: int = 2, rate: float = 0.01) -> AttentionModel:
+          passes: int = 1, rate: float = 0.01) -> AttentionModel:
     """Fit a model to texts laid end to end, each ending with ``end_id``.
 
     Counts set the classes, the probabilities within them and where the class prediction

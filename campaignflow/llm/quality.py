@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 BUCKETS = 16_384
 # At most this many trusted documents, chosen by a hash of their id, describe the target.
 TRUSTED_DOCUMENTS = 20_000
+# Clean documents score around 0, junk mostly below this.
+MIN_SCORE = -0.2
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -29,7 +31,7 @@ def words_of(text: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  min_score: float = -0.2, buckets: int = BUCKETS, trusted_documents: int = TRUSTED_DOCUMENTS) -> DataFrame:
+                  min_score: float = MIN_SCORE, buckets: int = BUCKETS, trusted_documents: int = TRUSTED_DOCUMENTS) -> DataFrame:
     """Counts, score and verdict for every document.
 
     ``labels`` names trusted documents: ``id_col`` with ``quality`` 1 and ``toxic`` not 1.
@@ -42,25 +44,40 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     Every row gets a verdict; null text counts as empty, and repeated rows each count.
     Without trusted documents every score is 0.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    ratios = _log_ratios(docs, trusted_ids(labels, id_col, trusted_documents), buckets)
-    counts = bind(words_of(F.col("text")), lambda words: bind(hashes(words), lambda h: F.struct(
-        F.size(words).cast("bigint").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-        repeated_words(h).cast("bigint").alias("n_repeat_words"),
-        F.aggregate(ngrams(h), F.lit(0.0), lambda total, n: total + F.get(ratios, bucket(n, buckets))).alias("total"))))
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    judged = docs.select(
-        "id", counts.alias("counts"),
-        F.when(text.rlike(SYMBOLS), F.regexp_count(text, F.lit(SYMBOLS))).otherwise(0).cast("bigint").alias("n_symbols"),
-        bind(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("bigint").alias("n_dup_lines"))
-    n_words = F.col("counts.n_words")
-    judged = judged.select(
-        "id", "counts.n_words", "counts.word_chars", "n_symbols", "n_dup_lines", "counts.n_repeat_words",
-        ((n_words < 50) | (100 * F.col("counts.n_repeat_words") > 50 * n_words)).alias("base_failed"),
-        F.when(n_words > 0, F.col("counts.total") / n_words).alias("score"))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= min_score)).withColumnRenamed("id", id_col)
+    verdict = quality_verdict(docs, labels, id_col, text_col, min_score, buckets, trusted_documents)
+    return docs.select(F.col(id_col), verdict.alias("verdict")).select(F.col(id_col), "verdict.*")
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns, without a join."""
+    return docs.where(quality_verdict(docs, labels, id_col, text_col, min_score)["kept"])
+
+
+def quality_verdict(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, min_score: float,
+                    buckets: int = BUCKETS, trusted_documents: int = TRUSTED_DOCUMENTS) -> Column:
+    """What ``judge_quality`` returns for a row, as one column; learns the ratios from ``docs`` at once."""
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    ratios = _log_ratios(known, trusted_ids(labels, id_col, trusted_documents), buckets)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+    def count(words: Column, h: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+            F.when(text.rlike(SYMBOLS), F.regexp_count(text, F.lit(SYMBOLS))).otherwise(0).cast("bigint").alias("n_symbols"),
+            bind(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+                 lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
+            repeated_words(h).cast("bigint").alias("n_repeat_words"),
+            F.aggregate(ngrams(h), F.lit(0.0), lambda total, n: total + F.get(ratios, bucket(n, buckets))).alias("total"))
+
+    def judge(c: Column) -> Column:
+        failed = (c["n_words"] < 50) | (100 * c["n_repeat_words"] > 50 * c["n_words"])
+        score = F.when(c["n_words"] > 0, c["total"] / c["n_words"])
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        return F.struct(*(c[n].alias(n) for n in names), failed.alias("base_failed"), score.alias("score"),
+                        (~failed & (F.coalesce(score, F.lit(0.0)) >= min_score)).alias("kept"))
+    return bind(bind(words_of(text), lambda words: bind(hashes(words), lambda h: count(words, h))), judge)
 
 
 def trusted_ids(labels: DataFrame, id_col: str, limit: int) -> DataFrame:

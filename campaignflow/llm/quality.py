@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 16_384
+# Weight of the corpus in the trusted counts, in n-grams a bucket.
+PRIOR_PER_BUCKET = 10
 # At most this many trusted documents, chosen by a hash of their id, describe the target.
 TRUSTED_DOCUMENTS = 20_000
 # Clean documents score around 0, junk mostly below this.
@@ -107,12 +109,13 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> Column:
     found = marked.select(F.col("trusted").isNotNull().cast("int").alias("target"),
                           F.explode(bind(hashes(words_of(F.col("text"))), ngrams)).alias("ngram"))
     counts = found.groupBy(bucket(F.col("ngram"), buckets).alias("bucket")).agg(F.count("*").alias("raw"), F.sum("target").alias("target"))
-    raw, target = [1.0] * buckets, [1.0] * buckets
+    raw, target = [1.0] * buckets, [0.0] * buckets
     for row in counts.collect():
         raw[row["bucket"]] += row["raw"]
         target[row["bucket"]] += row["target"]
-    known = sum(target) > buckets
-    ratios = [math.log(t / sum(target)) - math.log(r / sum(raw)) if known else 0.0 for r, t in zip(raw, target)]
+    # Trusted counts start from the corpus's own shares, so that few trusted documents say little.
+    prior, total, n_raw = PRIOR_PER_BUCKET * buckets, sum(target), sum(raw)
+    ratios = [math.log((t + prior * r / n_raw) / (total + prior) / (r / n_raw)) for r, t in zip(raw, target)]
     return F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
 
 

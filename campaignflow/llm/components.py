@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         closer = _to_smallest(tied, tied)
         own = tied.groupBy("node").agg(F.min("near").alias("near"))
         pairs = materialize(closer.unionByName(own).where("node != near").distinct())
-    return pairs.select("node", F.col("near").alias("component"))
+    roots = pairs.select(F.col("near").alias("node"), "near").distinct()
+    return pairs.unionByName(roots).select("node", F.col("near").alias("component"))
 
 
 def _to_smallest(pairs: DataFrame, around: DataFrame) -> DataFrame:

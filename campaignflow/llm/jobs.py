@@ -28,7 +28,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Long passages that a document shares with an earlier one."""
+    """Long passages of documents that another document keeps."""
     return repeated_passages.find_repeated_passages(table(spark, folder, "documents"))
 
 

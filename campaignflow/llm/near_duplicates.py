@@ -78,7 +78,6 @@ def _confirmed_links(docs: DataFrame, firsts: DataFrame, similarity_pct: int, sh
     heads = buckets.groupBy("band", "bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     near = buckets.join(heads, ["band", "bucket"]).where("id != head").select("id", "head").distinct()
     families = connected_components(near)
-    families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
 
     members = firsts.join(families, F.col("id") == F.col("node")).select("id", "component", "bytes", "bits")
     blocks = members.groupBy("component").agg(F.greatest(

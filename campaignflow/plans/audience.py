@@ -125,7 +125,9 @@ def suppress_blacklisted(recipients: DataFrame, entries: DataFrame) -> tuple[Dat
         hits = m if hits is None else hits.unionByName(m)
     cols = recipients.columns
     suppressed = hits.select(*cols).distinct()
-    kept = norm.join(suppressed.select("contact_id", "group_id"), ["contact_id", "group_id"], "left_anti").select(*cols)
+    gone = suppressed.select(F.col("contact_id").alias("_id"), F.col("group_id").alias("_group")).distinct()
+    kept = norm.join(gone, norm["contact_id"].eqNullSafe(gone["_id"]) & norm["group_id"].eqNullSafe(gone["_group"]),
+                     "left_anti").select(*cols)
     return kept, suppressed
 
 

@@ -22,8 +22,15 @@ def ntz(value: dt.datetime | dt.date | None) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """end - start in microseconds for two wall-clock times."""
-    return F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    """end - start in microseconds for two wall-clock times, whatever the session zone."""
+    seconds = (end - start).cast("interval second").cast("decimal(24,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def start_of(interval: str, time: Column) -> Column:
+    """Wall-clock time cut to its 'hour' or 'day', whatever the session zone."""
+    day = time.cast("date").cast("timestamp_ntz")
+    return day if interval == "day" else day + F.make_dt_interval(hours=F.hour(time))
 
 
 def as_utc_wall_clock(instant: Column) -> Column:

@@ -30,8 +30,10 @@ def _formats(t: Tables) -> tuple[DataFrame, DataFrame]:
     return Fm.extract_formats(V.file_facts(t.lead_extract_lines))
 
 
-def _catalog(t: Tables, environment: str) -> DataFrame:
-    return K.sync_message_catalog(t.prepared_messages, SYNC_AT)[0].where(F.col("environment") == F.lit(environment))
+def _catalog(t: Tables, environment: str | None) -> DataFrame:
+    """The synced catalogue of one environment, or of all for None."""
+    catalog = K.sync_message_catalog(t.prepared_messages, SYNC_AT)[0]
+    return catalog if environment is None else catalog.where(F.col("environment") == F.lit(environment))
 
 
 def _attached(t: Tables, environment: str) -> DataFrame:
@@ -80,9 +82,9 @@ def derive_extract_formats(spark: SparkSession, folder: str, used: DataFrame,
 
 
 def validate_messages(spark: SparkSession, folder: str, used: DataFrame, definitions=A.DEFAULT_DEFINITIONS,
-                      environment: str = ENVIRONMENT) -> DataFrame:
+                      environment: str | None = None) -> DataFrame:
     """Problems of every message the response feed names: unknown to the
-    catalogue, attached to a collateral the collateral table lacks, or using
+    catalogue of every environment (or of the given one), attached to a collateral the collateral table lacks, or using
     an archived attribute."""
     t = Tables(spark, folder)
     # One pass over the response feed: its distinct (message, collateral)

@@ -199,25 +199,32 @@ def apply_memberships(members: DataFrame, events: DataFrame, double_opt_in: bool
     """Membership state per (user, group) after subscribe, confirm and
     unsubscribe events (user_id, group_id, event, at, message_id).
 
-    The latest event wins.  With double opt-in a subscribe waits as
-    'pending' until a later 'confirm'.  The message that caused the last
-    change is kept.
+    Events apply in time order; at equal times subscribing comes first and
+    unsubscribing last.  With double opt-in a subscription is 'pending' until
+    a later 'confirm'; who is active stays so until they unsubscribe, and a
+    confirm without an open subscription changes nothing.  ``changed_at`` and
+    ``message_id`` are those of the latest event that supports the state
+    (NULL for members without one).  Rows without a user or a group are ignored.
     """
-    ev = events.select("user_id", "group_id", F.lower(F.trim("event")).alias("event"), "at", "message_id")
-    base = members.select("user_id", "group_id", F.lit("subscribe").alias("event"),
-                          F.lit(None).cast("timestamp_ntz").alias("at"), F.lit(None).cast("long").alias("message_id"))
-    w = Window.partitionBy("user_id", "group_id").orderBy(F.col("at").asc_nulls_first())
-    seq = base.unionByName(ev).withColumn("_prev", F.lag("event").over(w))
-    last_w = Window.partitionBy("user_id", "group_id").orderBy(F.col("at").desc_nulls_last())
-    last = seq.withColumn("_r", F.row_number().over(last_w)).where("_r = 1")
-    if double_opt_in:
-        state = (F.when(F.col("event") == "unsubscribe", "unsubscribed")
-                 .when(F.col("event") == "confirm", "active")
-                 .when(F.col("at").isNull(), "active")
-                 .otherwise("pending"))
-    else:
-        state = F.when(F.col("event") == "unsubscribe", "unsubscribed").otherwise("active")
-    return last.select("user_id", "group_id", state.alias("state"), F.col("at").alias("changed_at"), "message_id")
+    key = ["user_id", "group_id"]
+    order = F.array_position(F.array(*map(F.lit, ("subscribe", "confirm", "unsubscribe"))), F.lower(F.trim("event")))
+    ev = (events.dropna(subset=key).select(*key, order.alias("_kind"), F.struct("at", order.alias("kind"), "message_id").alias("_when"))
+          .where("_kind > 0"))
+    left = ev.where("_kind = 3").groupBy(*key).agg(F.max("_when").alias("_left"))
+    since = ev.join(left, key, "left").where("_left is null or _when > _left")
+    opened = since.groupBy(*key).agg(
+        F.min(F.when(F.col("_kind") == 1, F.col("_when"))).alias("_subscribed"),
+        F.max(F.when(F.col("_kind") == 2, F.col("_when"))).alias("_confirmed"), F.max("_when").alias("_last"))
+    known = members.dropna(subset=key).select(*key).distinct().withColumn("_member", F.lit(True))
+    joined = known.join(left, key, "full").join(opened, key, "full")
+    stayed = F.col("_member").isNotNull() & F.col("_left").isNull()
+    subscribed = F.col("_subscribed").isNotNull()
+    confirmed = F.coalesce(F.col("_confirmed") > F.col("_subscribed"), F.lit(False)) if double_opt_in else F.lit(True)
+    state = (F.when(stayed | (subscribed & confirmed), "active").when(subscribed, "pending")
+             .when(F.col("_left").isNotNull(), "unsubscribed"))
+    change = F.when(stayed | subscribed, F.col("_last")).otherwise(F.col("_left"))
+    return (joined.select(*key, state.alias("state"), change["at"].alias("changed_at"), change["message_id"].alias("message_id"))
+            .where("state is not null"))
 
 
 def merge_attribute_definitions(current: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ expression or a join on the package key.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,18 +68,22 @@ def send_date(settings: DataFrame, now: dt.datetime) -> DataFrame:
     """Per collateral: the local send time and its ISO text with offset.
 
     The fixed date is used when it lies after today in the collateral's zone;
-    otherwise today plus the delay days.  Hour and minute default to 00.
+    otherwise today plus the delay days.  Hours and minutes that a day does not
+    have count as 00, and a zone that is neither an offset nor a known name as GMT.
     """
-    zone = F.col("time_zone")
+    known = F.array(*map(F.lit, sorted(available_timezones())))
+    offset = F.col("time_zone").rlike(r"^[+-](0[0-9]|1[0-7]):[0-5][0-9]$")
+    zone = F.when(offset | F.array_contains(known, F.col("time_zone")), F.col("time_zone")).otherwise("GMT")
     today = F.to_date(F.from_utc_timestamp(ntz(now).cast("timestamp"), zone))
     fixed = F.try_to_date(F.col("fixed_send_date"), "yyyy-MM-dd")
     day = F.when(fixed > today, fixed).otherwise(
         F.date_add(today, F.coalesce(F.col("delay_days").try_cast("int"), F.lit(0))))
-    hour = F.coalesce(F.col("send_hour").try_cast("int"), F.lit(0))
-    minute = F.coalesce(F.col("send_minute").try_cast("int"), F.lit(0))
+    hour, minute = (F.when(number.between(0, most), number).otherwise(0) for number, most in (
+        (F.col("send_hour").try_cast("int"), 23), (F.col("send_minute").try_cast("int"), 59)))
     local = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0))
     return settings.select(
-        "collateral_id", "time_zone", (fixed > today).alias("fixed_date_used"), local.alias("send_at_local"),
+        "collateral_id", zone.alias("time_zone"), (fixed > today).alias("fixed_date_used"),
+        (day > today).alias("is_later"), local.alias("send_at_local"),
         F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), _zone_offset(local, zone)).alias("send_at"))
 
 
@@ -111,17 +116,17 @@ def control_documents(packages: DataFrame, labels: DataFrame, settings: DataFram
     """One control document per package, of one of four kinds.
 
     Template type 3 starts a new group and sends now; type 2 clones the
-    configured group and only uploads; otherwise a clone sends later when a
-    fixed future date applies, else now.  The document is XML with the
+    configured group and only uploads; otherwise a clone sends later when its
+    send date is after today, by a fixed date or delay days, else now.  The document is XML with the
     package's labels, settings and recipient count.
     """
     s = settings.select("collateral_id", "template_type", "config_template", "prepared_message", "delete_clause")
     j = (packages.join(labels.drop("channel"), ["communication_id", "collateral_id", "template_id", "run_id"], "left")
          .join(s, "collateral_id", "left")
-         .join(send.select("collateral_id", "fixed_date_used", "send_at"), "collateral_id", "left"))
+         .join(send.select("collateral_id", "is_later", "send_at"), "collateral_id", "left"))
     kind = (F.when(F.col("template_type") == "3", "new_group_send_now")
             .when(F.col("template_type") == "2", "clone_upload")
-            .when(F.coalesce("fixed_date_used", F.lit(False)), "clone_send_later")
+            .when(F.coalesce("is_later", F.lit(False)), "clone_send_later")
             .otherwise("clone_send_now"))
     body = F.struct(
         F.col("request_id").alias("requestId"), F.col("group_name").alias("groupName"),

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignflow.functions.time import micros_between, ntz
+from campaignflow.functions.time import micros_between, ntz, start_of
 from campaignflow.functions.text import norm_type
 
 RESPONSE_TYPES = ("send", "open", "click", "bounce", "unsubscribe")
@@ -80,7 +80,7 @@ def time_distribution(responses: DataFrame, interval: str = "hour") -> DataFrame
     if interval not in ("hour", "day"):
         raise ValueError(f"unknown interval {interval!r}")
     first = first_arrivals(responses).where(F.col("response_type").isin(*RESPONSE_TYPES))
-    period = F.date_trunc(interval, "response_at").cast("timestamp_ntz").alias("period_start")
+    period = start_of(interval, F.col("response_at")).alias("period_start")
     per_contact = first.groupBy("message_id", period, "contact_id").agg(*_counts([]))
     return per_contact.groupBy("message_id", "period_start").agg(
         F.sum("sent").cast("long").alias("sent"),

@@ -71,3 +71,22 @@ def test_memberships_double_opt_in(spark):
     assert got == {1: "active", 2: "pending", 3: "unsubscribed"}
     got = {r["user_id"]: r["state"] for r in A.apply_memberships(members, events, False).collect()}
     assert got == {1: "active", 2: "active", 3: "unsubscribed"}
+
+
+def test_memberships_apply_events_in_order(spark):
+    def at(hours):
+        return T + dt.timedelta(hours=hours)
+
+    events = spark.createDataFrame([
+        (1, 10, "subscribe", at(0), 100), (1, 10, "unsubscribe", at(1), 101), (1, 10, "confirm", at(2), 102),
+        (2, 10, "subscribe", at(0), 100), (2, 10, "confirm", at(1), 101), (2, 10, "subscribe", at(2), 102),
+        (3, 10, "subscribe", at(0), 100),
+        (4, 10, "subscribe", at(0), 100), (4, 10, "unsubscribe", at(0), 101),
+        (5, 10, "confirm", at(0), 100),
+        (6, 10, "unsubscribe", at(0), 100), (6, 10, "subscribe", at(1), 101),
+        (None, 10, "subscribe", at(0), 100)],
+        "user_id long, group_id long, event string, at timestamp_ntz, message_id long")
+    members = spark.createDataFrame([(3, 10), (6, 10), (7, 10)], "user_id long, group_id long")
+    got = {r["user_id"]: (r["state"], r["message_id"]) for r in A.apply_memberships(members, events, True).collect()}
+    assert got == {1: ("unsubscribed", 101), 2: ("active", 102), 3: ("active", 100), 4: ("unsubscribed", 101),
+                   6: ("pending", 101), 7: ("active", None)}

@@ -38,11 +38,21 @@ def test_send_date_uses_the_zones_today(spark):
 
 def test_control_document_kinds(spark):
     s = settings(spark)
-    packages = spark.createDataFrame([("M1", "C1", "T1", "N1", 5), ("M1", "C2", "T1", "N1", 3)],
+    packages = spark.createDataFrame([("M1", "C1", "T1", "N1", 5), ("M1", "C2", "T1", "N1", 3), ("M1", "C3", "T1", "N1", 1)],
                                      "communication_id string, collateral_id string, template_id string, "
                                      "run_id string, n_recipients long")
     labels = P.package_labels(packages.drop("n_recipients"), s, 4)
     docs = {r["collateral_id"]: r for r in P.control_documents(packages, labels, s, P.send_date(s, NOW)).collect()}
-    assert docs["C1"]["kind"] == "clone_send_now" and docs["C2"]["kind"] == "clone_upload"
+    assert docs["C1"]["kind"] == "clone_send_later"     # two delay days
+    assert docs["C3"]["kind"] == "clone_send_now" and docs["C2"]["kind"] == "clone_upload"
     assert "<requestId>4_M1_C1_T1_N1</requestId>" in docs["C1"]["document"]
     assert "<sendAt>" not in docs["C2"]["document"]
+
+
+def test_send_date_with_impossible_hour_and_zone(spark):
+    collaterals = spark.createDataFrame([("C1", "R1", "One", 1), ("C2", "R2", "Two", 1)],
+                                        "collateral_id string, content_ref string, name string, type int")
+    text = spark.createDataFrame([("R1", "send_hour", "25"), ("R1", "send_minute", "60"), ("R2", "time_zone", "Mars/Base")],
+                                 P.TEXT_SETTINGS_COLUMNS)
+    rows = P.send_date(P.collateral_settings(collaterals, text), NOW).collect()
+    assert [r["send_at"] for r in rows] == ["2024-07-01T00:00:00+00:00"] * 2

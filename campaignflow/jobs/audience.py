@@ -60,6 +60,21 @@ def find_by_tags(spark: SparkSession, folder: str, wanted=("tier", "score")) ->
     return A.find_by_tags(tags, wanted, "contact")
 
 
+def find_groups_by_attributes(spark: SparkSession, folder: str,
+                              wanted=(("environment", "PROD"),)) -> DataFrame:
+    """Groups of the catalogue that carry all wanted attribute pairs: their
+    names, categories and environments."""
+    fetches = Tables(spark, folder).prepared_messages
+    pairs = F.inline(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).alias("value")) for name, c in (
+        ("name", "group_name"), ("category", "group_category_name"), ("environment", "environment"))]))
+    return A.find_groups_by_attributes(fetches.select("group_id", pairs), wanted)
+
+
+def merge_duplicate_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per group of contacts that share an identifier."""
+    return A.merge_duplicate_contacts(Tables(spark, folder).contacts)
+
+
 def apply_memberships(spark: SparkSession, folder: str, events: DataFrame, double_opt_in: bool = True) -> DataFrame:
     """Membership state per (contact, group) after subscribe, confirm and unsubscribe events."""
     members = spark.createDataFrame([], "user_id long, group_id long")

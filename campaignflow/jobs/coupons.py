@@ -7,12 +7,13 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaignflow.jobs import defaults as D
-from campaignflow.operators.numbering import DEFAULT_BUCKET_ROWS
 from campaignflow.plans import coupons as C
+from campaignflow.plans import rollback as R
 from campaignflow.session import materialize
-from campaignflow.sources.sinks import output_folder, publish_run, published_run, replace_run, write_ledger_run
+from campaignflow.sources.sinks import output_folder, publish_ledger, publish_run, published_run, replace_run, write_ledger_run
 from campaignflow.sources.tables import Tables
 
 
@@ -45,45 +46,44 @@ def check_coupon_supply(spark: SparkSession, folder: str, rule: str = "pooled")
     return C.check_supply(t.coupon_codes, demand, rule)
 
 
-def number_free_codes(spark: SparkSession, folder: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def number_free_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Free codes of every pool numbered 1..n by (code, code_source)."""
-    return C.number_free_codes(Tables(spark, folder).coupon_codes, bucket_rows)
+    return C.number_free_codes(Tables(spark, folder).coupon_codes)
 
 
-def _first_pairs(t: Tables, bucket_rows: int) -> DataFrame:
+def _first_pairs(t: Tables) -> DataFrame:
     demand = materialize(C.lead_demand(t.campaign_leads, _incentives(t), "first"))
-    return C.allocate_codes(demand, t.coupon_codes, bucket_rows)
+    return C.allocate_codes(demand, t.coupon_codes)
 
 
-def allocate_coupon_codes(spark: SparkSession, folder: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def allocate_coupon_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: each first-step demand row paired with a distinct free code of its pool."""
-    return _first_pairs(Tables(spark, folder), bucket_rows)
+    return _first_pairs(Tables(spark, folder))
 
 
-def allocate_codes_per_collateral(spark: SparkSession, folder: str,
-                                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def allocate_codes_per_collateral(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy per-collateral pairing, flagging codes it would issue twice."""
     t = Tables(spark, folder)
     demand = materialize(C.lead_demand(t.campaign_leads, _incentives(t), "first"))
-    return C.allocate_codes_per_collateral(demand, t.coupon_codes, bucket_rows)
+    return C.allocate_codes_per_collateral(demand, t.coupon_codes)
 
 
-def consume_coupon_codes(spark: SparkSession, folder: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def consume_coupon_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The coupon pool after the first-step allocation marks its codes 'AS'."""
     t = Tables(spark, folder)
-    return C.consume_codes(t.coupon_codes, _first_pairs(t, bucket_rows))
+    return C.consume_codes(t.coupon_codes, _first_pairs(t))
 
 
 def assignment_records(spark: SparkSession, folder: str, run_id: str = D.RUN_ID, user: str = D.USER,
                        load_id: str = D.LOAD_ID, campaign_source: int = D.CAMPAIGN_SOURCE,
-                       log_source: int = D.LOG_SOURCE, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                       log_source: int = D.LOG_SOURCE,
                        out_path: str | None = None) -> DataFrame:
     """Ledger rows of the first-step allocation, written to the run's folder
     of the ledger table at ``out_path`` (replacing earlier rows of the run)
     after checking that no ledger key repeats and no required field is NULL;
     returns the rows as written."""
     t = Tables(spark, folder)
-    rows = C.assignment_records(_first_pairs(t, bucket_rows), run_id, user, load_id,
+    rows = C.assignment_records(_first_pairs(t), run_id, user, load_id,
                                 campaign_source, log_source)
     path = output_folder(spark, out_path, "coupon-ledger")
     write_ledger_run(rows, path, run_id, C.LEDGER_KEY, C.LEDGER_REQUIRED)
@@ -121,25 +121,20 @@ def coupon_failure_records(spark: SparkSession, folder: str, run_id: str = D.RUN
     return publish_run(spark, rows, output_folder(spark, out_path, "coupon-failures"), run_id)
 
 
-def first_step_outputs(spark: SparkSession, folder: str, run_id: str = D.RUN_ID,
-                       job_history_id: str = D.JOB_HISTORY_ID, user: str = D.USER,
-                       load_id: str = D.LOAD_ID, now: dt.datetime = D.NOW,
-                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> dict[str, DataFrame]:
-    """Every named output of a whole first-step coupon run."""
-    t = Tables(spark, folder)
-    return C.first_step_run(t.campaign_packages, t.collaterals, t.incentive_elements, t.coupon_codes,
-                            t.campaign_leads, t.coupon_reservations, t.campaign_runs, run_id=run_id,
-                            job_history_id=job_history_id, user=user, load_id=load_id, now=now,
-                            bucket_rows=bucket_rows)
+def _store(path: str, name: str):
+    """Write a table of a run under its name."""
+    return lambda rows: rows.write.mode("overwrite").parquet(os.path.join(path, name))
 
 
 def first_step_coupon_run(spark: SparkSession, folder: str, out_path: str | None = None,
-                          run_id: str = D.RUN_ID, **params) -> DataFrame:
+                          run_id: str = D.RUN_ID, job_history_id: str = D.JOB_HISTORY_ID, user: str = D.USER,
+                          load_id: str = D.LOAD_ID, now: dt.datetime = D.NOW,
+                          campaign_source: int = D.CAMPAIGN_SOURCE, log_source: int = D.LOG_SOURCE) -> DataFrame:
     """The whole first-step coupon job, served all-or-nothing per
     communication, with every output written under ``out_path``.
 
     In order: the reservation ledger while the job holds its unblocked
-    incentives (``reservations_held``), the ledger rows of the run
+    incentives (``reservations_held``, written before any code is paired), the ledger rows of the run
     (``ledger``, replacing the run's earlier rows, checked first), the pool
     with consumed codes set to 'AS' (``pool``, a new table), the coupon
     history of served leads and the failure records (both replacing the
@@ -147,22 +142,26 @@ def first_step_coupon_run(spark: SparkSession, folder: str, out_path: str | None
     releases its reservations (``reservations``).  Returns the ledger rows
     as written.
     """
-    out = first_step_outputs(spark, folder, run_id=run_id, **params)
+    t = Tables(spark, folder)
     path = output_folder(spark, out_path, "coupon-run")
-    out["reserved"].write.mode("overwrite").parquet(os.path.join(path, "reservations_held"))
+    out = C.first_step_run(t.campaign_packages, t.collaterals, t.incentive_elements, t.coupon_codes,
+                           t.campaign_leads, t.coupon_reservations, t.campaign_runs, run_id=run_id,
+                           job_history_id=job_history_id, user=user, load_id=load_id, now=now,
+                           campaign_source=campaign_source, log_source=log_source,
+                           hold=_store(path, "reservations_held"))
     write_ledger_run(out["assignments"], os.path.join(path, "ledger"), run_id, C.LEDGER_KEY, C.LEDGER_REQUIRED)
-    out["pool"].write.mode("overwrite").parquet(os.path.join(path, "pool"))
+    _store(path, "pool")(out["pool"])
     replace_run(out["history"], os.path.join(path, "history"), run_id)
     replace_run(out["failures"], os.path.join(path, "failures"), run_id)
-    out["status"].write.mode("overwrite").parquet(os.path.join(path, "status"))
-    out["released"].write.mode("overwrite").parquet(os.path.join(path, "reservations"))
+    _store(path, "status")(out["status"])
+    _store(path, "reservations")(out["released"])
     return published_run(spark, out["assignments"], os.path.join(path, "ledger"), run_id)
 
 
-def coupon_history_slots(spark: SparkSession, folder: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def coupon_history_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Per lead and legal entity, the first-step codes in 40 slots."""
     t = Tables(spark, folder)
-    return C.coupon_history(_first_pairs(t, bucket_rows), t.campaign_leads)
+    return C.coupon_history(_first_pairs(t), t.campaign_leads)
 
 
 def pool_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,17 +175,55 @@ def pool_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return C.pool_key_violations(Tables(spark, folder).coupon_codes)
 
 
+def coupon_order_plan(spark: SparkSession, folder: str, since: dt.date | None = None) -> DataFrame:
+    """Per pool, the codes missing for the leads of all steps and the day on which it runs short."""
+    t = Tables(spark, folder)
+    return C.order_plan(t.campaign_leads, _incentives(t), t.coupon_codes, since)
+
+
 def follow_up_outputs(spark: SparkSession, folder: str, run_id: str | None = None,
                       job_history_id: str = D.JOB_HISTORY_ID, user: str = D.USER, load_id: str = D.LOAD_ID,
-                      bucket_rows: int = DEFAULT_BUCKET_ROWS) -> dict[str, DataFrame]:
+                      now: dt.datetime = D.NOW, hold=None) -> dict[str, DataFrame]:
     """Every named output of a follow-up run; with no run id, of every run."""
     t = Tables(spark, folder)
+    batch = t.follow_up_runs if run_id is None else t.follow_up_runs.where(F.col("run_id") == run_id)
     return C.follow_up_run(t.campaign_packages, t.collaterals, t.incentive_elements, t.coupon_codes,
-                           t.campaign_leads, t.coupon_reservations, t.campaign_runs,
-                           job_history_id=job_history_id, user=user, load_id=load_id, run_id=run_id,
-                           bucket_rows=bucket_rows)
+                           t.campaign_leads, t.coupon_reservations, t.campaign_runs, batch,
+                           job_history_id=job_history_id, user=user, load_id=load_id, now=now, hold=hold)
+
 
+def follow_up_coupon_run(spark: SparkSession, folder: str, out_path: str | None = None, **params) -> DataFrame:
+    """The whole follow-up coupon job: the later steps of every communication of
+    a run (of every run when no ``run_id`` is given), served all or nothing, and the failed ones
+    rolled back.  Every output is a table under ``out_path``.
 
-def follow_up_coupon_run(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """Ledger rows of the follow-up steps, failed communications left out."""
-    return follow_up_outputs(spark, folder, **params)["assignments"]
+    In order: ``reservations_held`` before any code is paired, the ``failures``, then the
+    rollback: ``leads`` with the failed communications waiting in their earlier step,
+    the history tables without the failed step, and the answers and requests that wait again
+    (``queue``); then the ``ledger``, the ``pool``, the coupon ``history`` and last
+    the released ``reservations``.  Returns the ledger rows as written.
+    """
+    t = Tables(spark, folder)
+    path = output_folder(spark, out_path, "follow-up-run")
+    out = follow_up_outputs(spark, folder, hold=_store(path, "reservations_held"), **params)
+    _store(path, "failures")(out["failures"])
+
+    failed = out["failed"]
+    _store(path, "leads")(R.restore_current_leads(t.campaign_leads, t.lead_history, t.follow_up_runs, failed))
+    for name, rows in R.purge_failed_batch(history_tables(t), failed)[0].items():
+        _store(path, name)(rows)
+    answers, old_answers = R.requeue_responses(t.response_queue, failed)
+    requests, old_requests = R.requeue_requests(t.response_queue, answers)
+    _store(path, "queue")(answers.unionByName(old_answers).unionByName(requests).unionByName(old_requests))
+
+    ledger = publish_ledger(spark, out["assignments"], os.path.join(path, "ledger"), C.LEDGER_KEY, C.LEDGER_REQUIRED)
+    _store(path, "pool")(out["pool"])
+    _store(path, "history")(out["history"])
+    _store(path, "reservations")(out["released"])
+    return ledger
+
+
+def history_tables(t: Tables) -> dict[str, tuple[DataFrame, str]]:
+    """The history tables that a step writes, each with the column of the step's time."""
+    return {"lead_history": (t.lead_history, "status_at"), "campaign_runs": (t.campaign_runs, "process_at"),
+            "planned_outputs": (t.planned_outputs, "step_at")}

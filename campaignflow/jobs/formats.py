@@ -3,7 +3,7 @@
 Formats and their templates are read from the headers of the extract files;
 a template's collaterals from its extract records; the messages a
 collateral is attached to from the response feed; messages from the synced
-catalogue of one environment.  The attributes each message uses in its
+catalogue, in every environment unless one is named.  The attributes each message uses in its
 content come from outside (a table of (message_id, attribute)), since the
 catalogue holds no message bodies.
 """
@@ -23,8 +23,6 @@ from campaignflow.plans import formats as Fm
 from campaignflow.session import materialize
 from campaignflow.sources.tables import Tables
 
-ENVIRONMENT = "PROD"    # catalogue environment the format jobs look at
-
 
 def _formats(t: Tables) -> tuple[DataFrame, DataFrame]:
     return Fm.extract_formats(V.file_facts(t.lead_extract_lines))
@@ -36,7 +34,7 @@ def _catalog(t: Tables, environment: str | None) -> DataFrame:
     return catalog if environment is None else catalog.where(F.col("environment") == F.lit(environment))
 
 
-def _attached(t: Tables, environment: str) -> DataFrame:
+def _attached(t: Tables, environment: str | None) -> DataFrame:
     lines = t.lead_extract_lines
     facts = V.file_facts(lines)
     links = Fm.template_collaterals(V.parse_extract_records(lines, facts)[0], facts)
@@ -50,13 +48,13 @@ def template_formats(spark: SparkSession, folder: str) -> DataFrame:
     return Fm.template_formats(templates, formats)
 
 
-def attached_messages(spark: SparkSession, folder: str, environment: str = ENVIRONMENT) -> DataFrame:
+def attached_messages(spark: SparkSession, folder: str, environment: str | None = None) -> DataFrame:
     """Catalogue messages attached to each template, with the lowest collateral id per message."""
     return _attached(Tables(spark, folder), environment)
 
 
 def check_personalization(spark: SparkSession, folder: str, used: DataFrame,
-                          environment: str = ENVIRONMENT) -> DataFrame:
+                          environment: str | None = None) -> DataFrame:
     """Attributes attached messages use that their template's current format does not deliver."""
     t = Tables(spark, folder)
     templates, formats = _formats(t)
@@ -64,7 +62,7 @@ def check_personalization(spark: SparkSession, folder: str, used: DataFrame,
 
 
 def prune_extract_formats(spark: SparkSession, folder: str, used: DataFrame,
-                          always_keep: Sequence[str] = Fm.ALWAYS_KEEP, environment: str = ENVIRONMENT) -> DataFrame:
+                          always_keep: Sequence[str] = Fm.ALWAYS_KEEP, environment: str | None = None) -> DataFrame:
     """Columns each extract format keeps after trimming to what its messages use."""
     t = Tables(spark, folder)
     templates, formats = _formats(t)
@@ -73,7 +71,7 @@ def prune_extract_formats(spark: SparkSession, folder: str, used: DataFrame,
 
 def derive_extract_formats(spark: SparkSession, folder: str, used: DataFrame,
                            message_ids: Sequence[int] | None = None, skeleton: Sequence[str] = Fm.SKELETON,
-                           environment: str = ENVIRONMENT) -> DataFrame:
+                           environment: str | None = None) -> DataFrame:
     """An extract format per catalogue message (or per given message id)."""
     messages = _catalog(Tables(spark, folder), environment).select(F.col("id").alias("message_id"))
     if message_ids is not None:
@@ -84,7 +82,7 @@ def derive_extract_formats(spark: SparkSession, folder: str, used: DataFrame,
 def validate_messages(spark: SparkSession, folder: str, used: DataFrame, definitions=A.DEFAULT_DEFINITIONS,
                       environment: str | None = None) -> DataFrame:
     """Problems of every message the response feed names: unknown to the
-    catalogue of every environment (or of the given one), attached to a collateral the collateral table lacks, or using
+    catalogue, attached to a collateral the collateral table lacks, or using
     an archived attribute."""
     t = Tables(spark, folder)
     # One pass over the response feed: its distinct (message, collateral)

@@ -13,22 +13,22 @@ from campaignflow.plans import notices as N
 from campaignflow.sources.tables import Tables
 
 
-def coupon_failure_notices(spark: SparkSession, folder: str, run_id: str | None = None,
-                           users: DataFrame | None = None) -> DataFrame:
+def coupon_failure_notices(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """One notice per failed communication, to the job's last updating user."""
     t = Tables(spark, folder)
     failures = coupons.follow_up_outputs(spark, folder, run_id=run_id)["failures"]
-    return N.failure_notices(failures, t.campaign_runs, users)
+    return N.failure_notices(failures, N.runs_of_steps(t.campaign_runs, t.follow_up_runs), N.user_directory(t.users))
 
 
-def coupon_exclusion_notices(spark: SparkSession, folder: str, run_id: str | None = None,
-                             users: DataFrame | None = None) -> DataFrame:
+def coupon_exclusion_notices(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """One notice per excluded communication and step, to the communication's last updating user."""
     t = Tables(spark, folder)
     failures = coupons.follow_up_outputs(spark, folder, run_id=run_id)["failures"]
-    return N.exclusion_notices(failures, t.campaign_runs, t.campaign_packages, users)
+    return N.exclusion_notices(failures, N.runs_of_steps(t.campaign_runs, t.follow_up_runs), t.campaign_packages,
+                             N.user_directory(t.users))
 
 
-def report_contact(spark: SparkSession, folder: str, users: DataFrame | None = None) -> DataFrame:
+def report_contact(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the e-mail and full name of the user who last updated it."""
-    return N.report_contact(Tables(spark, folder).campaign_runs, users)
+    t = Tables(spark, folder)
+    return N.report_contact(t.campaign_runs, N.user_directory(t.users))

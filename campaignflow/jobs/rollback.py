@@ -1,76 +1,52 @@
-"""Rollback jobs: undo the follow-up batch of communications that failed.
+"""Rollback jobs: undo the follow-up step of communications that failed.
 
 The failed set comes from the follow-up coupon run over the same folder
-(every run when no run id is given).  The lead table serves as both the
-current leads and their channel history; run, lead and planned-output tables
-are the history tables the batch wrote.
+(every run when no run id is given).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from campaignflow.jobs import defaults as D
-from campaignflow.plans import coupons as C
+from campaignflow.jobs.coupons import follow_up_outputs, history_tables
 from campaignflow.plans import rollback as R
+from campaignflow.sources.sinks import output_folder
 from campaignflow.sources.tables import Tables
 
-SETTINGS_COLUMNS = "message_id string, delay_days int, reminder_flag int, reminder_origin int, reminder_days int"
-
-
-def failed_communications(t: Tables, run_id: str | None = None,
-                          job_history_id: str = D.JOB_HISTORY_ID) -> DataFrame:
-    """(run_id, communication_id, process_at) of each failed communication."""
-    return C.follow_up_run(t.campaign_packages, t.collaterals, t.incentive_elements, t.coupon_codes,
-                           t.campaign_leads, t.coupon_reservations, t.campaign_runs,
-                           job_history_id=job_history_id, user=D.USER, load_id=D.LOAD_ID,
-                           run_id=run_id)["failed"]
 
-
-def lead_timers(spark: SparkSession, folder: str, settings: DataFrame | None = None) -> DataFrame:
-    """Next action and reminder time of every lead from its message's settings
-    (no settings: next action at the step time, no reminder)."""
+def lead_timers(spark: SparkSession, folder: str) -> DataFrame:
+    """Next action and reminder time of every lead that a follow-up run may put back."""
     t = Tables(spark, folder)
-    if settings is None:
-        settings = spark.createDataFrame([], SETTINGS_COLUMNS)
-    return R.lead_timers(t.campaign_leads, settings)
+    return R.lead_timers(t.lead_history.where("status = 0"), t.follow_up_runs)
 
 
 def restore_current_leads(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """Current leads with the failed follow-up batches undone."""
+    """Current leads with the failed follow-up steps undone."""
     t = Tables(spark, folder)
-    return R.restore_current_leads(t.campaign_leads, t.campaign_leads, failed_communications(t, run_id))
+    failed = follow_up_outputs(spark, folder, run_id)["failed"]
+    return R.restore_current_leads(t.campaign_leads, t.lead_history, t.follow_up_runs, failed)
 
 
-def purge_failed_batch(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """Rows before and rows deleted per history table when the failed batches are purged."""
-    t = Tables(spark, folder)
-    tables = {"campaign_leads": (t.campaign_leads, "step_at"),
-              "campaign_runs": (t.campaign_runs, "process_at"),
-              "planned_outputs": (t.planned_outputs, "step_at")}
-    return R.purge_failed_batch(tables, failed_communications(t, run_id))[1]
-
-
-def _failed_leads(t: Tables, run_id: str | None) -> DataFrame:
-    failed = failed_communications(t, run_id)
-    leads = R.failed_at(t.campaign_leads, failed, "step_at")
-    return leads.select("lead_key", F.col("step_at").alias("process_at")).distinct()
+def purge_failed_batch(spark: SparkSession, folder: str, run_id: str | None = None,
+                       out_path: str | None = None) -> DataFrame:
+    """Write each history table without the failed steps under ``out_path``;
+    returns the rows before, deleted and after per table."""
+    failed = follow_up_outputs(spark, folder, run_id)["failed"]
+    remaining, report = R.purge_failed_batch(history_tables(Tables(spark, folder)), failed)
+    path = output_folder(spark, out_path, "purged-history")
+    for name, rows in remaining.items():
+        rows.write.mode("overwrite").parquet(os.path.join(path, name))
+    return report
 
 
 def requeue_responses(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """The pending response queue after the failed leads' processed responses are moved back."""
-    t = Tables(spark, folder)
-    processed = t.email_responses
-    empty_queue = processed.where(F.lit(False))
-    return R.requeue_responses(processed, empty_queue, _failed_leads(t, run_id), "received_at")[0]
+    """Waiting answers after those that failed follow-up steps processed wait again."""
+    failed = follow_up_outputs(spark, folder, run_id)["failed"]
+    return R.requeue_responses(Tables(spark, folder).response_queue, failed)[0]
 
 
 def requeue_requests(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """The request queue after send requests whose responses are pending again are moved back."""
-    t = Tables(spark, folder)
-    processed = t.email_responses
-    queue = R.requeue_responses(processed, processed.where(F.lit(False)), _failed_leads(t, run_id),
-                                "received_at")[0]
-    requests = processed.where(F.lower(F.trim("response_type")) == "send")
-    return R.requeue_requests(requests, requests.where(F.lit(False)), queue)
+    """Waiting requests after those whose answer waits again wait too."""
+    return R.requeue_requests(Tables(spark, folder).response_queue, requeue_responses(spark, folder, run_id))[0]

@@ -1,145 +1,45 @@
 """Gap-free row numbering that stays balanced when one group is huge.
 
 ``row_number()`` over a window partitioned by the group puts a whole group on
-one task.  A coupon pool or a communication may hold a third of all rows, so
-``number_rows`` splits each large group into order-preserving buckets:
-
-1. group sizes are counted (one row per group); groups above the bucket size
-   are "big" and their count is bounded by ``rows / bucket_rows``;
-2. a deterministic hash sample of the big groups gives sorted bucket
-   boundaries, every ``sample_per_bucket``-th sampled key (bounded, checked);
-3. each row of a big group finds its bucket by a binary search over the
-   boundaries of its group, a JVM-side expression over a broadcast table of
-   at most ``max_bounds`` boundaries;
-4. rows are numbered within (group, bucket) by a window, and the running total
-   of earlier buckets of the group is added.
-
-Small groups are numbered by a plain window.  The result equals the plain
-window numbering exactly; buckets only change which task does the work.
-Sampling is a hash of the row, so a recomputed task gets the same buckets.
-
-Sizes and boundaries are computed by small jobs over the input; callers whose
-input is an expensive plan should materialize it first (see
-``campaignflow.session.materialize``).
+one task, and a coupon pool or a communication may hold a third of all rows.
+``number_rows`` therefore sorts the rows into ranges of group and order
+columns, numbers them within each range, and adds the rows that the group has
+in earlier ranges.  A large group covers many ranges, small ones share one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from campaignflow.session import checkpoint_dir
-
-DEFAULT_BUCKET_ROWS = 2_000_000
-DEFAULT_SAMPLE_PER_BUCKET = 32
-DEFAULT_MAX_BOUNDS = 200_000
-_HASH_MOD = 1_000_000_007
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def _plain_number(df: DataFrame, partition_cols, order_cols, number_col) -> DataFrame:
-    w = Window.partitionBy(*partition_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    return df.withColumn(number_col, F.row_number().over(w).cast("long"))
-
-
-def bucket_of(bounds: Column, key: Column, longest: int) -> Column:
-    """Number of entries of the sorted array ``bounds`` that are <= ``key``
-    (Python's ``bisect_right``), by a fixed number of halving steps."""
-    steps = max(1, math.ceil(math.log2(longest + 1)) + 1)
-    init = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
 
-    def halve(acc: Column, _step: Column) -> Column:
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        probe = F.try_element_at(bounds, mid + 1)
-        return (F.when(acc["lo"] >= acc["hi"], acc)
-                .when(probe <= key, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi")))
-                .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi"))))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, halve, lambda acc: acc["lo"]).cast("int")
+from campaignflow.session import materialize
 
 
 def number_rows(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str],
-                number_col: str = "number", bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                sample_per_bucket: int = DEFAULT_SAMPLE_PER_BUCKET,
-                max_bounds: int = DEFAULT_MAX_BOUNDS) -> DataFrame:
+                number_col: str = "number") -> DataFrame:
     """Add ``number_col`` = 1..n within each group of ``partition_cols`` in
     ascending order of ``order_cols`` (NULLs first).  The order columns must
     make the order total within a group, as for any reproducible numbering.
-    """
-    partition_cols = list(partition_cols)
-    order_cols = list(order_cols)
-    spark = df.sparkSession
-
-    sizes = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_n"))
-    big_rows = sizes.where(F.col("_n") > bucket_rows).collect()  # at most rows / bucket_rows
-    if not big_rows:
-        return _plain_number(df, partition_cols, order_cols, number_col)
-
-    big_total = sum(r["_n"] for r in big_rows)
-    eff_bucket = max(bucket_rows, math.ceil(big_total / max_bounds))
-    rate = min(1.0, sample_per_bucket / eff_bucket)
-
-    big_schema = T.StructType([df.schema[c] for c in partition_cols])
-    big = spark.createDataFrame([tuple(r[c] for c in partition_cols) for r in big_rows], big_schema)
 
-    small_part = df.join(F.broadcast(big), _null_safe_on(df, big, partition_cols), "left_anti")
-    small_numbered = _plain_number(small_part, partition_cols, order_cols, number_col)
-
-    big_part = df.join(F.broadcast(big), _null_safe_on(df, big, partition_cols), "left_semi")
-
-    # Boundaries: every sample_per_bucket-th key of a deterministic sample.
-    h = F.pmod(F.xxhash64(*order_cols, *partition_cols), F.lit(_HASH_MOD))
-    sample = big_part.where(h < F.lit(int(rate * _HASH_MOD))).select(*partition_cols, *order_cols)
-    w = Window.partitionBy(*partition_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    key = F.struct(*[F.col(c) for c in order_cols])
-    checkpoint_dir(spark)
-    every_kth = (sample.withColumn("_i", F.row_number().over(w))
-                 .where(F.col("_i") % sample_per_bucket == 0).select(*partition_cols, key.alias("_k")))
-    gkeys = [f"_g{i}" for i in range(len(partition_cols))]
-    bounds = (every_kth.groupBy(*partition_cols)
-              .agg(F.array_sort(F.collect_list("_k")).alias("_bounds"))
-              .select(*[F.col(c).alias(g) for c, g in zip(partition_cols, gkeys)], "_bounds")
-              .checkpoint(eager=True))
-    sizes_of_bounds = bounds.select(F.max(F.size("_bounds")).alias("m"),
-                                    F.sum(F.size("_bounds")).alias("t")).first()
-    if sizes_of_bounds["t"] is not None and sizes_of_bounds["t"] > max_bounds + len(big_rows) * 2:
-        raise RuntimeError(f"too many bucket boundaries: {sizes_of_bounds['t']}")
-    longest = sizes_of_bounds["m"] or 0
-
-    # At most max_bounds boundaries in total (checked above), so the table is
-    # broadcast; a group without boundaries stays in bucket 0.
-    same_group = None
-    for c, g in zip(partition_cols, gkeys):
-        part = F.col(c).eqNullSafe(F.col(g))
-        same_group = part if same_group is None else same_group & part
-    with_bounds = big_part.join(F.broadcast(bounds), same_group, "left")
-    no_bounds = F.array().cast(bounds.schema["_bounds"].dataType)
-    bucketed = with_bounds.select(*df.columns,
-                                  bucket_of(F.coalesce(F.col("_bounds"), no_bounds), key, longest).alias("_bucket"))
-    wb = Window.partitionBy(*partition_cols, "_bucket").orderBy(
-        *[F.col(c).asc_nulls_first() for c in order_cols])
-    local = bucketed.withColumn("_local", F.row_number().over(wb).cast("long"))
-
-    counts = bucketed.groupBy(*partition_cols, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0)).cast("long")) \
-        .drop("_c")
-    # One row per (big group, bucket): bounded by the boundary count checked above.
-    joined = local.join(F.broadcast(offsets), _null_safe_on(local, offsets, partition_cols)
-                        & (local["_bucket"] == offsets["_bucket"]), "inner")
-    big_numbered = joined.select(
-        *[local[c] for c in df.columns],
-        (offsets["_offset"] + local["_local"]).alias(number_col))
-    return small_numbered.unionByName(big_numbered)
+    The rows are written once with their range, so that a recomputed task finds
+    the same ranges.
+    """
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    groups = [F.col(c).asc_nulls_first() for c in partition_cols]
+    placed = materialize(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+
+    earlier = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*partition_cols, "_range").agg(F.count("*").alias("_rows"))
+    before = sizes.select(*[F.col(c).alias(f"_{c}") for c in partition_cols], F.col("_range").alias("_at"),
+                          F.sum("_rows").over(earlier).alias("_before")).where("_before > 0")
+    same = F.col("_range") == F.col("_at")
+    for c in partition_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+
+    within = Window.partitionBy(*partition_cols, "_range").orderBy(*order)
+    numbered = placed.withColumn("_place", F.row_number().over(within))
+    # Only the first group of a range can have begun in an earlier one: at most one row per range.
+    return numbered.join(F.broadcast(before), same, "left").select(
+        *df.columns, (F.col("_place") + F.coalesce("_before", F.lit(0))).cast("long").alias(number_col))

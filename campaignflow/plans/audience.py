@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campaignflow.operators.components import connected_components
+from campaignflow.session import materialize
+
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 DEFINITION_SCHEMA = T.StructType([
@@ -57,14 +60,12 @@ def definitions_frame(spark, definitions=DEFAULT_DEFINITIONS) -> DataFrame:
 def validate_attributes(contacts: DataFrame, definitions: DataFrame) -> DataFrame:
     """Attribute values that are unknown, archived, not a number where a
     number is defined, or outside an enumeration; NULL values pass.
-
-    ``definitions`` is the caller's (small) definition list and is broadcast.
     """
     attrs = contacts.select("contact_id", F.posexplode("attributes").alias("_p", "_a")).select(
         "contact_id", (F.col("_p") + 1).cast("int").alias("position"),
         F.col("_a.name").alias("name"), F.col("_a.value").alias("value"))
-    defs = F.broadcast(definitions.select(F.lower("name").alias("_k"), F.col("type").alias("_type"),
-                                          F.col("allowed").alias("_allowed"), F.col("active").alias("_active")))
+    defs = definitions.select(F.lower("name").alias("_k"), F.col("type").alias("_type"),
+                              F.col("allowed").alias("_allowed"), F.col("active").alias("_active"))
     joined = attrs.join(defs, F.lower(attrs["name"]) == defs["_k"], "left")
     issue = (F.when(F.col("value").isNull(), F.lit(None).cast("string"))
              .when(F.col("_k").isNull(), "unknown")
@@ -141,58 +142,117 @@ def find_by_tags(tags: DataFrame, wanted: Sequence[str], entity_type: str | None
         .select("entity_type", "entity_id")
 
 
-def find_groups_by_attributes(memberships: DataFrame, pairs: dict) -> DataFrame:
-    """Groups whose attribute map holds every given (name, value) pair."""
-    cond = F.lit(True)
-    for k, v in pairs.items():
-        cond = cond & F.coalesce(F.try_element_at("attributes", F.lit(k)) == F.lit(v), F.lit(False))
-    return memberships.where(cond).select("group_id").distinct()
+def find_groups_by_attributes(attributes: DataFrame, wanted: Sequence[tuple[str, str]]) -> DataFrame:
+    """Groups that carry every wanted (name, value) pair; no pairs find every group.
+
+    ``attributes`` holds one row (group_id, name, value) per pair of a group;
+    a name may carry several values, and repeated rows do not matter.
+    """
+    pairs = sorted(set(wanted))
+    if not pairs:
+        return attributes.select("group_id").distinct()
+    carried = [F.bool_or((F.col("name") == name) & (F.col("value") == value)) for name, value in pairs]
+    found = attributes.groupBy("group_id").agg(*[c.alias(f"_{i}") for i, c in enumerate(carried)])
+    return found.where(" and ".join(f"_{i}" for i in range(len(pairs)))).select("group_id")
+
+
+def merge_duplicate_contacts(contacts: DataFrame) -> DataFrame:
+    """One profile per group of contacts that share an e-mail address, mobile
+    number or app alias, directly or through others.
+
+    Addresses are trimmed and lower-cased, the other identifiers trimmed; blank
+    ones link nothing.  ``merged_ids`` lists the contacts in ascending order, the first
+    is the profile's id.  Each identifier and attribute (by lower-cased name) comes from
+    the latest contact that has one, by update time and then id; within a
+    contact the last of repeated attributes counts.
+    """
+    def filled(value: Column) -> Column:
+        return F.when(F.trim(value) != "", F.trim(value))
+
+    clean = contacts.select("contact_id", "updated_at", "attributes", filled(F.lower("email")).alias("email"),
+                            *[filled(F.col(c)).alias(c) for c in ("mobile", "app_alias", "external_id")])
+    held = clean.select("contact_id", F.posexplode(F.array("email", "mobile", "app_alias")).alias("type", "value")).dropna()
+    shared = (held.groupBy("type", "value").agg(F.min("contact_id").alias("first"), F.max("contact_id").alias("last"))
+              .where("first < last").drop("last"))
+    groups = connected_components(held.join(shared, ["type", "value"]).select("contact_id", "first"))
+    member = (clean.join(groups, F.col("contact_id") == F.col("node"), "left")
+              .withColumn("group", F.coalesce("component", "contact_id")))
+
+    newest = F.struct("updated_at", "contact_id")
+    profile = member.groupBy("group").agg(
+        F.array_sort(F.collect_set("contact_id")).alias("merged_ids"),
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct("updated_at", "contact_id", c)))[c].alias(c)
+          for c in ("email", "mobile", "app_alias", "external_id")])
+    values = (member.select("group", newest.alias("newest"), F.posexplode("attributes").alias("place", "a"))
+              .select("group", "newest", "place", F.lower("a.name").alias("name"), F.col("a.value").alias("value"))
+              .dropna(subset=["name", "value"]))
+    merged = (values.groupBy("group", "name").agg(F.max_by("value", F.struct("newest", "place")).alias("value"))
+              .groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("attributes")))
+    none = F.create_map().cast("map<string,string>")
+    return profile.join(merged, "group", "left").select(
+        F.col("group").alias("contact_id"), "merged_ids", "email", "mobile", "app_alias", "external_id",
+        F.coalesce("attributes", none).alias("attributes"))
+
+
+IDENTIFIERS = ("email", "mobile", "app_alias", "external_id")
+
+
+def _held_identifiers(contacts: DataFrame) -> DataFrame:
+    """(type, value) of the identifiers that must be unique, beside the other columns."""
+    forms = F.array(F.lower(F.trim("email")), F.trim("mobile"), F.trim("app_alias"))
+    return contacts.select("contact_id", "changed", F.posexplode(forms).alias("type", "value")).where("value != ''")
 
 
 def apply_contact_changes(contacts: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply create/update/delete changes (action, contact_id, email, mobile,
-    app_alias, external_id, seq) to contacts.
-
-    Per contact only the last change (by seq) counts.  A create or update
-    needs one of e-mail, mobile or alias; each of them must stay unique
-    (e-mail case-blind) across the result.  Returns (contacts, rejects) where
-    rejects carry an error code: MISSING_IDENTIFIER, UNKNOWN_CONTACT,
-    DUPLICATE_CONTACT or IDENTIFIER_TAKEN.
+    app_alias, external_id, seq) to contacts, those of a contact in order of ``seq``.
+
+    Returns (contacts, rejects).  A change is rejected alone when a create or
+    update has no e-mail, mobile or alias (MISSING_IDENTIFIER), when the contact to
+    update or delete does not exist at that point (UNKNOWN_CONTACT) or the one to
+    create does (DUPLICATE_CONTACT).
+
+    E-mail (case-blind), mobile and alias stay unique: contacts are compared as they are after
+    all their changes, and of changed contacts that share one the smallest id keeps it, unless
+    an unchanged contact has it.  The last change of the others is rejected as IDENTIFIER_TAKEN, with
+    it the contact's whole batch, so the contact stays as it was; this repeats while that brings back an
+    identifier that another contact took over.  Identifiers that unchanged contacts already share stay.
     """
-    ident = ["email", "mobile", "app_alias", "external_id"]
-    last_w = Window.partitionBy("contact_id").orderBy(F.desc("seq"))
-    last = changes.withColumn("_r", F.row_number().over(last_w)).where("_r = 1").drop("_r")
-    act = F.lower(F.trim("action"))
-    cur = contacts.select("contact_id", *ident, F.lit(True).alias("_exists"))
-    j = last.alias("c").join(cur.alias("o"), "contact_id", "left")
-    no_id = (act != "delete") & F.col("c.email").isNull() & F.col("c.mobile").isNull() & F.col("c.app_alias").isNull()
-    err = (F.when(no_id, "MISSING_IDENTIFIER")
-           .when((act.isin("update", "delete")) & F.col("o._exists").isNull(), "UNKNOWN_CONTACT")
-           .when((act == "create") & F.col("o._exists").isNotNull(), "DUPLICATE_CONTACT"))
-    checked = j.select("contact_id", act.alias("action"), *[F.col(f"c.{c}").alias(c) for c in ident],
-                       "seq", err.alias("error"))
-    good = checked.where(F.col("error").isNull())
-    upserts = good.where(F.col("action") != "delete").select("contact_id", *ident)
-    touched = good.select("contact_id")
-    untouched = contacts.select("contact_id", *ident).join(touched, "contact_id", "left_anti")
-    candidate = untouched.withColumn("_src", F.lit(0)).unionByName(upserts.withColumn("_src", F.lit(1)))
-    # An identifier held by more than one contact in the result rejects the changed contacts holding it.
-    keys = candidate.select("contact_id", "_src", F.inline(F.array(
-        F.struct(F.lit("email").alias("t"), F.lower(F.trim("email")).alias("v")),
-        F.struct(F.lit("mobile").alias("t"), F.trim("mobile").alias("v")),
-        F.struct(F.lit("app_alias").alias("t"), F.trim("app_alias").alias("v"))))).where(F.col("v").isNotNull())
-    shared = keys.groupBy("t", "v").agg(F.count_distinct("contact_id").alias("_n")).where("_n > 1")
-    clash = keys.where(F.col("_src") == 1).join(shared, ["t", "v"], "left_semi").select("contact_id").distinct()
-    rejects = checked.where(F.col("error").isNotNull()).unionByName(
-        good.join(clash, "contact_id", "left_semi").withColumn("error", F.lit("IDENTIFIER_TAKEN")))
-    final_upserts = upserts.join(clash, "contact_id", "left_anti")
-    kept_old = contacts.join(touched.join(clash, "contact_id", "left_anti"), "contact_id", "left_anti")
+    action = F.lower(F.trim("action"))
+    known = contacts.select("contact_id", F.lit(True).alias("_known"))
+    steps = changes.join(known, "contact_id", "left").withColumn("action", action)
+    nothing = (F.col("action") != "delete") & F.coalesce(*IDENTIFIERS[:3]).isNull()
+    after = F.when(nothing, None).when(F.col("action") == "create", True).when(F.col("action") == "delete", False)
+    earlier = Window.partitionBy("contact_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    exists = F.coalesce(F.last(after, ignorenulls=True).over(earlier), "_known", F.lit(False))
+    error = (F.when(nothing, "MISSING_IDENTIFIER")
+             .when((F.col("action") == "create") & exists, "DUPLICATE_CONTACT")
+             .when((F.col("action") != "create") & ~exists, "UNKNOWN_CONTACT"))
+    steps = materialize(steps.select("contact_id", "action", *IDENTIFIERS, "seq", error.alias("error")))
+    last = (steps.where("error is null").groupBy("contact_id")
+            .agg(F.max(F.struct("seq", "action", *IDENTIFIERS)).alias("_last")).select("contact_id", "_last.*"))
+
+    taken = materialize(last.select("contact_id").limit(0))
+    while True:
+        good = last.join(taken, "contact_id", "left_anti")
+        now = (contacts.join(good, "contact_id", "left_anti").select("contact_id", *IDENTIFIERS, F.lit(False).alias("changed"))
+               .unionByName(good.where("action != 'delete'").select("contact_id", *IDENTIFIERS, F.lit(True).alias("changed"))))
+        held = _held_identifiers(now)
+        owner = held.groupBy("type", "value").agg(F.min(F.struct("changed", "contact_id")).alias("owner"))
+        late = (held.where("changed").join(owner, ["type", "value"]).where("contact_id != owner.contact_id")
+                .select("contact_id").distinct())
+        late = materialize(late)
+        if late.isEmpty():
+            break
+        taken = materialize(taken.unionByName(late))
+
+    rejects = steps.where("error is not null").unionByName(
+        last.join(taken, "contact_id", "left_semi").withColumn("error", F.lit("IDENTIFIER_TAKEN")))
     # Changes carry identifiers only: an updated contact keeps its other
     # columns, a created one starts with none of them.
-    rest = [c for c in contacts.columns if c not in ("contact_id", *ident)]
-    others = contacts.select("contact_id", *rest)
-    result = kept_old.unionByName(final_upserts.join(others, "contact_id", "left").select(*contacts.columns))
-    return result, rejects
+    others = contacts.drop(*IDENTIFIERS)
+    changed = good.where("action != 'delete'").select("contact_id", *IDENTIFIERS).join(others, "contact_id", "left")
+    return contacts.join(good, "contact_id", "left_anti").unionByName(changed.select(*contacts.columns)), rejects
 
 
 def apply_memberships(members: DataFrame, events: DataFrame, double_opt_in: bool = False) -> DataFrame:
@@ -260,29 +320,40 @@ def change_related_data(records: DataFrame, changes: DataFrame) -> tuple[DataFra
     A change selects the rows of its dataset and key whose data holds every
     filter pair.  'insert' adds a row, 'update' overlays its data on the
     selected rows (existing columns only), 'delete' removes them.  Changes
-    apply in seq order per (dataset, key); counts report the rows each change
-    affected, 0 when its filters match nothing.
+    apply in order of ``seq``, each to the rows as the ones before left them; counts report the
+    rows each change affected, 0 when its filters match nothing.
+
+    What happens to a row depends on that row alone, so each takes the changes of its key in
+    one pass; those travel as one list per key, while the rows of a key may lie in any number of tasks.
     """
-    rid = records.withColumn("_row", F.monotonically_increasing_id())
-    ch = changes.select("seq", F.lower(F.trim("action")).alias("action"), "dataset", "key",
-                        F.coalesce("filters", F.create_map().cast("map<string,string>")).alias("filters"),
-                        F.col("data").alias("_data"))
-    sel = rid.join(ch.where(F.col("action") != "insert"), ["dataset", "key"]).where(
-        F.forall(F.map_entries("filters"), lambda e: F.coalesce(F.try_element_at("data", e["key"]) == e["value"],
-                                                               F.lit(False))))
-    deleted_rows = sel.where(F.col("action") == "delete").select("_row").distinct()
-    upd = sel.where(F.col("action") == "update")
-    w = Window.partitionBy("_row").orderBy(F.desc("seq"))
-    last_upd = upd.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("_row", "_data")
-    base = rid.join(deleted_rows, "_row", "left_anti").join(last_upd, "_row", "left")
-    overlay = F.map_filter("_data", lambda k, v: F.array_contains(F.map_keys("data"), k))
-    updated = base.withColumn("data", F.when(F.col("_data").isNull(), F.col("data")).otherwise(
-        F.map_concat(F.map_filter("data", lambda k, v: ~F.array_contains(F.map_keys(overlay), k)), overlay)))
-    inserted = ch.where(F.col("action") == "insert").select("dataset", "key", F.col("_data").alias("data"))
-    result = updated.select("dataset", "key", "data").unionByName(inserted)
-    hits = sel.groupBy("seq").agg(F.count(F.lit(1)).cast("long").alias("_n"))
+    text_map = "map<string,string>"
+    no_pairs = F.create_map().cast(text_map)
+    key = ["dataset", "key"]
+    ch = changes.select(F.col("seq").cast("bigint").alias("seq"), F.lower(F.trim("action")).alias("action"), *key,
+                        F.coalesce("filters", no_pairs).alias("filters"), F.coalesce("data", no_pairs).alias("data"))
+    lists = (ch.where("action != 'insert'").groupBy(*key)
+             .agg(F.array_sort(F.collect_list(F.struct("seq", "action", "filters", "data")),
+                               lambda a, b: F.signum(a["seq"] - b["seq"]).cast("int")).alias("_changes")))
+    rows = records.select(*key, "data", F.lit(None).cast("bigint").alias("_since")).unionByName(
+        ch.where("action = 'insert'").select(*key, "data", F.col("seq").alias("_since")))
+
+    def apply(row: Column, change: Column) -> Column:
+        selected = row["alive"] & F.forall(F.map_entries(change["filters"]), lambda e: F.coalesce(
+            F.try_element_at(row["data"], e["key"]) == e["value"], F.lit(False)))
+        overlaid = F.transform_values(row["data"], lambda name, value: F.when(
+            F.map_contains_key(change["data"], name), F.try_element_at(change["data"], name)).otherwise(value))
+        return F.when(selected, F.struct(
+            F.when(change["action"] == "update", overlaid).otherwise(row["data"]).alias("data"),
+            (change["action"] != "delete").alias("alive"),
+            F.concat(row["hits"], F.array(change["seq"])).alias("hits"))).otherwise(row)
+
+    start = F.struct("data", F.lit(True).alias("alive"), F.array().cast("array<bigint>").alias("hits")).cast(
+        f"struct<data:{text_map},alive:boolean,hits:array<bigint>>")
+    later = F.filter("_changes", lambda c: F.col("_since").isNull() | (c["seq"] > F.col("_since")))
+    done = materialize(rows.join(lists, key, "left").select(
+        *key, F.when(F.col("_changes").isNull(), start).otherwise(F.aggregate(later, start, apply)).alias("_row")))
+    hits = done.select(F.explode("_row.hits").alias("seq")).groupBy("seq").agg(F.count("*").alias("_n"))
     counts = ch.join(hits, "seq", "left").select(
-        "seq", "action", "dataset", "key",
-        F.when(F.col("action") == "insert", F.lit(1).cast("long")).otherwise(F.coalesce("_n", F.lit(0).cast("long")))
-        .alias("n_rows"))
-    return result, counts
+        "seq", "action", *key, F.when(F.col("action") == "insert", 1).otherwise(F.coalesce("_n", F.lit(0)))
+        .cast("long").alias("n_rows"))
+    return done.where("_row.alive").select(*key, "_row.data"), counts

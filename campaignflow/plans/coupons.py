@@ -6,13 +6,13 @@ other runs and the free supply of each pool, pairs demand rows with free
 codes in a fixed order, and publishes ledger rows, the consumed pool, the
 per-lead history and failure records.
 
-All functions take and return DataFrames; nothing is collected except the
-small, bounded boundary tables inside ``number_rows``.
+All functions take and return DataFrames; nothing is collected.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from campaignflow.functions.time import ntz
 from campaignflow.functions.text import norm_flag, whole_number
-from campaignflow.operators.numbering import DEFAULT_BUCKET_ROWS, number_rows
+from campaignflow.operators.numbering import number_rows
 from campaignflow.session import materialize
 
 POOL = ["incentive", "program"]
@@ -82,11 +82,12 @@ def route_communications(packages: DataFrame, incentives: DataFrame, phase: str
 
 
 def unique_incentives(incentives: DataFrame, phase: str) -> DataFrame:
-    """Packages of the phase that carry a readable unique-code incentive."""
+    """Packages that carry a readable unique-code incentive: those of the
+    first step, or of every step for the phases 'follow_up' and 'all'."""
     cond = (F.col("kind") == "CPY") & F.col("incentive").isNotNull()
     if phase == "first":
         cond = cond & F.col("first_step")
-    elif phase != "follow_up":
+    elif phase not in ("follow_up", "all"):
         raise ValueError(f"unknown phase {phase!r}")
     return incentives.where(cond)
 
@@ -193,8 +194,7 @@ def check_supply(codes: DataFrame, demand: DataFrame, rule: str = "pooled") -> D
                             F.col("n_free").cast("long").alias("n_codes"), "n_leads",
                             (F.sum("n_leads").over(pool_w) > F.col("n_free")).alias("short"))
     elif rule == "average":
-        share = (F.col("n_free").cast("long") / F.count(F.lit(1)).over(pool_w)).cast("long")
-        out = (joined.withColumn("n_codes", share)
+        out = (joined.withColumn("_rows", F.count(F.lit(1)).over(pool_w)).withColumn("n_codes", F.expr("n_free div _rows"))
                .select("communication_id", "collateral_id", *POOL, "n_codes", "n_leads",
                        (F.col("n_codes") < F.col("n_leads")).alias("short")))
     else:
@@ -203,17 +203,37 @@ def check_supply(codes: DataFrame, demand: DataFrame, rule: str = "pooled") -> D
                       F.col("n_codes").cast("long"), F.col("n_leads").cast("long"), "short")
 
 
+def order_plan(leads: DataFrame, incentives: DataFrame, codes: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Per pool, how many codes the leads of all steps need beyond the free
+    ones, and the first day on which the demand so far exceeds them.
+
+    Demand is dated by its earliest step time; days before ``since`` are left
+    out.  A pool without a program has no codes.
+    """
+    demand = lead_demand(leads, incentives, "all").withColumn("_day", F.to_date("step_at"))
+    if since is not None:
+        demand = demand.where(F.col("_day") >= F.lit(since))
+    daily = demand.groupBy(*POOL, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    free = free_codes(codes).groupBy(*POOL).agg(F.count(F.lit(1)).alias("n_free"))
+    so_far = Window.partitionBy(*POOL).orderBy("_day")
+    days = (daily.join(free, POOL, "left").withColumn("n_free", F.coalesce("n_free", F.lit(0)))
+            .withColumn("_needed", F.sum("_n").over(so_far)))
+    plan = days.groupBy(*POOL, "n_free").agg(
+        F.sum("_n").alias("n_needed"), F.min(F.when(F.col("_needed") > F.col("n_free"), F.col("_day"))).alias("short_on"))
+    return plan.select(*POOL, "n_free", "n_needed",
+                       F.greatest(F.col("n_needed") - F.col("n_free"), F.lit(0)).alias("n_missing"), "short_on")
+
+
 # --------------------------------------------------------------------------
 # Numbering and pairing
 # --------------------------------------------------------------------------
 
-def number_free_codes(codes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def number_free_codes(codes: DataFrame) -> DataFrame:
     """Free codes numbered 1..n per pool by (code, code_source)."""
-    return number_rows(free_codes(codes), POOL, ["code", "code_source"], "number",
-                       bucket_rows=bucket_rows)
+    return number_rows(free_codes(codes), POOL, ["code", "code_source"], "number")
 
 
-def allocate_codes(demand: DataFrame, codes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+def allocate_codes(demand: DataFrame, codes: DataFrame,
                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair the k-th demand row of each pool with its k-th free code.
 
@@ -225,8 +245,8 @@ def allocate_codes(demand: DataFrame, codes: DataFrame, bucket_rows: int = DEFAU
     demand = demand.select(*DEMAND_KEY, "person_id", *carry)
     pools = demand.groupBy(*POOL).agg(F.count(F.lit(1)).alias("_m"))
     free = free_codes(codes).join(pools.select(*POOL), POOL, "left_semi")
-    numbered_codes = number_rows(free, POOL, ["code", "code_source"], "number", bucket_rows=bucket_rows)
-    numbered_demand = number_rows(demand, POOL, DEMAND_ORDER + list(carry), "number", bucket_rows=bucket_rows)
+    numbered_codes = number_rows(free, POOL, ["code", "code_source"], "number")
+    numbered_demand = number_rows(demand, POOL, DEMAND_ORDER + list(carry), "number")
     useful = (numbered_codes.join(pools, POOL)
               .where(F.col("number") <= F.col("_m")).drop("_m"))
     return (numbered_demand.join(useful, POOL + ["number"])
@@ -234,17 +254,16 @@ def allocate_codes(demand: DataFrame, codes: DataFrame, bucket_rows: int = DEFAU
                     "code", "code_source", "legal_entity", "person_id", *carry))
 
 
-def allocate_codes_per_collateral(demand: DataFrame, codes: DataFrame,
-                                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def allocate_codes_per_collateral(demand: DataFrame, codes: DataFrame) -> DataFrame:
     """The legacy pairing: numbering restarts for every (communication,
     collateral, step), so collaterals sharing a pool can issue one code twice.
     ``reused`` marks code keys paired with more than one demand row."""
     demand = demand.select(*DEMAND_KEY)
     group = ["communication_id", "collateral_id", "step_id"] + POOL
-    numbered_demand = number_rows(demand, group, ["lead_key"], "number", bucket_rows=bucket_rows)
+    numbered_demand = number_rows(demand, group, ["lead_key"], "number")
     need = numbered_demand.groupBy(*POOL).agg(F.max("number").alias("_m"))
     free = free_codes(codes).join(need.select(*POOL), POOL, "left_semi")
-    numbered_codes = (number_rows(free, POOL, ["code", "code_source"], "number", bucket_rows=bucket_rows)
+    numbered_codes = (number_rows(free, POOL, ["code", "code_source"], "number")
                       .join(need, POOL).where(F.col("number") <= F.col("_m")).drop("_m", "legal_entity"))
     paired = numbered_demand.join(numbered_codes, POOL + ["number"])
     uses = Window.partitionBy(*CODE_KEY)
@@ -287,15 +306,15 @@ def coupon_history(assignments: DataFrame, leads: DataFrame, slots: int = HISTOR
     placeholders and ``slots`` code columns in incentive order (ties by code).
 
     Slots are numbered per lead, as the ledger does, so a lead whose codes
-    span two legal entities has gaps in each row.  ``overflow`` counts codes
-    past the last slot; they are consumed but not listed.
+    span two legal entities has gaps in each row.  ``more_codes`` lists the
+    codes past the last slot in the same order, empty for most leads.
     """
     w = Window.partitionBy("lead_key").orderBy("incentive", "program", "code", "code_source")
     ranked = assignments.select("lead_key", "legal_entity", "incentive", "program", "code", "code_source") \
         .withColumn("slot", F.row_number().over(w))
     pivot = ranked.groupBy("lead_key", "legal_entity").agg(
         *[F.max(F.when(F.col("slot") == k, F.col("code"))).alias(f"code_{k}") for k in range(1, slots + 1)],
-        F.count_if(F.col("slot") > slots).cast("long").alias("overflow"))
+        F.array_sort(F.collect_list(F.when(F.col("slot") > slots, F.struct("slot", "code"))))["code"].alias("more_codes"))
     natural = ["communication_id", "plan_id", "household_id", "consumer_id", "person_id",
                "selected_at", "selection_group", "step_id", "step_at", "message_id"]
     key_w = Window.partitionBy("lead_key").orderBy(*natural)
@@ -306,7 +325,7 @@ def coupon_history(assignments: DataFrame, leads: DataFrame, slots: int = HISTOR
             .select("lead_key", *natural, "legal_entity",
                     F.lit(None).cast("string").alias("placeholder_1"),
                     F.lit(None).cast("string").alias("placeholder_2"),
-                    *[f"code_{k}" for k in range(1, slots + 1)], "overflow"))
+                    *[f"code_{k}" for k in range(1, slots + 1)], "more_codes"))
 
 
 def failure_records(conflicts: DataFrame, supply: DataFrame, run_id: str,
@@ -338,10 +357,13 @@ def first_step_run(packages: DataFrame, collaterals: DataFrame, elements: DataFr
                    leads: DataFrame, reservations: DataFrame, runs: DataFrame, *, run_id: str,
                    job_history_id: str, user: str, load_id: str, now: dt.datetime,
                    campaign_source: int = 1234, log_source: int = 23,
-                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> dict[str, DataFrame]:
+                   hold: Callable[[DataFrame], None] | None = None) -> dict[str, DataFrame]:
     """Route, check conflicts and supply, allocate all-or-nothing per
     communication, and derive every output of the run.
 
+    ``hold`` gets the reservation ledger to store before any code is paired, so
+    that no other run takes codes of the same pools.
+
     Returns named DataFrames: ``assignments`` (ledger rows), ``pool``
     (codes after consumption), ``history``, ``failures``, ``reserved`` (the
     ledger while the run holds its incentives), ``released`` (after the run)
@@ -366,16 +388,18 @@ def first_step_run(packages: DataFrame, collaterals: DataFrame, elements: DataFr
                       .when(F.col("_short"), "short")
                       .otherwise("served").alias("status")))
     status = materialize(status)  # one row per communication
+    reserved = update_reservations(reservations, incentives, conflicts, job_history_id, user, now,
+                                   "reserve", "first")
+    released = update_reservations(reserved, incentives, conflicts, job_history_id, user, now,
+                                   "release", "first")
+    if hold is not None:
+        hold(reserved)
     served = status.where(F.col("status") == "served").select("communication_id")
     served_demand = demand.join(served, "communication_id", "left_semi")
     # The pairs feed the ledger, its checks, the consumed pool and the
     # history; they are written once instead of re-allocated for each.
-    pairs = materialize(allocate_codes(served_demand, codes, bucket_rows=bucket_rows))
+    pairs = materialize(allocate_codes(served_demand, codes))
     assignments = assignment_records(pairs, run_id, user, load_id, campaign_source, log_source)
-    reserved = update_reservations(reservations, incentives, conflicts, job_history_id, user, now,
-                                   "reserve", "first")
-    released = update_reservations(reserved, incentives, conflicts, job_history_id, user, now,
-                                   "release", "first")
     return {
         "assignments": assignments,
         "pool": consume_codes(codes, pairs),
@@ -394,25 +418,23 @@ def first_step_run(packages: DataFrame, collaterals: DataFrame, elements: DataFr
 # --------------------------------------------------------------------------
 
 def follow_up_run(packages: DataFrame, collaterals: DataFrame, elements: DataFrame, codes: DataFrame,
-                  leads: DataFrame, reservations: DataFrame, runs: DataFrame, *, job_history_id: str,
-                  user: str, load_id: str, run_id: str | None = None,
+                  leads: DataFrame, reservations: DataFrame, runs: DataFrame, batch: DataFrame, *,
+                  job_history_id: str, user: str, load_id: str, now: dt.datetime,
                   campaign_source: int = 1234, log_source: int = 23,
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> dict[str, DataFrame]:
-    """Serve the later steps of every communication of a run, all or nothing
+                  hold: Callable[[DataFrame], None] | None = None) -> dict[str, DataFrame]:
+    """Serve the later steps of every communication in ``batch``, all or nothing
     per communication, and name the communications to roll back.
 
-    A communication's later-step leads are those whose step time is the
-    run's process time.  With ``run_id`` None every run in ``runs`` is served
-    at once (a backfill), each demand row keeping its run.  A communication
-    fails when another job holds one of its unique incentives (type 1) or its
-    pool cannot serve it (type 2); both kinds are recorded, with the step and
-    the process time.  Failed communications get no codes; ``failed`` lists
-    them for the rollback steps.
+    ``batch`` has one row (run_id, communication_id, process_at) per communication
+    of a run, or of several; its leads are those whose step time is the process time.
+    A communication fails when another job holds one of its unique incentives
+    (type 1) or its pool cannot serve it (type 2); both kinds are recorded for each of its steps.
+    Failed communications get no codes; ``failed`` lists them for the rollback.
+    ``hold`` gets the reservation ledger to store before any code is paired.
     """
-    sel = runs if run_id is None else runs.where(F.col("run_id") == F.lit(run_id))
-    batch = sel.select("run_id", "communication_id", "process_at").distinct()
-    incentives = resolve_incentives(packages, collaterals, elements)
-    later = incentives.where(~F.col("first_step"))
+    batch = batch.select("run_id", "communication_id", "process_at").distinct()
+    later = (resolve_incentives(packages, collaterals, elements).where(~F.col("first_step"))
+             .join(batch.select("communication_id").distinct(), "communication_id", "left_semi"))
     wanted = (unique_incentives(later, "follow_up")
               .select("communication_id", "collateral_id", "step_id", "incentive", "program").distinct())
     at_step = (leads.select("lead_key", "communication_id", "collateral_id", "step_id", "person_id", "step_at")
@@ -421,11 +443,9 @@ def follow_up_run(packages: DataFrame, collaterals: DataFrame, elements: DataFra
                          .groupBy(*DEMAND_KEY, "run_id")
                          .agg(F.min("person_id").alias("person_id"), F.min("step_at").alias("step_at")))
 
-    conflicts = (find_conflicts(later, reservations, runs, job_history_id, "follow_up")
-                 .join(batch.select("communication_id").distinct(), "communication_id", "left_semi"))
+    conflicts = materialize(find_conflicts(later, reservations, runs, job_history_id, "follow_up"))
     supply = check_supply(codes, demand.drop("run_id"), "pooled")
-    steps = demand.groupBy("run_id", "communication_id").agg(F.min("step_id").alias("step_id"),
-                                                              F.min("step_at").alias("step_at"))
+    steps = demand.select("run_id", "communication_id", "step_id", "step_at").distinct()
     blocked = conflicts.select(
         "communication_id", F.lit(1).cast("tinyint").alias("failure_type"), "incentive",
         F.lit(None).cast("long").alias("n_codes"), F.lit(None).cast("long").alias("n_leads"),
@@ -438,16 +458,22 @@ def follow_up_run(packages: DataFrame, collaterals: DataFrame, elements: DataFra
         blocked.unionByName(short).distinct().join(steps, "communication_id")
         .select("communication_id", "run_id", "failure_type", "incentive", "n_codes", "n_leads",
                 "blocking_communication_id", "blocking_run_id", "step_id", "step_at"))
-    failed = (failures.select("run_id", "communication_id").distinct()
-              .join(batch, ["run_id", "communication_id"]))
+    failed = materialize(batch.join(failures, ["run_id", "communication_id"], "left_semi"))
+
+    reserved = update_reservations(reservations, later, conflicts, job_history_id, user, now, "reserve", "follow_up")
+    released = update_reservations(reserved, later, conflicts, job_history_id, user, now, "release", "follow_up")
+    if hold is not None:
+        hold(reserved)
     served = demand.join(failed.select("run_id", "communication_id"), ["run_id", "communication_id"], "left_anti")
-    pairs = allocate_codes(served, codes, bucket_rows=bucket_rows, carry=("run_id",))
+    pairs = materialize(allocate_codes(served, codes, carry=("run_id",)))
     return {
         "assignments": assignment_records(pairs, None, user, load_id, campaign_source, log_source),
         "pool": consume_codes(codes, pairs),
+        "history": coupon_history(pairs, leads),
         "failures": failures,
         "failed": failed,
         "demand": demand,
+        "released": released,
     }
 
 

@@ -109,7 +109,7 @@ def message_attachments(responses: DataFrame) -> DataFrame:
 
 def attached_messages(links: DataFrame, collaterals: DataFrame, attachments: DataFrame,
                       catalog: DataFrame) -> DataFrame:
-    """Catalogue messages attached to each template, keeping the lowest
+    """Catalogue messages of every environment attached to each template, keeping the lowest
     collateral id per (template, message).
 
     Template -> collateral (``links``) -> collateral row (``collaterals``)
@@ -122,9 +122,9 @@ def attached_messages(links: DataFrame, collaterals: DataFrame, attachments: Dat
              .join(catalog.select(F.col("id").alias("message_id")).distinct(), "message_id", "left_semi"))
     lowest = chain.groupBy("template_id", "message_id").agg(
         F.min_by(F.struct("collateral_id", "content_ref"), F.col("collateral_id")).alias("_c"))
-    return (lowest.join(catalog.select(F.col("id").alias("message_id"), F.col("name").alias("message_name"),
-                                       "subject"), "message_id")
-            .select("template_id", "message_id", F.col("_c.collateral_id").alias("collateral_id"),
+    return (lowest.join(catalog.select("environment", F.col("id").alias("message_id"),
+                                       F.col("name").alias("message_name"), "subject"), "message_id")
+            .select("template_id", "environment", "message_id", F.col("_c.collateral_id").alias("collateral_id"),
                     F.col("_c.content_ref").alias("content_ref"), "message_name", "subject"))
 
 

@@ -1,29 +1,13 @@
-"""Lead state: key quality checks and the rollback of a failed batch.
-
-When a follow-up coupon run cannot serve a communication, the batch that
-moved its leads at the run's process time is undone: current leads are
-rebuilt from channel and status history as they were before the batch, the
-batch's history rows are purged, and processed responses and requests go
-back to their queues.  Every step is a join against the (small) set of
-failed communications, so untouched communications are never rewritten.
-"""
+"""Quality checks of the lead keys."""
 
 from __future__ import annotations
 
-import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignflow.functions.time import ntz
-
 NATURAL_KEY = ["communication_id", "plan_id", "household_id", "consumer_id", "person_id",
                "selected_at", "selection_group", "step_id", "step_at", "message_id"]
 
-# Statuses set at the process time that are not restored: they are final or
-# were set by the batch itself (1 selected, 2 sent, 4 responded, 11 and 18
-# closed).
-KEEP_STATUSES = (1, 2, 4, 11, 18)
-
 
 def lead_key_violations(leads: DataFrame) -> DataFrame:
     """Lead keys mapped to several natural leads ('key_split'), and lead keys
@@ -37,98 +21,3 @@ def lead_key_violations(leads: DataFrame) -> DataFrame:
               .groupBy("lead_key").agg(F.max("n").alias("n"))
               .select(F.lit("key_shared").alias("kind"), "lead_key", "n"))
     return split.unionByName(shared)
-
-
-def lead_timers(leads: DataFrame, messages: DataFrame) -> DataFrame:
-    """Next action and reminder time of each lead from its message's delay
-    and reminder settings.
-
-    Next action is step time + delay days (NULL counts as 0).  With the
-    reminder on, origin 1 gives step time + reminder days and origin 4 gives
-    the step time itself; any other case gives no reminder.
-    """
-    m = messages.select("communication_id", "message_id", "timeout_days", "reminder_on", "reminder_origin",
-                        "reminder_days")
-    j = leads.join(m, ["communication_id", "message_id"], "left")
-    days = lambda c: F.make_dt_interval(days=F.coalesce(F.col(c), F.lit(0)).cast("int"))
-    reminder = (F.when((F.col("reminder_on") == 1) & (F.col("reminder_origin") == 1), F.col("step_at") + days("reminder_days"))
-                .when((F.col("reminder_on") == 1) & (F.col("reminder_origin") == 4), F.col("step_at")))
-    return j.withColumn("next_action_at", F.col("step_at") + days("timeout_days")) \
-        .withColumn("reminder_at", reminder) \
-        .drop("reminder_on", "reminder_origin", "reminder_days")
-
-
-def failed_communications(failures: DataFrame, run_id: str) -> DataFrame:
-    """Communications with a failure row in the run."""
-    return failures.where(F.col("run_id") == F.lit(run_id)).select("communication_id").distinct()
-
-
-def restore_current_leads(current: DataFrame, channel_history: DataFrame, status_history: DataFrame,
-                          messages: DataFrame, failed: DataFrame, at: dt.datetime) -> DataFrame:
-    """Current leads after undoing the batch at ``at`` for failed communications.
-
-    The failed communications' current leads with step time ``at`` are
-    dropped.  Channel-history rows whose status was set at ``at`` to a status
-    other than those in ``KEEP_STATUSES`` come back as status 1, matched on
-    person, communication, selection time, step and step time (no
-    deduplication), with timers recomputed.  History must be read as it was
-    before the purge.
-    """
-    at_lit = ntz(at)
-    failed_at = failed.select("communication_id")
-    flagged = current.join(failed_at.withColumn("_f", F.lit(True)), "communication_id", "left")
-    kept = flagged.where(~(F.coalesce(F.col("_f"), F.lit(False))
-                           & F.coalesce(F.col("step_at") == at_lit, F.lit(False)))).drop("_f")
-    changed = (status_history.where((F.col("status_at") == at_lit) & ~F.col("status").isin(*KEEP_STATUSES))
-               .join(failed_at, "communication_id", "left_semi")
-               .select("person_id", "communication_id", "selected_at", "step_id", "step_at"))
-    restored = (channel_history.join(failed_at, "communication_id", "left_semi")
-                .join(changed, ["person_id", "communication_id", "selected_at", "step_id", "step_at"]))
-    timed = lead_timers(restored, messages)
-    rows = timed.select(*NATURAL_KEY, F.lit(1).alias("status"), at_lit.alias("status_at"),
-                        F.lit(None).cast("timestamp_ntz").alias("last_contact_at"), "next_action_at", "reminder_at",
-                        "segment_id")
-    cols = rows.columns
-    return kept.select(*cols).unionByName(rows)
-
-
-def purge_failed_batch(tables: dict[str, DataFrame], failed: DataFrame, at: dt.datetime,
-                       time_columns: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Each history table without the failed batch: rows of failed
-    communications whose time column equals ``at``.  By default status
-    history is purged by status time, run history by process time and the
-    rest by step time.  Rows with a NULL time stay."""
-    time_columns = time_columns or {}
-    out = {}
-    at_lit = ntz(at)
-    for name, df in tables.items():
-        col = time_columns.get(name) or {"status_history": "status_at", "run_history": "process_at"}.get(name, "step_at")
-        gone = df.join(failed.select("communication_id").withColumn("_f", F.lit(True)), "communication_id", "left")
-        out[name] = gone.where(~(F.coalesce(F.col("_f"), F.lit(False)) & F.coalesce(F.col(col) == at_lit, F.lit(False)))) \
-            .drop("_f")
-    return out
-
-
-def requeue_responses(history: DataFrame, queue: DataFrame, failed: DataFrame, at: dt.datetime) -> dict[str, DataFrame]:
-    """Move processed responses of failed communications with status time
-    ``at`` back to the pending queue, distinct over the queue's columns.
-    Returns the new ``queue`` and ``history``."""
-    at_lit = ntz(at)
-    moving = history.join(failed.select("communication_id"), "communication_id", "left_semi") \
-        .where(F.col("status_at") == at_lit)
-    back = moving.select(*queue.columns).distinct()
-    new_queue = queue.unionByName(back.subtract(queue))
-    new_history = history.join(moving.select("response_id", "status_at").distinct(),
-                               ["response_id", "status_at"], "left_anti")
-    return {"queue": new_queue, "history": new_history}
-
-
-def requeue_requests(history: DataFrame, queue: DataFrame, response_queue: DataFrame) -> dict[str, DataFrame]:
-    """Move processed requests whose (lead key, response time) is pending in
-    the response queue back to the request queue, distinct over its columns."""
-    keys = response_queue.select("lead_key", "response_at").distinct()
-    moving = history.join(keys, ["lead_key", "response_at"], "left_semi")
-    back = moving.select(*queue.columns).distinct()
-    new_queue = queue.unionByName(back.subtract(queue))
-    new_history = history.join(keys, ["lead_key", "response_at"], "left_anti")
-    return {"queue": new_queue, "history": new_history}

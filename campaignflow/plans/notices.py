@@ -3,7 +3,7 @@
 A notice is one row (to, cc, subject, body) per failed communication.  The
 body lists one line per failure, sorted, so a rerun composes the same text.
 Users are resolved through an optional directory (user_id, email,
-first_name, last_name); without one, the user id is the address.
+first_name, last_name), case-blind; without one, the user's name is the address.
 """
 
 from __future__ import annotations
@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 USER_COLUMNS = "user_id string, email string, first_name string, last_name string"
 
 
+def user_directory(users: DataFrame) -> DataFrame:
+    """One entry per user name, up to case: of several users with the name, the one with the smallest id."""
+    entry = F.struct("user_id", "email", "first_name", "last_name")
+    return (users.groupBy(F.lower(F.trim("user_name")).alias("name")).agg(F.min(entry).alias("_u"))
+            .select(F.col("name").alias("user_id"), "_u.email", "_u.first_name", "_u.last_name"))
+
+
+def runs_of_steps(runs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Job rows of follow-up runs: those that processed a communication at the time of its
+    step (run_id, communication_id, process_at), under the follow-up run's id."""
+    keys = steps.select("run_id", "communication_id", "process_at").distinct()
+    return runs.drop("run_id").join(keys, ["communication_id", "process_at"]).select(*runs.columns)
+
+
 def latest_user(rows: DataFrame, key: list[str]) -> DataFrame:
     """Per ``key``: the update user of the latest row (by process time, then
     job history id) that names one."""
@@ -26,8 +40,9 @@ def latest_user(rows: DataFrame, key: list[str]) -> DataFrame:
 def _address(users: DataFrame | None, frame: DataFrame) -> DataFrame:
     if users is None:
         return frame.withColumn("to", F.col("update_user"))
-    u = users.select(F.col("user_id").alias("update_user"), "email")
-    return frame.join(u, "update_user", "left").withColumn("to", F.coalesce("email", "update_user")).drop("email")
+    u = users.select(F.lower("user_id").alias("_user"), "email")
+    return (frame.join(u, F.lower(F.trim("update_user")) == F.col("_user"), "left")
+            .withColumn("to", F.coalesce("email", "update_user")).drop("email", "_user"))
 
 
 def failure_line() -> Column:
@@ -90,8 +105,8 @@ def report_contact(runs: DataFrame, users: DataFrame | None = None) -> DataFrame
     who = latest_user(runs, ["run_id"])
     if users is None:
         users = who.sparkSession.createDataFrame([], USER_COLUMNS)
-    u = users.select(F.col("user_id").alias("update_user"), "email", "first_name", "last_name")
-    return (who.join(u, "update_user", "left")
+    u = users.select(F.lower("user_id").alias("_user"), "email", "first_name", "last_name")
+    return (who.join(u, F.lower(F.trim("update_user")) == F.col("_user"), "left")
             .select("run_id", F.col("update_user").alias("user_id"), "email",
                     F.concat_ws(" ", F.coalesce("first_name", F.lit("Name")),
                                 F.coalesce("last_name", F.lit("Surname"))).alias("full_name")))

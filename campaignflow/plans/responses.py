@@ -30,14 +30,18 @@ STAGED_COLUMNS = ["response_type", "response_at", "bounce_category", "link_categ
                   "output_id", "lead_key", "schema_id", "collateral_id", "link"]
 
 
-def first_arrivals(responses: DataFrame) -> DataFrame:
-    """One row per response_id: the earliest received (ties by the whole row,
-    so the choice is deterministic).  Type is trimmed and lower-cased."""
-    others = [c for c in RESPONSE_COLUMNS if c not in ("response_id", "received_at")]
+def first_arrivals(responses: DataFrame, *columns: str) -> DataFrame:
+    """One row per response_id: the earliest received (ties by the kept columns,
+    so the choice is deterministic).  Type is trimmed and lower-cased.
+
+    Names the ``columns`` to keep, by default all; others are not read.
+    """
+    kept = [c for c in RESPONSE_COLUMNS if not columns or c in columns or c == "response_id"]
+    others = [c for c in kept if c not in ("response_id", "received_at")]
     picked = (responses.groupBy("response_id")
               .agg(F.min(F.struct("received_at", *others)).alias("_r")))
-    return picked.select("response_id", *[F.col(f"_r.{c}").alias(c) for c in RESPONSE_COLUMNS[1:]]) \
-        .withColumn("response_type", norm_type("response_type")).select(*RESPONSE_COLUMNS)
+    return picked.select("response_id", *[(norm_type(f"_r.{c}") if c == "response_type" else F.col(f"_r.{c}")).alias(c)
+                                          for c in kept[1:]])
 
 
 def dedupe_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +65,7 @@ def _counts(prefix_group: Sequence[str | Column]) -> list[Column]:
 def message_statistics(responses: DataFrame) -> DataFrame:
     """Per message: sends, bounces, opens, unique openers, clicks, unique
     clickers, unsubscribes, and first and last response time (any type)."""
-    first = first_arrivals(responses)
+    first = first_arrivals(responses, "response_type", "response_at", "message_id", "contact_id")
     per_contact = first.groupBy("message_id", "contact_id").agg(
         *_counts([]), F.min("response_at").alias("first_at"), F.max("response_at").alias("last_at"))
     return per_contact.groupBy("message_id").agg(
@@ -79,7 +83,8 @@ def time_distribution(responses: DataFrame, interval: str = "hour") -> DataFrame
     """Counts per message and hour (or day) of event time."""
     if interval not in ("hour", "day"):
         raise ValueError(f"unknown interval {interval!r}")
-    first = first_arrivals(responses).where(F.col("response_type").isin(*RESPONSE_TYPES))
+    first = first_arrivals(responses, "response_type", "response_at", "message_id", "contact_id").where(
+        F.col("response_type").isin(*RESPONSE_TYPES))
     period = start_of(interval, F.col("response_at")).alias("period_start")
     per_contact = first.groupBy("message_id", period, "contact_id").agg(*_counts([]))
     return per_contact.groupBy("message_id", "period_start").agg(
@@ -95,7 +100,7 @@ def time_distribution(responses: DataFrame, interval: str = "hour") -> DataFrame
 def late_response_report(responses: DataFrame, delay: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Per arrival day: responses received, those later than ``delay`` after
     their event, and the longest delay in whole seconds."""
-    first = first_arrivals(responses)
+    first = first_arrivals(responses, "response_at", "received_at")
     lag_us = micros_between(F.col("response_at"), F.col("received_at"))
     limit_us = int(delay.total_seconds() * 1_000_000)
     return (first.select(F.to_date("received_at").alias("received_date"), lag_us.alias("_lag"))
@@ -108,7 +113,8 @@ def late_response_report(responses: DataFrame, delay: dt.timedelta = dt.timedelt
 def bounce_suppression_list(responses: DataFrame, contacts: DataFrame) -> DataFrame:
     """Contacts with an unsubscribe or a hard bounce, the first time it
     happened, and their normalised e-mail address."""
-    first = first_arrivals(responses)
+    # Repeated responses change neither flags nor times, so none need removing.
+    first = responses.withColumn("response_type", norm_type("response_type"))
     unsub = F.col("response_type") == "unsubscribe"
     hard = (F.col("response_type") == "bounce") & (norm_type("bounce_category") == "hard")
     stops = first.where(unsub | hard).groupBy("contact_id").agg(
@@ -121,7 +127,8 @@ def bounce_suppression_list(responses: DataFrame, contacts: DataFrame) -> DataFr
 
 def campaign_response_funnel(leads: DataFrame, responses: DataFrame) -> DataFrame:
     """Per communication: distinct leads, and those sent to, opened, clicked."""
-    first = first_arrivals(responses).where(F.col("lead_key").isNotNull())
+    # Repeated responses change neither flags nor times, so none need removing.
+    first = responses.withColumn("response_type", norm_type("response_type")).where(F.col("lead_key").isNotNull())
     t = F.col("response_type")
     flags = first.groupBy("lead_key").agg(
         F.bool_or(t == "send").alias("_s"), F.bool_or(t == "open").alias("_o"),
@@ -138,7 +145,8 @@ def campaign_response_funnel(leads: DataFrame, responses: DataFrame) -> DataFram
 def approx_message_reach(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per message and day: estimated distinct openers and clickers
     (HyperLogLog++, relative standard deviation ``rsd``)."""
-    first = first_arrivals(responses).where(F.col("response_type").isin("open", "click"))
+    # Repeated responses do not change distinct counts, so none need removing.
+    first = responses.withColumn("response_type", norm_type("response_type")).where(F.col("response_type").isin("open", "click"))
     t = F.col("response_type")
     return first.groupBy("message_id", F.to_date("response_at").alias("day")).agg(
         F.approx_count_distinct(F.when(t == "open", F.col("contact_id")), rsd).cast("long").alias("openers"),
@@ -160,7 +168,7 @@ def categorize_links(responses: DataFrame, categories=DEFAULT_LINK_CATEGORIES) -
     """Every (link, category) whose pattern occurs in the link, with the
     link's click count.  Patterns are tested as one projection per link, so
     no join with the category list is needed."""
-    first = first_arrivals(responses).where(F.col("link").isNotNull())
+    first = first_arrivals(responses, "link").where(F.col("link").isNotNull())
     links = first.groupBy("link").agg(F.count(F.lit(1)).cast("long").alias("n_clicks"))
     hits = F.array_compact(F.array(*[F.when(F.col("link").rlike(p), F.lit(int(i)).cast("long"))
                                      for i, p in categories]))
@@ -176,7 +184,8 @@ def message_history(responses: DataFrame, message_id: int, start: dt.date, end:
     """
     if (end - start).days > 31:
         raise ValueError("the interval may span at most a month")
-    first = first_arrivals(responses).where(F.col("message_id") == F.lit(message_id))
+    # Repeated responses change neither flags nor times, so none need removing.
+    first = responses.withColumn("response_type", norm_type("response_type")).where(F.col("message_id") == message_id)
     t = F.col("response_type")
     sends = first.where(t == "send").select("contact_id", F.col("response_at").alias("at"),
                                             F.lit(0).alias("_kind")).distinct()

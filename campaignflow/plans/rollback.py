@@ -3,12 +3,12 @@
 A follow-up coupon run that cannot serve a communication (its incentive is
 held by another run, or its pool is short) must leave no trace of that
 step: the leads go back to waiting, the batch's rows leave the history
-tables, and the responses and requests it consumed are queued again.
+tables, and the answers and requests it consumed are queued again.
 
-``failed`` is always a DataFrame of (run_id, communication_id, process_at):
-one row per failed communication of a run, with the run's process time.
-Every step is a semi or anti join against it, so the work is distributed
-over the lead and response tables and the failed set is never collected.
+``failed`` is always a DataFrame with (run_id, communication_id, process_at):
+one row per failed communication of a run, with the time of its step.  Every
+step is a join against it, so the work is distributed over the lead and
+response tables and the failed set is never collected.
 """
 
 from __future__ import annotations
@@ -18,111 +18,107 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lead statuses a restored lead keeps; any other status set by the failed
-# batch goes back to 1 (waiting).
-KEPT_STATUSES = (1, 2, 4, 11, 18)
+# Statuses that a step sets for good; a lead that it gave any other goes back to waiting.
+FINAL_STATUSES = (1, 2, 4, 11, 18)
 WAITING = 1
 
+LEAD = ["person_id", "communication_id", "selected_at", "step_id", "step_at"]
+SETTINGS = ["delay_days", "reminder", "reminder_origin", "reminder_days"]
+
+
+def _with_failed(rows: DataFrame, failed: DataFrame, time_col: str, how: str) -> DataFrame:
+    keys = failed.select(F.col("communication_id").alias("_communication"), F.col("process_at").alias("_at")).distinct()
+    return rows.join(keys, (F.col("communication_id") == F.col("_communication")) & (F.col(time_col) == F.col("_at")), how)
+
 
 def failed_at(rows: DataFrame, failed: DataFrame, time_col: str) -> DataFrame:
-    """Rows of a failed communication whose ``time_col`` is the run's process time."""
-    keys = failed.select("communication_id", F.col("process_at").alias("_at")).distinct()
-    return rows.join(keys, (rows["communication_id"] == keys["communication_id"])
-                     & (rows[time_col] == keys["_at"]), "left_semi")
+    """Rows of a failed communication whose ``time_col`` is the time of its step."""
+    return _with_failed(rows, failed, time_col, "left_semi")
 
 
 def not_failed_at(rows: DataFrame, failed: DataFrame, time_col: str) -> DataFrame:
-    keys = failed.select("communication_id", F.col("process_at").alias("_at")).distinct()
-    return rows.join(keys, (rows["communication_id"] == keys["communication_id"])
-                     & (rows[time_col] == keys["_at"]), "left_anti")
+    """All other rows, those without a time or communication included."""
+    return _with_failed(rows, failed, time_col, "left_anti")
 
 
 def lead_timers(leads: DataFrame, settings: DataFrame) -> DataFrame:
-    """Next action and reminder time of each lead.
+    """Leads with ``next_action_at`` and ``reminder_at``, from the settings of their message.
 
-    ``settings`` holds per message ``delay_days``, ``reminder_flag``,
-    ``reminder_origin`` and ``reminder_days``.  The next action is the step
-    time plus the delay (a missing delay counts as 0).  With the reminder flag
-    1, origin 1 reminds at step time plus the reminder days and origin 4 at the
-    step time itself; any other case has no reminder.
+    ``settings`` holds ``delay_days``, ``reminder``, ``reminder_origin`` and
+    ``reminder_days`` per communication and message.  The next action is the step
+    time plus the delay (none counts as 0).  With the reminder on, origin 1
+    reminds at step time plus the reminder days and origin 4 at the step time
+    itself; any other case has no reminder.
     """
-    s = settings.select("message_id", "delay_days", "reminder_flag", "reminder_origin", "reminder_days")
-    joined = leads.join(s, "message_id", "left")
-    delay = F.coalesce(F.col("delay_days"), F.lit(0)).cast("int")
-    on = F.coalesce(F.col("reminder_flag"), F.lit(0)) == 1
-    reminder = (F.when(on & (F.col("reminder_origin") == 1),
-                       F.timestamp_add("DAY", F.coalesce(F.col("reminder_days"), F.lit(0)).cast("int"),
-                                       F.col("step_at")))
-                .when(on & (F.col("reminder_origin") == 4), F.col("step_at")))
-    return joined.select(*leads.columns,
-                         F.timestamp_add("DAY", delay, F.col("step_at")).alias("next_action_at"),
-                         reminder.alias("reminder_at"))
-
-
-def restore_current_leads(current: DataFrame, channel_history: DataFrame, failed: DataFrame) -> DataFrame:
-    """Current leads with the failed batch undone.
-
-    Current leads of a failed communication at the run's process time are
-    dropped; the channel-history rows of that batch whose status the batch set
-    to anything but a kept status come back with status 1.  Rows are not
-    deduplicated: a person selected twice stays twice.
+    key = ["communication_id", "message_id"]
+    one = settings.groupBy(*key).agg(F.max(F.struct(*SETTINGS)).alias("_set"))
+    step = F.col("step_at")
+    after = {c: F.timestamp_add("DAY", F.coalesce(F.col(f"_set.{c}"), F.lit(0)).cast("int"), step)
+             for c in ("delay_days", "reminder_days")}
+    origin = F.when(F.col("_set.reminder") == 1, F.col("_set.reminder_origin"))
+    return leads.join(one, key, "left").select(
+        *[leads[c] for c in leads.columns], after["delay_days"].alias("next_action_at"),
+        F.when(origin == 1, after["reminder_days"]).when(origin == 4, step).alias("reminder_at"))
+
+
+def restore_current_leads(current: DataFrame, history: DataFrame, settings: DataFrame, failed: DataFrame) -> DataFrame:
+    """Current leads with the failed steps undone.
+
+    The leads that a failed step selected are dropped.  The leads that it moved on come
+    back from ``history`` as they were in the step before, waiting and with new
+    timers; those to which it gave a final status stay moved.  ``history`` holds
+    each lead once with status 0 and each of its status changes, as before any purge.
     """
-    kept = not_failed_at(current, failed, "step_at")
-    batch = failed_at(channel_history, failed, "step_at")
-    restored = (batch.where(~F.coalesce(F.col("status").isin(*KEPT_STATUSES), F.lit(False)))
-                .withColumn("status", F.lit(WAITING).cast(current.schema["status"].dataType))
-                .select(*current.columns))
-    return kept.unionByName(restored)
+    moved = (failed_at(history.where(F.col("status") != 0), failed, "status_at")
+             .where(~F.col("status").isin(*FINAL_STATUSES)).select(*LEAD).distinct())
+    waiting = (history.where(F.col("status") == 0).join(moved, LEAD, "left_semi")
+               .withColumn("status", F.lit(WAITING).cast(current.schema["status"].dataType)))
+    columns = [c for c in waiting.columns if c in current.columns]
+    restored = lead_timers(waiting.select(*columns), settings)
+    return not_failed_at(current, failed, "step_at").unionByName(restored, allowMissingColumns=True)
 
 
-def purge_failed_batch(tables: Mapping[str, tuple[DataFrame, str]], failed: DataFrame) -> tuple[dict, DataFrame]:
-    """Delete the failed batch from every history table.
+def purge_failed_batch(tables: Mapping[str, tuple[DataFrame, str]], failed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete the failed steps from every history table.
 
     ``tables`` maps a name to (rows, time column); a row is deleted when its
-    communication failed and its time is the run's process time.  Returns the
+    communication failed and its time is that of the step.  Returns the
     remaining rows per table and one report row per table with the rows
-    before and the rows deleted.
+    before, deleted and after.
     """
-    remaining = {}
-    report = None
-    keys = failed.select("communication_id", F.col("process_at").alias("_at")).distinct()
+    remaining, reports = {}, []
     for name, (rows, time_col) in tables.items():
-        marked = rows.join(keys.withColumn("_hit", F.lit(True)),
-                           (rows["communication_id"] == keys["communication_id"]) & (rows[time_col] == keys["_at"]),
-                           "left")
         remaining[name] = not_failed_at(rows, failed, time_col)
-        counts = marked.agg(F.count(F.lit(1)).alias("rows_before"),
-                            F.count_if(F.coalesce(F.col("_hit"), F.lit(False))).alias("rows_deleted"))
-        one = counts.select(F.lit(name).alias("table_name"), "rows_before", "rows_deleted",
-                            (F.col("rows_before") - F.col("rows_deleted")).alias("rows_after"))
-        report = one if report is None else report.unionByName(one)
+        reports.append(_with_failed(rows, failed, time_col, "left").agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("rows_before"), F.count("_at").alias("rows_deleted"),
+            F.count_if(F.col("_at").isNull()).alias("rows_after")))
+    report = reports[0]
+    for one in reports[1:]:
+        report = report.unionByName(one)
     return remaining, report
 
 
-def requeue_responses(processed: DataFrame, queue: DataFrame, failed_leads: DataFrame,
-                      processed_col: str) -> tuple[DataFrame, DataFrame]:
-    """Move processed responses of the failed leads back to the pending queue.
+def requeue_responses(queue: DataFrame, failed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(waiting, processed) answers after those that a failed step processed wait again.
 
-    A response moves when its lead key belongs to a failed lead and it was
-    processed at or after that lead's batch (``processed_col`` >= process
-    time).  The queue gains the distinct moved rows it does not hold yet;
-    the processed table loses them.  Returns (queue, processed).
+    ``queue`` holds answers (request type 0) and requests; ``status_at`` is when a
+    row was processed, NULL while it waits.  No answer waits twice.
     """
-    leads = failed_leads.select("lead_key", F.col("process_at").alias("_at")).distinct()
-    cond = (processed["lead_key"] == leads["lead_key"]) & (processed[processed_col] >= leads["_at"])
-    moved = processed.join(leads, cond, "left_semi")
-    queue_after = queue.unionByName(moved.subtract(queue))
-    same_row = None
-    gone = moved.distinct().select(*[F.col(c).alias(f"_m_{c}") for c in processed.columns])
-    for c in processed.columns:
-        part = processed[c].eqNullSafe(gone[f"_m_{c}"])
-        same_row = part if same_row is None else same_row & part
-    return queue_after, processed.join(gone, same_row, "left_anti")
-
-
-def requeue_requests(requests: DataFrame, request_queue: DataFrame, response_queue: DataFrame) -> DataFrame:
-    """The request queue after requests whose (lead key, response time) is
-    pending again in the response queue are moved back, without duplicates."""
-    pending = response_queue.select("lead_key", "response_at").distinct()
-    moved = requests.join(pending, ["lead_key", "response_at"], "left_semi").select(*request_queue.columns)
-    return request_queue.unionByName(moved.subtract(request_queue))
+    answers = queue.where(F.col("request_type") == 0)
+    return _requeue(answers, failed_at(answers, failed, "status_at"), not_failed_at(answers, failed, "status_at"))
+
+
+def requeue_requests(queue: DataFrame, waiting_answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(waiting, processed) requests after those whose answer (same lead key and
+    response time) waits again wait too.  No request waits twice."""
+    requests = queue.where(F.coalesce(F.col("request_type") != 0, F.lit(True)))
+    key = ["lead_key", "response_at"]
+    answers = waiting_answers.select(*key).distinct()
+    return _requeue(requests, requests.join(answers, key, "left_semi").select(*queue.columns),
+                    requests.join(answers, key, "left_anti").select(*queue.columns))
+
+
+def _requeue(rows: DataFrame, again: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    never = F.lit(None).cast(rows.schema["status_at"].dataType)
+    waiting = others.where("status_at is null").unionByName(again.withColumn("status_at", never)).distinct()
+    return waiting, others.where("status_at is not null")

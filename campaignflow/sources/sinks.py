@@ -57,15 +57,24 @@ def checked_ledger(rows: DataFrame, key: list[str], required: list[str]) -> Data
     return rows.join(dup, key, "left_semi").unionByName(rows.where(nulls))
 
 
+def _refuse_bad_ledger(rows: DataFrame, key: list[str], required: list[str]) -> None:
+    if not checked_ledger(rows, key, required).isEmpty():
+        raise ValueError("ledger rows repeat a key or miss a required field; nothing written")
+
+
 def write_ledger_run(rows: DataFrame, path: str, run_id: str, key: list[str], required: list[str]) -> None:
     """Validate the run's ledger rows, then replace the run.  Raises without
     writing when a key repeats or a required field is NULL."""
-    bad = checked_ledger(rows, key, required).limit(1).count()
-    if bad:
-        raise ValueError("ledger rows repeat a key or miss a required field; nothing written")
+    _refuse_bad_ledger(rows, key, required)
     replace_run(rows, path, run_id)
 
 
+def publish_ledger(spark: SparkSession, rows: DataFrame, path: str, key: list[str], required: list[str]) -> DataFrame:
+    """Validate the ledger rows of any runs as ``write_ledger_run`` does, write them as a new table and return it."""
+    _refuse_bad_ledger(rows, key, required)
+    return publish_table(spark, rows, path)
+
+
 PACKAGE_KEY = ["communication_id", "collateral_id", "template_id", "run_id"]
 
 

@@ -15,6 +15,7 @@ TABLES = (
     "incentive_elements", "collaterals", "campaign_packages", "coupon_codes",
     "campaign_leads", "campaign_runs", "coupon_reservations", "planned_outputs",
     "email_responses", "contacts", "prepared_messages", "lead_extract_lines",
+    "users", "follow_up_runs", "lead_history", "response_queue",
 )
 
 

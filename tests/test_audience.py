@@ -39,6 +39,66 @@ def test_contact_changes(spark):
         9: "IDENTIFIER_TAKEN", 8: "MISSING_IDENTIFIER", 7: "UNKNOWN_CONTACT"}
 
 
+def test_contact_changes_apply_in_order(spark):
+    changes = spark.createDataFrame([
+        ("create", 5, "e@x.com", None, None, None, 1),
+        ("update", 5, "e5@x.com", None, None, None, 2),    # the contact exists by now
+        ("delete", 5, None, None, None, None, 3),
+        ("update", 5, "late@x.com", None, None, None, 4),  # and is gone again
+        ("create", 1, "z@x.com", None, None, None, 1),     # exists
+        ("update", 1, "a1@x.com", None, None, None, 2),
+    ], CHANGES)
+    result, rejects = A.apply_contact_changes(contacts(spark), changes)
+    assert {r["contact_id"]: r["email"] for r in result.collect()} == {1: "a1@x.com", 2: "b@x.com", 3: None}
+    assert {(r["contact_id"], r["seq"]): r["error"] for r in rejects.collect()} == {
+        (5, 4): "UNKNOWN_CONTACT", (1, 1): "DUPLICATE_CONTACT"}
+
+
+def test_an_address_stays_with_its_contact_if_that_cannot_change(spark):
+    changes = spark.createDataFrame([
+        ("update", 1, "al3@x.com", None, "al3", None, 1),    # alias of contact 3: taken, so 1 keeps a@x.com
+        ("update", 2, "a@x.com", None, None, None, 1),       # which 2 therefore cannot have
+        ("create", 4, "b@x.com", None, None, None, 1),       # nor 4 the address that 2 keeps
+    ], CHANGES)
+    result, rejects = A.apply_contact_changes(contacts(spark), changes)
+    assert {r["contact_id"]: r["email"] for r in result.collect()} == {1: "a@x.com", 2: "b@x.com", 3: None}
+    assert {r["contact_id"]: r["error"] for r in rejects.collect()} == dict.fromkeys((1, 2, 4), "IDENTIFIER_TAKEN")
+
+
+def test_swapped_addresses_are_accepted(spark):
+    changes = spark.createDataFrame([("update", 1, "b@x.com", None, None, None, 1),
+                                     ("update", 2, "a@x.com", None, None, None, 1)], CHANGES)
+    result, rejects = A.apply_contact_changes(contacts(spark), changes)
+    assert {r["contact_id"]: r["email"] for r in result.collect()} == {1: "b@x.com", 2: "a@x.com", 3: None}
+    assert rejects.isEmpty()
+
+
+def test_contacts_linked_through_others_merge(spark):
+    later = T + dt.timedelta(days=1)
+    rows = spark.createDataFrame([
+        (7, " A@x.com", None, None, " x7 ", [("Tier", "gold"), ("tier", "silver"), ("n", None)], later),
+        (3, "a@X.com ", "+1", None, None, [("TIER", "bronze"), ("n", "1"), (None, "lost")], T),
+        (9, None, "+1", "al", "x9", [("n", "2")], T),
+        (5, "  ", "", "", None, [], T), (6, "  ", None, "", None, [], T),     # blanks link nothing
+        (8, "+1", None, None, None, [], T)], CONTACTS)                         # an address is no number
+    got = {r["contact_id"]: tuple(r)[1:] for r in A.merge_duplicate_contacts(rows).collect()}
+    assert got == {3: ([3, 7, 9], "a@x.com", "+1", "al", "x7", {"tier": "silver", "n": "2"}),
+                   5: ([5], None, None, None, None, {}), 6: ([6], None, None, None, None, {}),
+                   8: ([8], "+1", None, None, None, {})}
+
+
+def test_groups_carry_all_wanted_pairs(spark):
+    pairs = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (1, "b", "z"), (2, "a", "x"), (2, "b", None)],
+                                  "group_id long, name string, value string")
+
+    def find(*wanted):
+        return sorted(r[0] for r in A.find_groups_by_attributes(pairs, wanted).collect())
+
+    assert find() == find(("a", "x")) == find(("a", "x"), ("a", "x")) == [1, 2]
+    assert find(("a", "y"), ("a", "x"), ("b", "z")) == [1]
+    assert find(("A", "x")) == []
+
+
 def test_merge_attributes_update_and_replace(spark):
     current = contacts(spark).select("contact_id", A.attributes_map("attributes").alias("attributes"))
     changes = spark.createDataFrame([(1, {"score": "5"})], "contact_id long, attributes map<string,string>")

@@ -52,8 +52,8 @@ def _attached_inputs(spark):
     collaterals = spark.createDataFrame([("C1", "CT1"), ("C2", "CT2")], "collateral_id string, content_ref string")
     responses = spark.createDataFrame([("C1", 1), ("C1", 1), ("C2", 1), ("C2", 2), ("C9", 3), ("C1", 7),
                                        (None, 2), ("C2", None)], "collateral_id string, message_id long")
-    catalog = spark.createDataFrame([(1, "m1", "s1"), (2, "m2", "s2"), (3, "m3", "s3")],
-                                    "id long, name string, subject string")
+    catalog = spark.createDataFrame([("PROD", 1, "m1", "s1"), ("TEST", 2, "m2", "s2"), ("PROD", 3, "m3", "s3")],
+                                    "environment string, id long, name string, subject string")
     return links, collaterals, Fm.message_attachments(responses), catalog
 
 
@@ -147,6 +147,21 @@ def test_change_related_data_counts_and_rows(spark):
                    ("d", "k3", [("tier", "gold")]), ("e", "k1", [("tier", "silver")])]
 
 
+def test_related_data_changes_build_on_each_other(spark):
+    smap = "map<string,string>"
+    records = spark.createDataFrame([("d", "k", {"tier": "silver"})], f"dataset string, key string, data {smap}")
+    changes = spark.createDataFrame([
+        (30, "delete", "d", "k", {"tier": "gold"}, None),        # the updated row and the inserted one
+        (10, "update", "d", "k", {"tier": "silver"}, {"tier": "bronze"}),
+        (12, "update", "d", "k", {"tier": "bronze"}, {"tier": "gold"}),
+        (20, "insert", "d", "k", None, {"tier": "gold"}),
+        (40, "insert", "d", "k", None, {"tier": "gold"}),        # after the delete: stays
+    ], f"seq int, action string, dataset string, key string, filters {smap}, data {smap}")
+    rows, counts = A.change_related_data(records, changes)
+    assert {r["seq"]: r["n_rows"] for r in counts.collect()} == {10: 1, 12: 1, 20: 1, 30: 2, 40: 1}
+    assert [r["data"] for r in rows.collect()] == [{"tier": "gold"}]
+
+
 def test_format_ids_are_stable_across_runs(spark):
     _, a = Fm.extract_formats(_facts(spark))
     _, b = Fm.extract_formats(_facts(spark).orderBy(F.desc("file_name")))

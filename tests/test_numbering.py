@@ -1,14 +1,15 @@
-"""Bucketed numbering equals plain per-group numbering.
+"""Numbering over ranges equals plain per-group numbering.
 
-A tiny bucket size forces the bucketed path: one hot group holds most rows,
-order keys include NULLs, and one group key is NULL.  The expected numbers
-come from sorting in Python.
+One hot group holds most rows and so covers several ranges, order keys include
+NULLs, and one group key is NULL.  The expected numbers come from sorting in
+Python.
 """
 
 from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import types as T
 
 from campaignflow.operators.numbering import number_rows
@@ -44,25 +45,34 @@ def expected(data):
     return out
 
 
-def test_bucketed_numbering_matches_sorting(spark):
+@pytest.fixture
+def many_ranges(spark):
+    """Keep small ranges apart, so that groups are cut."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_numbering_of_cut_groups_matches_sorting(spark, many_ranges):
     data = rows()
     df = spark.createDataFrame(data, SCHEMA).repartition(6)
-    got = number_rows(df, ["pool"], ["code", "src"], "n", bucket_rows=100, sample_per_bucket=4)
+    got = number_rows(df, ["pool"], ["code", "src"], "n")
     result = {(r["pool"], r["code"], r["src"]): r["n"] for r in got.collect()}
     assert got.count() == len(data)
     assert result == expected(data)
 
 
-def test_plain_path_when_no_group_is_big(spark):
+def test_numbering_in_one_range_matches_sorting(spark):
     data = rows()
-    df = spark.createDataFrame(data, SCHEMA)
-    got = number_rows(df, ["pool"], ["code", "src"], "n", bucket_rows=10**6)
+    got = number_rows(spark.createDataFrame(data, SCHEMA).coalesce(1), ["pool"], ["code", "src"], "n")
     assert {(r["pool"], r["code"], r["src"]): r["n"] for r in got.collect()} == expected(data)
 
 
-def test_numbers_are_gap_free_per_group(spark):
+def test_numbers_are_gap_free_per_group(spark, many_ranges):
     df = spark.createDataFrame(rows(), SCHEMA)
-    got = number_rows(df, ["pool"], ["code", "src"], "n", bucket_rows=50, sample_per_bucket=2)
+    got = number_rows(df, ["pool"], ["code", "src"], "n")
     per = got.groupBy("pool").agg({"n": "max", "*": "count"}).collect()
     for r in per:
         assert r["max(n)"] == r["count(1)"]

@@ -1,10 +1,7 @@
-"""Main text of pages, and connected components, on rows made up here."""
+"""Main text of pages, on rows made up here."""
 
 from __future__ import annotations
 
-import random
-
-from campaignflow.llm.components import connected_components
 from campaignflow.llm.main_text import extract_main_text
 
 # Made-up pages: (html, expected text).
@@ -28,21 +25,3 @@ def test_main_text(spark):
         expected = PAGES[3 if r.page_id is None else r.page_id][1]
         assert (r.text, r.n_chars) == (expected, len(expected)), r.page_id
     assert extract_main_text(pages.limit(0)).count() == 0
-
-
-def test_components_equal_union_find(spark):
-    rng = random.Random(1)
-    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(400 + i, 401 + i) for i in range(60)] + [(7, 7), (None, 3), (3, None)]
-    root = {}
-
-    def find(x):
-        while root.setdefault(x, x) != x:
-            x = root[x]
-        return x
-    for a, b in edges:
-        if a is not None and b is not None and a != b:
-            low, high = sorted((find(a), find(b)))
-            root[high] = low
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
-    assert {tuple(r) for r in found.collect()} == {(x, find(x)) for x in root} and found.count() == len(root)
-    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0

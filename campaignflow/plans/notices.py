@@ -1,7 +1,7 @@
 """Notices about a coupon run, and the contact named on delivery reports.
 
 A notice is one row (to, cc, subject, body) per failed communication.  The
-body lists one line per failure, sorted, so a rerun composes the same text.
+body lists one line per failure, in order of incentive, so a rerun composes the same text.
 Users are resolved through an optional directory (user_id, email,
 first_name, last_name), case-blind; without one, the user's name is the address.
 """
@@ -56,8 +56,8 @@ def failure_line() -> Column:
 
 
 def _bodies(failures: DataFrame, key: list[str]) -> DataFrame:
-    return (failures.select(*key, failure_line().alias("_line")).distinct()
-            .groupBy(*key).agg(F.array_join(F.array_sort(F.collect_list("_line")), "\n").alias("_lines")))
+    return (failures.select(*key, F.struct("incentive", failure_line().alias("text")).alias("_line")).distinct()
+            .groupBy(*key).agg(F.array_join(F.array_sort(F.collect_list("_line"))["text"], "\n").alias("_lines")))
 
 
 def failure_notices(failures: DataFrame, runs: DataFrame, users: DataFrame | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from campaignflow.functions.text import strip_xml_bad
 from campaignflow.functions.time import ntz
+from campaignflow.sources.sinks import NO_VALUE, PACKAGE_KEY
 
 # Setting names read from the text store, and the value used when one is missing.
 SETTING_DEFAULTS = {
@@ -111,6 +112,12 @@ def package_labels(packages: DataFrame, settings: DataFrame, schema_id: int,
         "channel")
 
 
+def member_folder() -> Column:
+    """Where a package's member list lies under the delivery's folder."""
+    parts = [F.concat(F.lit(f"{k}="), F.coalesce(F.col(k), F.lit(NO_VALUE))) for k in PACKAGE_KEY]
+    return F.concat_ws("/", F.lit("members"), *parts)
+
+
 def control_documents(packages: DataFrame, labels: DataFrame, settings: DataFrame,
                       send: DataFrame) -> DataFrame:
     """One control document per package, of one of four kinds.
@@ -118,7 +125,7 @@ def control_documents(packages: DataFrame, labels: DataFrame, settings: DataFram
     Template type 3 starts a new group and sends now; type 2 clones the
     configured group and only uploads; otherwise a clone sends later when its
     send date is after today, by a fixed date or delay days, else now.  The document is XML with the
-    package's labels, settings and recipient count.
+    package's labels, settings and recipient count, and names the folder of its member list.
     """
     s = settings.select("collateral_id", "template_type", "config_template", "prepared_message", "delete_clause")
     j = (packages.join(labels.drop("channel"), ["communication_id", "collateral_id", "template_id", "run_id"], "left")
@@ -133,6 +140,7 @@ def control_documents(packages: DataFrame, labels: DataFrame, settings: DataFram
         F.col("description"), F.col("sender_address").alias("sender"),
         F.col("config_template").alias("template"), F.col("prepared_message").alias("message"),
         F.when(kind != "clone_upload", F.col("send_at")).alias("sendAt"),
-        F.col("delete_clause").alias("deleteClause"), F.col("n_recipients").alias("recipients"))
+        F.col("delete_clause").alias("deleteClause"), F.col("n_recipients").alias("recipients"),
+        member_folder().alias("members"))
     return j.select("communication_id", "collateral_id", "template_id", "run_id", kind.alias("kind"),
                     F.to_xml(body, {"rowTag": "control"}).alias("document"))

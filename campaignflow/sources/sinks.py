@@ -76,6 +76,7 @@ def publish_ledger(spark: SparkSession, rows: DataFrame, path: str, key: list[st
 
 
 PACKAGE_KEY = ["communication_id", "collateral_id", "template_id", "run_id"]
+NO_VALUE = "none"   # stands for a missing part of the key in folder names
 
 
 def write_packages(recipients: DataFrame, controls: DataFrame, path: str,
@@ -95,7 +96,7 @@ def write_packages(recipients: DataFrame, controls: DataFrame, path: str,
     and splits a package holding a third of all members over several tasks,
     so small packages give one file and a huge one is not left to one task.
     """
-    members = recipients.select(*[F.coalesce(F.col(k), F.lit("none")).alias(k) for k in key], "recipient")
+    members = recipients.select(*[F.coalesce(F.col(k), F.lit(NO_VALUE)).alias(k) for k in key], "recipient")
     members.hint("rebalance", *key).write.mode("overwrite").partitionBy(*key).text(os.path.join(path, "members"))
     controls.write.mode("overwrite").parquet(os.path.join(path, "controls"))
 

@@ -87,6 +87,13 @@ def test_contacts_linked_through_others_merge(spark):
                    8: ([8], "+1", None, None, None, {})}
 
 
+def test_find_by_tags_needs_every_tag(spark):
+    tags = spark.createDataFrame([("contact", "1", ["Tier", "score", "x"]), ("contact", "2", ["tier"]), ("lead", "3", ["TIER", "score"]),
+                                  ("contact", "4", [None])], "entity_type string, entity_id string, tags array<string>")
+    assert sorted(r["entity_id"] for r in A.find_by_tags(tags, ["tier", "SCORE"]).collect()) == ["1", "3"]
+    assert [r["entity_id"] for r in A.find_by_tags(tags, ["tier", "score"], "contact").collect()] == ["1"]
+
+
 def test_groups_carry_all_wanted_pairs(spark):
     pairs = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (1, "b", "z"), (2, "a", "x"), (2, "b", None)],
                                   "group_id long, name string, value string")

@@ -21,6 +21,7 @@ def test_failure_notice_goes_to_the_jobs_last_user(spark):
                                   ("r3", "c3", T2, "h3", "j1", 2, None)], RUNS)
     failures = spark.createDataFrame([
         ("c1", "r1", 2, 7, 3, 5, None, None, "s2", T1),
+        ("c1", "r1", 2, 10, 0, 1, None, None, "s2", T1),
         ("c1", "r1", 1, 8, None, None, "c4", "r0", "s2", T1),
         ("c1", "r1", 1, 8, None, None, "c4", "r0", "s2", T1)], FAILURES)
     users = spark.createDataFrame([("bob", "bob@example.com", "Bob", None)], N.USER_COLUMNS)
@@ -30,7 +31,8 @@ def test_failure_notice_goes_to_the_jobs_last_user(spark):
     assert rows[0]["body"].split("\n") == [
         "No coupon codes were assigned for this communication.",
         "Incentive 7 has 3 free codes for 5 leads.",
-        "Incentive 8 is reserved by communication c4 in run r0."]
+        "Incentive 8 is reserved by communication c4 in run r0.",
+        "Incentive 10 has 0 free codes for 1 leads."]
 
 
 def test_report_contact_defaults_missing_names(spark):

@@ -47,6 +47,7 @@ def test_control_document_kinds(spark):
     assert docs["C3"]["kind"] == "clone_send_now" and docs["C2"]["kind"] == "clone_upload"
     assert "<requestId>4_M1_C1_T1_N1</requestId>" in docs["C1"]["document"]
     assert "<sendAt>" not in docs["C2"]["document"]
+    assert "<members>members/communication_id=M1/collateral_id=C1/template_id=T1/run_id=N1</members>" in docs["C1"]["document"]
 
 
 def test_send_date_with_impossible_hour_and_zone(spark):

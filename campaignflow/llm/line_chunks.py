@@ -1,15 +1,17 @@
-"""Remove repeated passages of several lines, found by content-defined chunks of lines.
+"""Remove repeated passages of several lines, found by pairs of neighbouring lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends, so a
-copied passage is cut at the same lines wherever it stands in a document.
+Every passage of two or more lines is a row of overlapping pairs, so the pairs that occur
+again cover a repeated passage from its first line to its last, wherever it stands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,38 +19,37 @@ from campaignflow.llm.key_filter import build_filter, may_contain
 from campaignflow.llm.words import hash_spans, mix, slices, text_bytes
 from campaignflow.session import materialize
 
-# A chunk ends after a line where the hash of the line and the one before it is
-# divisible by this number: chunks have about that many lines more than the least.
-LINES_PER_CUT = 3
-MIN_LINES = 2
-
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return ``docs`` with every repeated chunk of two or more lines removed but for its first place.
+    """Return ``docs`` with every repeated passage of two or more lines removed but for its first place.
+
+    The first place of two neighbouring lines is the one with the smallest id, then the
+    earliest in its text; wherever else they follow each other, both go, unless that place
+    overlaps the first.  So every line that is removed still stands where it occurs first.
+    Blank lines neither make nor part a passage, and those within one go with it.
 
-    The first place is the one with the smallest id, then the earliest in its text.
     All columns stay, ``text_col`` has the remaining text, and ``removed_lines`` (bigint,
     replacing a column of that name) says how many lines went.  A text whose every line
     is repeated becomes empty; a null text stays null.  Rows that share an id count as
     one document, and a row with a null id keeps its text.
 
-    Chunks are compared by hash first.  The texts of chunks whose hash repeats are then
-    compared byte by byte in Spark; should two different chunks share a hash, both stay.
+    Pairs are compared by hash first.  The texts of pairs whose hash repeats are then
+    compared byte by byte in Spark; should two different pairs share a hash, both stay.
     """
     spark = docs.sparkSession
     lines = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null and text is not null")
     id_type = lines.schema["id"].dataType.simpleString()
-    chunks = materialize(lines.mapInArrow(_chunk_keys, f"id {id_type}, part int, chunk bigint"))
-    repeated = (chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct("id", "part")).alias("first"))
-                .where("n > 1").select("chunk", "first"))
+    pairs = materialize(lines.mapInArrow(_pair_keys, f"id {id_type}, part int, pair bigint"))
+    repeated = (pairs.groupBy("pair").agg(F.count("*").alias("n"), F.min(F.struct("id", "part")).alias("first"))
+                .where("n > 1").select("pair", "first"))
     repeated = materialize(repeated)
 
-    known = spark.sparkContext.broadcast(build_filter(repeated.select("chunk")))
-    texts = lines.mapInArrow(lambda b: _chunk_texts(b, known), "chunk bigint, content string")
-    equal = texts.groupBy("chunk").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a = b").select("chunk")
-    cuts = (chunks.join(repeated.join(equal, "chunk"), "chunk")
-            .where(F.struct("id", "part") != F.col("first"))
-            .groupBy("id").agg(F.collect_list(F.struct("part", "chunk")).alias("cuts")))
+    known = spark.sparkContext.broadcast(build_filter(repeated.select("pair")))
+    texts = lines.mapInArrow(lambda b: _pair_texts(b, known), "pair bigint, content string")
+    equal = texts.groupBy("pair").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a = b").select("pair")
+    cuts = (pairs.join(repeated.join(equal, "pair"), "pair")
+            .where((F.col("id") != F.col("first.id")) | (F.col("part") > F.col("first.part") + 1))
+            .groupBy("id").agg(F.collect_list(F.struct("part", "pair")).alias("cuts")))
 
     held = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
                        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -58,77 +59,96 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         {text_col: F.col("new text"), "removed_lines": F.col("new removed")}).drop("new text", "new removed")
 
 
-def _chunks(texts: pa.Array) -> Iterator[tuple[int, memoryview, list[tuple[int, int, int, int]]]]:
-    """Each text's row, its bytes and its chunks as (start byte, end byte, lines, hash).
-
-    The chunks, joined by line feeds, give the text.
-    """
-    data, offsets = text_bytes(texts)
-    breaks = np.flatnonzero(data == 0x0A)
-    inner = np.searchsorted(breaks, offsets)
-    starts = np.insert(breaks + 1, inner[:-1], offsets[:-1])
-    ends = np.insert(breaks, inner[1:], offsets[1:])
-    hashes = hash_spans(data, starts, ends, fold=False)
-    rolled = mix(hashes[1:] + hashes[:-1] * np.uint64(3))
-    cuts = np.concatenate(([False], rolled % np.uint64(LINES_PER_CUT) == 0))
-    first_line = inner + np.arange(len(offsets))
-    for row, (a, b) in enumerate(zip(first_line[:-1], first_line[1:])):
-        chunks, first, key = [], 0, 0
-        own_cuts, own_hashes = cuts[a:b].tolist(), hashes[a:b].tolist()
-        for k in range(b - a):
-            key = (key * 0x9E3779B97F4A7C15 + own_hashes[k]) & 0xFFFFFFFFFFFFFFFF
-            if k + 1 == b - a or own_cuts[k] and k + 1 - first >= MIN_LINES:
-                start, end = int(starts[a + first] - offsets[row]), int(ends[a + k] - offsets[row])
-                chunks.append((start, end, k + 1 - first, key - (key >> 63 << 64)))
-                first, key = k + 1, 0
-        yield row, data[offsets[row]:offsets[row + 1]], chunks
-
-
-def _chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Id, number and hash of every chunk of several lines."""
+@dataclass
+class LinePairs:
+    """Lines of texts laid end to end, and the pairs of lines with words that follow each other in a text."""
+    data: np.ndarray
+    starts: np.ndarray  # first byte of every line
+    ends: np.ndarray
+    first_line: np.ndarray  # per text
+    worded: np.ndarray  # lines that are not blank
+    row: np.ndarray  # per pair, the text
+    part: np.ndarray  # per pair, its number in the text
+    upper: np.ndarray  # per pair, its first line
+    lower: np.ndarray  # per pair, its second line
+    keys: np.ndarray  # per pair, the hash
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> LinePairs:
+        data, offsets = text_bytes(texts)
+        breaks = np.flatnonzero(data == 0x0A)
+        inner = np.searchsorted(breaks, offsets)
+        starts = np.insert(breaks + 1, inner[:-1], offsets[:-1])
+        ends = np.insert(breaks, inner[1:], offsets[1:])
+        first_line = inner + np.arange(len(offsets))
+        visible = np.concatenate(([0], np.cumsum(data > 0x20)))
+        worded = np.flatnonzero(visible[ends] > visible[starts])
+        row = np.searchsorted(first_line, worded, side="right") - 1
+        hashes = hash_spans(data, starts[worded], ends[worded], fold=False)
+        pair = np.flatnonzero(row[1:] == row[:-1])
+        part = pair - np.searchsorted(row, row[pair])
+        return cls(data, starts, ends, first_line, worded, row[pair], part, worded[pair], worded[pair + 1],
+                   mix(hashes[pair + 1] + hashes[pair] * np.uint64(3)).view(np.int64))
+
+    def line(self, k: int) -> bytes:
+        return self.data[self.starts[k]:self.ends[k]].tobytes()
+
+
+def _pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Id, number and hash of every pair of lines."""
     for batch in batches:
         for start, stop in slices(batch.column("text")):
-            rows, parts, keys = [], [], []
-            for row, _, chunks in _chunks(batch.column("text").slice(start, stop - start)):
-                for part, (_, _, n, key) in enumerate(chunks):
-                    if n >= MIN_LINES:
-                        rows.append(start + row)
-                        parts.append(part)
-                        keys.append(key)
+            pairs = LinePairs.of(batch.column("text").slice(start, stop - start))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(parts, pa.int32()), pa.array(keys, pa.int64())],
-                names=["id", "part", "chunk"])
+                [batch.column("id").take(pa.array(pairs.row + start)), pa.array(pairs.part.astype(np.int32)), pa.array(pairs.keys)],
+                names=["id", "part", "pair"])
 
 
-def _chunk_texts(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
-    """Texts of the chunks of several lines whose hash passes the filter."""
+def _pair_texts(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
+    """Different texts of the pairs whose hash passes the filter."""
     for batch in batches:
         for start, stop in slices(batch.column("text")):
-            keys, texts = [], []
-            for _, data, chunks in _chunks(batch.column("text").slice(start, stop - start)):
-                several = [c for c in chunks if c[2] >= MIN_LINES]
-                passed = may_contain(known.value, np.array([c[3] for c in several], np.int64).view(np.uint64))
-                for (a, b, _, key), keep in zip(several, passed):
-                    if keep:
-                        keys.append(key)
-                        texts.append(data[a:b].tobytes())
+            pairs = LinePairs.of(batch.column("text").slice(start, stop - start))
+            passed = np.flatnonzero(may_contain(known.value, pairs.keys.view(np.uint64)))
+            found = {(int(pairs.keys[k]), pairs.line(pairs.upper[k]) + b"\n" + pairs.line(pairs.lower[k])) for k in passed}
+            keys, texts = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())], names=["chunk", "content"])
+                [pa.array(keys, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())], names=["pair", "content"])
 
 
 def _without_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the chunks listed for them, and how many lines these had."""
+    """Texts without the pairs of lines listed for them, and how many lines went."""
     for batch in batches:
         for start, stop in slices(batch.column("text")):
             part = batch.slice(start, stop - start)
             texts, removed = part.column("text").to_pylist(), [0] * len(part)
-            cut_rows = part.filter(part.column("cuts").is_valid())
-            places = np.flatnonzero(np.asarray(part.column("cuts").is_valid()))
-            for row, data, chunks in _chunks(cut_rows.column("text")):
-                cuts = {(c["part"], c["chunk"]) for c in cut_rows.column("cuts")[row].as_py()}
-                gone = [(k, c[3]) in cuts for k, c in enumerate(chunks)]
-                texts[places[row]] = b"\n".join(data[c[0]:c[1]].tobytes() for c, g in zip(chunks, gone) if not g).decode()
-                removed[places[row]] = sum(c[2] for c, g in zip(chunks, gone) if g)
+            listed = pc.and_(part.column("cuts").is_valid(), part.column("text").is_valid())
+            cut_rows = part.filter(listed)
+            pairs = LinePairs.of(cut_rows.column("text"))
+            gone = _cut_lines(pairs, cut_rows.column("cuts"))
+            for row, place in enumerate(np.flatnonzero(np.asarray(listed))):
+                own = range(pairs.first_line[row], pairs.first_line[row + 1])
+                texts[place] = b"\n".join(pairs.line(k) for k in own if not gone[k]).decode()
+                removed[place] = int(gone[own.start:own.stop].sum())
             yield pa.RecordBatch.from_arrays(
                 [part.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                 names=["row", "text", "removed_lines"])
+
+
+def _cut_lines(pairs: LinePairs, cuts: pa.Array) -> np.ndarray:
+    """Which lines the listed pairs cover.  Where no line with words is left, the blank ones go too."""
+    row, cut = np.asarray(pc.list_parent_indices(cuts)).astype(np.int64), pc.list_flatten(cuts)
+    number, key = np.asarray(cut.field("part")), np.asarray(cut.field("pair"))
+    first_pair = np.searchsorted(pairs.row, np.arange(len(cuts) + 1))
+    # Rows that share an id get each other's cuts: only those that fit the text count.
+    inside = number < np.diff(first_pair)[row]
+    place = (first_pair[row] + number)[inside]
+    place = place[pairs.keys[place] == key[inside]]
+    edges = np.zeros(len(pairs.starts) + 1, np.int64)
+    np.add.at(edges, pairs.upper[place], 1)
+    np.add.at(edges, pairs.lower[place] + 1, -1)
+    gone = np.cumsum(edges)[:-1] > 0
+    text = np.repeat(np.arange(len(cuts)), np.diff(pairs.first_line))
+    left = np.bincount(text[pairs.worded], weights=~gone[pairs.worded], minlength=len(cuts))
+    cut_any = np.bincount(text, weights=gone, minlength=len(cuts)) > 0
+    return gone | (cut_any & (left == 0))[text]

@@ -2,16 +2,23 @@
 
 Words and word pairs are hashed into a fixed number of buckets.  One multinomial over the
 buckets describes trusted documents and one the whole corpus; a document's score is the mean
-log-likelihood ratio of its words and pairs.  All of it is built-in Spark SQL.
+log-likelihood ratio of its words and pairs.
+
+A few toxic words hardly move a mean, so toxic text is told by its strongest word or pair:
+those that labelled toxic documents have much more often than other labelled ones.  All of
+it is built-in Spark SQL.
 """
 
 from __future__ import annotations
 
+import collections
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignflow.session import materialize
+
 BUCKETS = 16_384
 # Weight of the corpus in the trusted counts, in n-grams a bucket.
 PRIOR_PER_BUCKET = 10
@@ -19,6 +26,12 @@ PRIOR_PER_BUCKET = 10
 TRUSTED_DOCUMENTS = 20_000
 # Clean documents score around 0, junk mostly below this.
 MIN_SCORE = -0.2
+# At most this many toxic and as many other labelled documents teach toxic words and pairs.
+TOXICITY_LABELS = 20_000
+# Weight of the labels' own toxic share in that of an n-gram, in documents.
+TOXICITY_PRIOR = 30
+# At most this many n-grams, the strongest, can tell toxic text.
+TOXIC_NGRAMS = 4096
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -37,14 +50,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Counts, score and verdict for every document.
 
     ``labels`` names trusted documents: ``id_col`` with ``quality`` 1 and ``toxic`` not 1.
+    Those with ``toxic`` 1 and 0 also show which words and pairs only toxic text has.
     Returns the id, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
     three-word windows that occur more than once), ``base_failed`` (under 50 words, or more than
-    half of them repeated), ``score`` (mean log ratio per word; null without words) and ``kept``:
-    not ``base_failed`` and a score of at least ``min_score``.
+    half of them repeated), ``score`` (mean log ratio per word; null without words), ``toxic``
+    (has such a word or pair) and ``kept``: neither ``base_failed`` nor ``toxic``, and a score
+    of at least ``min_score``.
 
     Every row gets a verdict; null text counts as empty, and repeated rows each count.
-    Without trusted documents every score is 0.
+    Without trusted documents every score is 0, and without toxic ones none is found toxic.
     """
     verdict = quality_verdict(docs, labels, id_col, text_col, min_score, buckets, trusted_documents)
     return docs.select(F.col(id_col), verdict.alias("verdict")).select(F.col(id_col), "verdict.*")
@@ -61,6 +76,7 @@ def quality_verdict(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     """What ``judge_quality`` returns for a row, as one column; learns the ratios from ``docs`` at once."""
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     ratios = _log_ratios(known, trusted_ids(labels, id_col, trusted_documents), buckets)
+    toxic = toxic_ngrams(known, labels, id_col)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
     def count(words: Column, h: Column) -> Column:
@@ -71,14 +87,15 @@ def quality_verdict(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
             bind(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
                  lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             repeated_words(h).cast("bigint").alias("n_repeat_words"),
-            F.aggregate(ngrams(h), F.lit(0.0), lambda total, n: total + F.get(ratios, bucket(n, buckets))).alias("total"))
+            F.aggregate(ngrams(h), F.lit(0.0), lambda total, n: total + F.get(ratios, bucket(n, buckets))).alias("total"),
+            has_any(text, toxic).alias("toxic"))
 
     def judge(c: Column) -> Column:
         failed = (c["n_words"] < 50) | (100 * c["n_repeat_words"] > 50 * c["n_words"])
         score = F.when(c["n_words"] > 0, c["total"] / c["n_words"])
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        return F.struct(*(c[n].alias(n) for n in names), failed.alias("base_failed"), score.alias("score"),
-                        (~failed & (F.coalesce(score, F.lit(0.0)) >= min_score)).alias("kept"))
+        return F.struct(*(c[n].alias(n) for n in names), failed.alias("base_failed"), score.alias("score"), c["toxic"].alias("toxic"),
+                        (~failed & ~c["toxic"] & (F.coalesce(score, F.lit(0.0)) >= min_score)).alias("kept"))
     return bind(bind(words_of(text), lambda words: bind(hashes(words), lambda h: count(words, h))), judge)
 
 
@@ -116,7 +133,64 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> Column:
     # Trusted counts start from the corpus's own shares, so that few trusted documents say little.
     prior, total, n_raw = PRIOR_PER_BUCKET * buckets, sum(target), sum(raw)
     ratios = [math.log((t + prior * r / n_raw) / (total + prior) / (r / n_raw)) for r, t in zip(raw, target)]
-    return F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    return _constant(ratios, "double")
+
+
+def _constant(values: list, kind: str) -> Column:
+    """A constant array, as one literal however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>") if values else F.array().cast(f"array<{kind}>")
+
+
+def plain_words(text: Column) -> Column:
+    """Words in lower case, without punctuation and symbols; an empty one where the text begins or ends with these."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+
+
+def pairs_of(words: Column) -> Column:
+    """Neighbouring words, parted by a space."""
+    after = F.slice(words, 2, F.size(words))
+    return F.zip_with(F.slice(words, 1, F.size(after)), after, lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def has_any(text: Column, ngrams: list[str]) -> Column:
+    """Whether the text has one of these words or pairs."""
+    single = {n for n in ngrams if " " not in n}
+    # A pair with a word of the list says nothing new, and without pairs the test is much faster.
+    pairs = [n for n in ngrams if " " in n and single.isdisjoint(n.split(" "))]
+    single = _constant(sorted(single), "string")
+    if not pairs:
+        return F.arrays_overlap(plain_words(text), single)
+    return bind(plain_words(text), lambda w: F.arrays_overlap(w, single) | F.arrays_overlap(pairs_of(w), _constant(pairs, "string")))
+
+
+def toxic_ngrams(docs: DataFrame, labels: DataFrame, id_col: str) -> list[str]:
+    """The words and pairs that tell toxic documents from others.
+
+    Two thirds of the labelled documents give each n-gram's toxic share, as a log ratio to that
+    of all.  A document is as toxic as its strongest n-gram, and the other third sets from which
+    ratio on: where the fewest of them are misjudged.
+    """
+    known = (labels.where("toxic is not null").groupBy(F.col(id_col).alias("labelled")).agg((F.max("toxic") == 1).cast("int").alias("toxic"))
+             .where("labelled is not null").withColumn("tests", F.pmod(F.xxhash64("labelled"), F.lit(3)) == 0))
+    first = lambda toxic: known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("labelled", F.lit(1)), "labelled").limit(TOXICITY_LABELS)
+    known = materialize(first(0).union(first(1)))
+    sizes = collections.Counter({(r["tests"], r["toxic"]): r["count"] for r in known.groupBy("tests", "toxic").count().collect()})
+    if not all(sizes[tests, toxic] for tests in (False, True) for toxic in (0, 1)):
+        return []
+    share = sizes[False, 1] / (sizes[False, 0] + sizes[False, 1])
+    found = docs.join(F.broadcast(known), F.col("id") == F.col("labelled")).select(
+        "id", "toxic", "tests", F.explode(bind(plain_words(F.coalesce("text", F.lit(""))), lambda w: F.array_distinct(
+            F.concat(w, pairs_of(w))))).alias("ngram")).where("ngram != ''")
+    ratio = F.log((F.sum("toxic") + TOXICITY_PRIOR * share) / (F.count("*") + TOXICITY_PRIOR) / share)
+    strong = materialize(found.where("not tests").groupBy("ngram").agg(ratio.alias("ratio"))
+                         .where("ratio > 0").orderBy(F.desc("ratio"), "ngram").limit(TOXIC_NGRAMS))
+    tested = found.where("tests").join(F.broadcast(strong), "ngram").groupBy("id", "toxic").agg(F.max("ratio").alias("ratio"))
+    best, least, gain = 0, math.inf, 0
+    for row in tested.groupBy("ratio").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy(F.desc("ratio")).collect():
+        gain += 2 * row["toxic"] - row["n"]
+        if gain > best:
+            best, least = gain, row["ratio"]
+    return [row["ngram"] for row in strong.where(F.col("ratio") >= least).collect()]
 
 
 def repeated_words(h: Column) -> Column:

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignflow.llm import decontamination, language_model, line_chunks, main_text, near_duplicates, packing, personal_data, quality, repeated_passages, tokens
+from campaignflow.llm import decontamination, exact_copies, language_model, line_chunks, main_text, near_duplicates, packing, personal_data, quality, repeated_passages, tokens, vector_codes
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without chunks of lines that an earlier document or place has too."""
     return line_chunks.remove_repeated_chunks(table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error."""
+    return vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+
+
+def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts each document belongs to."""
+    return exact_copies.find_exact_copies(table(spark, folder, "documents"))

@@ -12,6 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
 def ntz(value: dt.datetime | dt.date | None) -> Column:
     """A ``timestamp_ntz`` literal (NULL for None)."""
     if value is None:
@@ -36,4 +39,11 @@ def start_of(interval: str, time: Column) -> Column:
 def as_utc_wall_clock(instant: Column) -> Column:
     """An instant (``timestamp``) as its UTC wall-clock ``timestamp_ntz``,
     whatever the session zone."""
-    return F.to_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")
+    seconds = (F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    return ntz(EPOCH) + F.make_dt_interval(secs=seconds)
+
+
+def as_utc_instant(wall_clock: Column) -> Column:
+    """A wall-clock time as the instant at which clocks in UTC show it,
+    whatever the session zone."""
+    return F.timestamp_micros(micros_between(ntz(EPOCH), wall_clock))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from campaignflow.jobs import defaults as D
 from campaignflow.plans import coupons as C
 from campaignflow.plans import rollback as R
-from campaignflow.session import materialize
+from campaignflow.session import intermediates, materialize, path_exists
+from campaignflow.sources.stored import append_rows, read_appended, rewrite_partitions
 from campaignflow.sources.sinks import output_folder, publish_ledger, publish_run, published_run, replace_run, write_ledger_run
 from campaignflow.sources.tables import Tables
 
@@ -74,6 +75,22 @@ def consume_coupon_codes(spark: SparkSession, folder: str) -> DataFrame:
     return C.consume_codes(t.coupon_codes, _first_pairs(t))
 
 
+def consume_stored_codes(spark: SparkSession, folder: str, pool_path: str | None = None) -> DataFrame:
+    """Mark the codes of the first-step allocation in a stored pool, and return the pool.
+
+    The pool is a table at ``pool_path``, partitioned by incentive; where there is none yet, it starts as
+    the coupon codes of ``folder``.  Only the incentives that codes were drawn from are rewritten.
+    """
+    codes = Tables(spark, folder).coupon_codes
+    path = output_folder(spark, pool_path, "coupon-pool")
+    if not path_exists(spark, path):
+        codes.hint("rebalance", "incentive").write.partitionBy("incentive").parquet(path)
+    with intermediates(spark):
+        pairs = materialize(_first_pairs(Tables(spark, folder)))
+        rewrite_partitions(spark, path, codes.schema, "incentive", pairs, lambda stored: C.consume_codes(stored, pairs))
+    return spark.read.schema(codes.schema).parquet(path).select(*codes.columns)
+
+
 def assignment_records(spark: SparkSession, folder: str, run_id: str = D.RUN_ID, user: str = D.USER,
                        load_id: str = D.LOAD_ID, campaign_source: int = D.CAMPAIGN_SOURCE,
                        log_source: int = D.LOG_SOURCE,
@@ -82,12 +99,12 @@ def assignment_records(spark: SparkSession, folder: str, run_id: str = D.RUN_ID,
     of the ledger table at ``out_path`` (replacing earlier rows of the run)
     after checking that no ledger key repeats and no required field is NULL;
     returns the rows as written."""
-    t = Tables(spark, folder)
-    rows = C.assignment_records(_first_pairs(t), run_id, user, load_id,
-                                campaign_source, log_source)
     path = output_folder(spark, out_path, "coupon-ledger")
-    write_ledger_run(rows, path, run_id, C.LEDGER_KEY, C.LEDGER_REQUIRED)
-    return published_run(spark, rows, path, run_id)
+    with intermediates(spark):
+        rows = C.assignment_records(_first_pairs(Tables(spark, folder)), run_id, user, load_id,
+                                    campaign_source, log_source)
+        write_ledger_run(rows, path, run_id, C.LEDGER_KEY, C.LEDGER_REQUIRED)
+        return published_run(spark, rows, path, run_id)
 
 
 def find_reservation_conflicts(spark: SparkSession, folder: str, job_history_id: str = D.JOB_HISTORY_ID,
@@ -108,6 +125,24 @@ def update_reservations(spark: SparkSession, folder: str, job_history_id: str =
                                  action, phase)
 
 
+def record_reservations(spark: SparkSession, folder: str, ledger_path: str | None = None,
+                        job_history_id: str = D.JOB_HISTORY_ID, user: str = D.USER, at: dt.datetime = D.NOW,
+                        phase: str = "first") -> DataFrame:
+    """Append this job's reservations to a stored ledger, and return the ledger.
+
+    The ledger is a table of appends at ``ledger_path`` that starts as the reservations of ``folder``.
+    The rows of a job are added once, together, however often it runs.
+    """
+    t = Tables(spark, folder)
+    path = output_folder(spark, ledger_path, "reservation-ledger")
+    schema = t.coupon_reservations.schema
+    append_rows(t.coupon_reservations, path, "start")
+    ledger, inc = read_appended(spark, path, schema), _incentives(t)
+    conflicts = C.find_conflicts(inc, ledger, t.campaign_runs, job_history_id, phase)
+    append_rows(C.new_reservations(ledger, inc, conflicts, job_history_id, user, at, phase), path, job_history_id)
+    return read_appended(spark, path, schema)
+
+
 def coupon_failure_records(spark: SparkSession, folder: str, run_id: str = D.RUN_ID,
                            job_history_id: str = D.JOB_HISTORY_ID, out_path: str | None = None) -> DataFrame:
     """Failure rows of a first-step run (blocked by a reservation, or short
@@ -144,18 +179,19 @@ def first_step_coupon_run(spark: SparkSession, folder: str, out_path: str | None
     """
     t = Tables(spark, folder)
     path = output_folder(spark, out_path, "coupon-run")
-    out = C.first_step_run(t.campaign_packages, t.collaterals, t.incentive_elements, t.coupon_codes,
-                           t.campaign_leads, t.coupon_reservations, t.campaign_runs, run_id=run_id,
-                           job_history_id=job_history_id, user=user, load_id=load_id, now=now,
-                           campaign_source=campaign_source, log_source=log_source,
-                           hold=_store(path, "reservations_held"))
-    write_ledger_run(out["assignments"], os.path.join(path, "ledger"), run_id, C.LEDGER_KEY, C.LEDGER_REQUIRED)
-    _store(path, "pool")(out["pool"])
-    replace_run(out["history"], os.path.join(path, "history"), run_id)
-    replace_run(out["failures"], os.path.join(path, "failures"), run_id)
-    _store(path, "status")(out["status"])
-    _store(path, "reservations")(out["released"])
-    return published_run(spark, out["assignments"], os.path.join(path, "ledger"), run_id)
+    with intermediates(spark):
+        out = C.first_step_run(t.campaign_packages, t.collaterals, t.incentive_elements, t.coupon_codes,
+                               t.campaign_leads, t.coupon_reservations, t.campaign_runs, run_id=run_id,
+                               job_history_id=job_history_id, user=user, load_id=load_id, now=now,
+                               campaign_source=campaign_source, log_source=log_source,
+                               hold=_store(path, "reservations_held"))
+        write_ledger_run(out["assignments"], os.path.join(path, "ledger"), run_id, C.LEDGER_KEY, C.LEDGER_REQUIRED)
+        _store(path, "pool")(out["pool"])
+        replace_run(out["history"], os.path.join(path, "history"), run_id)
+        replace_run(out["failures"], os.path.join(path, "failures"), run_id)
+        _store(path, "status")(out["status"])
+        _store(path, "reservations")(out["released"])
+        return published_run(spark, out["assignments"], os.path.join(path, "ledger"), run_id)
 
 
 def coupon_history_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,22 +241,23 @@ def follow_up_coupon_run(spark: SparkSession, folder: str, out_path: str | None
     """
     t = Tables(spark, folder)
     path = output_folder(spark, out_path, "follow-up-run")
-    out = follow_up_outputs(spark, folder, hold=_store(path, "reservations_held"), **params)
-    _store(path, "failures")(out["failures"])
-
-    failed = out["failed"]
-    _store(path, "leads")(R.restore_current_leads(t.campaign_leads, t.lead_history, t.follow_up_runs, failed))
-    for name, rows in R.purge_failed_batch(history_tables(t), failed)[0].items():
-        _store(path, name)(rows)
-    answers, old_answers = R.requeue_responses(t.response_queue, failed)
-    requests, old_requests = R.requeue_requests(t.response_queue, answers)
-    _store(path, "queue")(answers.unionByName(old_answers).unionByName(requests).unionByName(old_requests))
-
-    ledger = publish_ledger(spark, out["assignments"], os.path.join(path, "ledger"), C.LEDGER_KEY, C.LEDGER_REQUIRED)
-    _store(path, "pool")(out["pool"])
-    _store(path, "history")(out["history"])
-    _store(path, "reservations")(out["released"])
-    return ledger
+    with intermediates(spark):
+        out = follow_up_outputs(spark, folder, hold=_store(path, "reservations_held"), **params)
+        _store(path, "failures")(out["failures"])
+
+        failed = out["failed"]
+        _store(path, "leads")(R.restore_current_leads(t.campaign_leads, t.lead_history, t.follow_up_runs, failed))
+        for name, rows in R.purge_failed_batch(history_tables(t), failed)[0].items():
+            _store(path, name)(rows)
+        answers, old_answers = R.requeue_responses(t.response_queue, failed)
+        requests, old_requests = R.requeue_requests(t.response_queue, answers)
+        _store(path, "queue")(answers.unionByName(old_answers).unionByName(requests).unionByName(old_requests))
+
+        ledger = publish_ledger(spark, out["assignments"], os.path.join(path, "ledger"), C.LEDGER_KEY, C.LEDGER_REQUIRED)
+        _store(path, "pool")(out["pool"])
+        _store(path, "history")(out["history"])
+        _store(path, "reservations")(out["released"])
+        return ledger
 
 
 def history_tables(t: Tables) -> dict[str, tuple[DataFrame, str]]:

@@ -8,12 +8,14 @@ apply bulk changes as joins, returning the new state as a DataFrame.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignflow.operators.components import connected_components
+from campaignflow.operators.numbering import number_rows
 from campaignflow.session import materialize
 
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -313,7 +315,7 @@ def merge_attribute_definitions(current: DataFrame, wanted: DataFrame) -> tuple[
     return merged.unionByName(kept_bad), rejects
 
 
-def change_related_data(records: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def change_related_data(records: DataFrame, changes: DataFrame, step: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """(records, counts): apply changes (seq, action, dataset, key, filters
     map, data map) to related-data rows (dataset, key, data map).
 
@@ -323,17 +325,22 @@ def change_related_data(records: DataFrame, changes: DataFrame) -> tuple[DataFra
     apply in order of ``seq``, each to the rows as the ones before left them; counts report the
     rows each change affected, 0 when its filters match nothing.
 
-    What happens to a row depends on that row alone, so each takes the changes of its key in
-    one pass; those travel as one list per key, while the rows of a key may lie in any number of tasks.
+    What happens to a row depends on that row alone.  Each takes the changes of its key in steps of
+    at most ``step`` changes, with the rows written in between, so no list grows with the key.  Rows
+    whose key has no further changes take no part in later steps, and the rows of a key may lie in
+    any number of tasks.
     """
     text_map = "map<string,string>"
     no_pairs = F.create_map().cast(text_map)
     key = ["dataset", "key"]
     ch = changes.select(F.col("seq").cast("bigint").alias("seq"), F.lower(F.trim("action")).alias("action"), *key,
                         F.coalesce("filters", no_pairs).alias("filters"), F.coalesce("data", no_pairs).alias("data"))
-    lists = (ch.where("action != 'insert'").groupBy(*key)
-             .agg(F.array_sort(F.collect_list(F.struct("seq", "action", "filters", "data")),
-                               lambda a, b: F.signum(a["seq"] - b["seq"]).cast("int")).alias("_changes")))
+    numbered = number_rows(ch.where("action != 'insert'"), key, ["seq"]).withColumn(
+        "_step", F.expr(f"(number - 1) div {step}").cast("int"))
+    last = numbered.groupBy(*key).agg(F.max("_step").alias("_last"))
+    lists = materialize(numbered.groupBy(*key, "_step").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "action", "filters", "data")),
+                     lambda a, b: F.signum(a["seq"] - b["seq"]).cast("int")).alias("_changes")).join(last, key))
     rows = records.select(*key, "data", F.lit(None).cast("bigint").alias("_since")).unionByName(
         ch.where("action = 'insert'").select(*key, "data", F.col("seq").alias("_since")))
 
@@ -350,10 +357,17 @@ def change_related_data(records: DataFrame, changes: DataFrame) -> tuple[DataFra
     start = F.struct("data", F.lit(True).alias("alive"), F.array().cast("array<bigint>").alias("hits")).cast(
         f"struct<data:{text_map},alive:boolean,hits:array<bigint>>")
     later = F.filter("_changes", lambda c: F.col("_since").isNull() | (c["seq"] > F.col("_since")))
-    done = materialize(rows.join(lists, key, "left").select(
-        *key, F.when(F.col("_changes").isNull(), start).otherwise(F.aggregate(later, start, apply)).alias("_row")))
-    hits = done.select(F.explode("_row.hits").alias("seq")).groupBy("seq").agg(F.count("*").alias("_n"))
-    counts = ch.join(hits, "seq", "left").select(
+    finished, hits = [], []
+    for number in range((lists.agg(F.max("_step")).first()[0] or 0) + 1):
+        now = lists.where(F.col("_step") == number).drop("_step")
+        done = materialize(rows.join(now, key, "left").select(
+            *key, "_since", F.when(F.col("_changes").isNull(), start).otherwise(F.aggregate(later, start, apply)).alias("_row"),
+            F.coalesce(F.col("_last") > number, F.lit(False)).alias("_more")))
+        hits.append(done.select(F.explode("_row.hits").alias("seq")).groupBy("seq").agg(F.count("*").alias("_n")))
+        alive = done.where("_row.alive").select(*key, "_row.data", "_since", "_more")
+        finished.append(alive.where("not _more").select(*key, "data"))
+        rows = alive.where("_more").drop("_more")
+    counts = ch.join(reduce(DataFrame.unionByName, hits), "seq", "left").select(
         "seq", "action", *key, F.when(F.col("action") == "insert", 1).otherwise(F.coalesce("_n", F.lit(0)))
         .cast("long").alias("n_rows"))
-    return done.where("_row.alive").select(*key, "_row.data"), counts
+    return reduce(DataFrame.unionByName, finished), counts

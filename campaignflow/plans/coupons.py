@@ -129,6 +129,13 @@ def update_reservations(reservations: DataFrame, incentives: DataFrame, conflict
         return reservations.where(~F.col("job_history_id").eqNullSafe(F.lit(job_history_id))).select(*cols)
     if action != "reserve":
         raise ValueError(f"unknown action {action!r}")
+    return reservations.select(*cols).unionByName(
+        new_reservations(reservations, incentives, conflicts, job_history_id, user, at, phase))
+
+
+def new_reservations(reservations: DataFrame, incentives: DataFrame, conflicts: DataFrame,
+                     job_history_id: str, user: str, at: dt.datetime, phase: str = "first") -> DataFrame:
+    """The rows that this job adds to the ledger for its unblocked unique incentives."""
     blocked = conflicts.select("communication_id").distinct()
     wanted = (unique_incentives(incentives, phase)
               .join(blocked, "communication_id", "left_anti")
@@ -136,13 +143,12 @@ def update_reservations(reservations: DataFrame, incentives: DataFrame, conflict
     own = (reservations.where((F.col("component_type") == RESERVATION_TYPE)
                               & (F.col("job_history_id") == F.lit(job_history_id)))
            .select(whole_number("component_id").alias("incentive")))
-    new_rows = (wanted.join(own, "incentive", "left_anti")
-                .select(F.col("incentive").cast("string").alias("component_id"),
-                        F.lit(RESERVATION_TYPE).alias("component_type"),
-                        F.lit(job_history_id).alias("job_history_id"),
-                        F.lit(user).alias("update_user"),
-                        ntz(at).alias("updated_at")))
-    return reservations.select(*cols).unionByName(new_rows)
+    return (wanted.join(own, "incentive", "left_anti")
+            .select(F.col("incentive").cast("string").alias("component_id"),
+                    F.lit(RESERVATION_TYPE).alias("component_type"),
+                    F.lit(job_history_id).alias("job_history_id"),
+                    F.lit(user).alias("update_user"),
+                    ntz(at).alias("updated_at")))
 
 
 # --------------------------------------------------------------------------

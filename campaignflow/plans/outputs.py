@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignflow.operators.prefilter import keep_possible
+
 OUTPUT_KEY = ["communication_id", "plan_id", "step_id", "message_id", "segment_id", "step_at", "single_step"]
 OUTPUT_COLUMNS = ["run_id"] + OUTPUT_KEY
 MESSAGE_GRAIN = ["communication_id", "plan_id", "step_id", "message_id", "single_step"]
@@ -56,9 +58,10 @@ def _eq(left: DataFrame, right: DataFrame, cols, null_safe: bool = False) -> Col
 def empty_outputs(outputs: DataFrame, leads: DataFrame, run_id: str) -> DataFrame:
     """Distinct output keys of the run that no lead matches on communication,
     plan, step, message, segment and step time (plain equality, so a NULL
-    segment or time is always empty)."""
+    segment or time is always empty).  Leads of other outputs are left out where
+    they are scanned, before any shuffle."""
     planned = _run_outputs(outputs, run_id)
-    lead_keys = leads.select(*MATCH_KEY).distinct()
+    lead_keys = keep_possible(leads.select(*MATCH_KEY), planned, MATCH_KEY).distinct()
     return planned.join(lead_keys, _eq(planned, lead_keys, MATCH_KEY), "left_anti")
 
 
@@ -70,13 +73,13 @@ def empty_outputs_by_history(outputs: DataFrame, history: DataFrame, runs: DataF
     unset = F.col("segment_id").isNull() & F.col("step_at").isNull()
     with_seg = planned.where(~unset)
     without = planned.where(unset)
-    hist_keys = history.select(*MATCH_KEY).distinct()
+    hist_keys = keep_possible(history.select(*MATCH_KEY), with_seg, MATCH_KEY).distinct()
     empty_a = with_seg.join(hist_keys, _eq(with_seg, hist_keys, MATCH_KEY), "left_anti")
     at = (runs.where(F.col("run_id") == F.lit(run_id))
           .select("communication_id", F.col("process_at").alias("step_at")).distinct())
-    at_run = (history.join(at, ["communication_id", "step_at"], "left_semi")
-              .select("communication_id", "plan_id", "step_id", "message_id").distinct())
     four = ["communication_id", "plan_id", "step_id", "message_id"]
+    at_run = (keep_possible(history, without, four).join(at, ["communication_id", "step_at"], "left_semi")
+              .select(*four).distinct())
     empty_b = without.join(at_run, _eq(without, at_run, four), "left_anti")
     return empty_a.unionByName(empty_b)
 

@@ -12,6 +12,7 @@ expression or a join on the package key.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame
@@ -112,6 +113,9 @@ def package_labels(packages: DataFrame, settings: DataFrame, schema_id: int,
         "channel")
 
 
+CONTACT_COLUMNS = "run_id string, email string, full_name string"
+
+
 def member_folder() -> Column:
     """Where a package's member list lies under the delivery's folder."""
     parts = [F.concat(F.lit(f"{k}="), F.coalesce(F.col(k), F.lit(NO_VALUE))) for k in PACKAGE_KEY]
@@ -119,17 +123,24 @@ def member_folder() -> Column:
 
 
 def control_documents(packages: DataFrame, labels: DataFrame, settings: DataFrame,
-                      send: DataFrame) -> DataFrame:
+                      send: DataFrame, contacts: DataFrame | None = None) -> DataFrame:
     """One control document per package, of one of four kinds.
 
     Template type 3 starts a new group and sends now; type 2 clones the
     configured group and only uploads; otherwise a clone sends later when its
     send date is after today, by a fixed date or delay days, else now.  The document is XML with the
-    package's labels, settings and recipient count, and names the folder of its member list.
+    package's labels, settings and recipient count, and names the folder of its member list.  Reports on
+    the run go to its contact in ``contacts`` (run_id, email, full_name), where one is known.
     """
     s = settings.select("collateral_id", "template_type", "config_template", "prepared_message", "delete_clause")
-    j = (packages.join(labels.drop("channel"), ["communication_id", "collateral_id", "template_id", "run_id"], "left")
+    # A package may lack a part of its key, when the name of its extract could not be read.
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in PACKAGE_KEY]
+    named = labels.drop("channel").withColumnsRenamed({k: f"_{k}" for k in PACKAGE_KEY})
+    if contacts is None:
+        contacts = packages.sparkSession.createDataFrame([], CONTACT_COLUMNS)
+    j = (packages.join(named, reduce(Column.__and__, same), "left")
          .join(s, "collateral_id", "left")
+         .join(contacts.select("run_id", "email", "full_name"), "run_id", "left")
          .join(send.select("collateral_id", "is_later", "send_at"), "collateral_id", "left"))
     kind = (F.when(F.col("template_type") == "3", "new_group_send_now")
             .when(F.col("template_type") == "2", "clone_upload")
@@ -140,6 +151,7 @@ def control_documents(packages: DataFrame, labels: DataFrame, settings: DataFram
         F.col("description"), F.col("sender_address").alias("sender"),
         F.col("config_template").alias("template"), F.col("prepared_message").alias("message"),
         F.when(kind != "clone_upload", F.col("send_at")).alias("sendAt"),
+        F.col("email").alias("reportAddress"), F.when(F.col("email").isNotNull(), F.col("full_name")).alias("reportName"),
         F.col("delete_clause").alias("deleteClause"), F.col("n_recipients").alias("recipients"),
         member_folder().alias("members"))
     return j.select("communication_id", "collateral_id", "template_id", "run_id", kind.alias("kind"),

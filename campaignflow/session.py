@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,10 @@ DEFAULT_CONF = {
 }
 
 
+# Folders that ``materialize`` has written within the innermost ``intermediates`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "campaignflow", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the engine's defaults.
@@ -76,7 +83,40 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint, which runs the plan a second time to save it, the write runs
     the plan once, and the read-back keeps column pruning and filter
     pushdown for the steps that follow.
+
+    The folder stays until the ``intermediates`` block around the call ends;
+    outside of one, whoever runs the session removes it.
     """
     path = scratch_path(df.sparkSession, f"materialized-{uuid.uuid4().hex}")
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Own what ``materialize`` writes within the block: it is removed at the end, also after an error.
+
+    What leaves the block must have been written elsewhere, since frames that still read an
+    intermediate cannot run any more.  Blocks may nest; each removes its own folders.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        remove_written(spark, written)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def remove_written(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders that the caller wrote earlier in this run."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

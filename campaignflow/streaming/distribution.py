@@ -4,7 +4,8 @@ Events are deduplicated on ``response_id`` within the watermark and counted
 in tumbling event-time windows.  Rows whose event time is more than the
 allowed delay behind the greatest event time seen in earlier micro-batches
 fall behind the watermark and are dropped; the batch job
-(``time_distribution``) corrects for them later.
+(``time_distribution``) corrects for them later.  Event times are wall-clock
+times, so the counts do not depend on the session zone.
 
 The query runs in update mode; every micro-batch writes the windows it
 changed into its own ``batch_id=<n>`` folder (overwritten on replay), and the
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from campaignflow.functions.text import norm_type
+from campaignflow.functions.time import as_utc_instant, as_utc_wall_clock
 from campaignflow.plans.responses import RESPONSE_TYPES
 from campaignflow.sources.sinks import replace_run
 
@@ -34,7 +36,7 @@ OUT_SCHEMA = T.StructType([
 def windowed_counts(stream: DataFrame, delay: dt.timedelta, interval: str = "1 hour") -> DataFrame:
     t = norm_type("response_type")
     events = (stream.select("response_id", "message_id", t.alias("t"),
-                            F.col("response_at").cast("timestamp").alias("ts"))
+                            as_utc_instant(F.col("response_at")).alias("ts"))
               .where(F.col("t").isin(*RESPONSE_TYPES)))
     watermarked = events.withWatermark("ts", f"{int(delay.total_seconds())} seconds")
     unique = watermarked.dropDuplicatesWithinWatermark(["response_id"])
@@ -53,7 +55,7 @@ def stream_time_distribution(stream: DataFrame, out_path: str, checkpoint: str,
     counts = windowed_counts(stream, delay)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("message_id", F.col("w.start").cast("timestamp_ntz").alias("period_start"),
+        rows = batch.select("message_id", as_utc_wall_clock(F.col("w.start")).alias("period_start"),
                             *COUNT_COLUMNS)
         replace_run(rows, out_path, str(batch_id), column="batch_id")
 

@@ -3,6 +3,8 @@ and brute-force results."""
 
 from __future__ import annotations
 
+import random
+
 import datetime as dt
 import itertools
 
@@ -162,6 +164,32 @@ def test_related_data_changes_build_on_each_other(spark):
     assert [r["data"] for r in rows.collect()] == [{"tier": "gold"}]
 
 
+def test_related_data_in_small_steps_equals_brute_force(spark):
+    rng = random.Random(4)
+    smap, values = "map<string,string>", ["x", "y", "z"]
+    records = [("d", rng.choice("abc"), {"p": rng.choice(values), "q": rng.choice(values)}) for _ in range(30)]
+    changes = [(seq, rng.choice(["insert", "update", "update", "delete"]), "d", rng.choice("aaaab"),
+                {rng.choice("pq"): rng.choice(values) for _ in range(2)}, {rng.choice("pq"): rng.choice(values)}) for seq in range(40)]
+    now, counts = [(d, k, dict(m)) for d, k, m in records], {}
+    for seq, action, dataset, key, filters, data in changes:
+        hit = [r for r in now if r[:2] == (dataset, key) and filters.items() <= r[2].items()]
+        counts[seq] = 1 if action == "insert" else len(hit)
+        if action == "insert":
+            now.append((dataset, key, dict(data)))
+        elif action == "delete":
+            now = [r for r in now if not any(r is h for h in hit)]
+        else:
+            for r in hit:
+                r[2].update({k: v for k, v in data.items() if k in r[2]})
+    rng.shuffle(changes)
+    rows, got = A.change_related_data(
+        spark.createDataFrame(records, f"dataset string, key string, data {smap}"),
+        spark.createDataFrame(changes, f"seq int, action string, dataset string, key string, filters {smap}, data {smap}"), step=7)
+    assert {r["seq"]: r["n_rows"] for r in got.collect()} == counts
+    flat = lambda found: sorted((d, k, sorted(m.items())) for d, k, m in found)
+    assert flat(tuple(r) for r in rows.collect()) == flat(now)
+
+
 def test_format_ids_are_stable_across_runs(spark):
     _, a = Fm.extract_formats(_facts(spark))
     _, b = Fm.extract_formats(_facts(spark).orderBy(F.desc("file_name")))

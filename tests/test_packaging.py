@@ -57,3 +57,15 @@ def test_send_date_with_impossible_hour_and_zone(spark):
                                  P.TEXT_SETTINGS_COLUMNS)
     rows = P.send_date(P.collateral_settings(collaterals, text), NOW).collect()
     assert [r["send_at"] for r in rows] == ["2024-07-01T00:00:00+00:00"] * 2
+
+
+def test_control_documents_of_unreadable_names_and_with_a_report_contact(spark):
+    s = settings(spark)
+    packages = spark.createDataFrame([("M1", "C1", None, None, 5), ("M1", "C3", "T1", "N1", 1)],
+                                     "communication_id string, collateral_id string, template_id string, "
+                                     "run_id string, n_recipients long")
+    labels = P.package_labels(packages.drop("n_recipients"), s, 4)
+    contacts = spark.createDataFrame([("N1", "ann@example.com", "Ann Stone")], P.CONTACT_COLUMNS)
+    docs = {r["collateral_id"]: r["document"] for r in P.control_documents(packages, labels, s, P.send_date(s, NOW), contacts).collect()}
+    assert "<requestId>4_M1_C1_NA_NA</requestId>" in docs["C1"] and "report" not in docs["C1"]
+    assert "<reportAddress>ann@example.com</reportAddress>" in docs["C3"] and "<reportName>Ann Stone</reportName>" in docs["C3"]

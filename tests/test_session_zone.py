@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 
 from campaignflow.plans import catalog as K
 from campaignflow.plans import responses as R
+from campaignflow.streaming import distribution as D
 
 # Berlin skips the hour from 2:00 on this day.
 SPRING = dt.datetime(2024, 3, 31)
@@ -48,3 +51,13 @@ def test_look_back_cycles(zoned):
                                     "id long, environment string, fetched_at timestamp_ntz")
     rows = K.lookback_windows(fetches, SPRING + dt.timedelta(days=1), cycles=3).collect()
     assert {r["id"]: r["cycle"] for r in rows} == {1: 2, 2: 1}
+
+
+def test_streamed_counts(zoned):
+    base = tempfile.mkdtemp(prefix="zoned-")
+    rows = responses(zoned)
+    rows.write.parquet(os.path.join(base, "in"))
+    stream = zoned.readStream.schema(rows.schema).parquet(os.path.join(base, "in"))
+    D.stream_time_distribution(stream, os.path.join(base, "out"), os.path.join(base, "state")).awaitTermination()
+    got = sorted((r["period_start"], r["opens"]) for r in D.read_time_distribution(zoned, os.path.join(base, "out")).collect())
+    assert got == [(SPRING.replace(hour=1), 1), (SPRING.replace(hour=2), 1)]

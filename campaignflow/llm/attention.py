@@ -16,6 +16,8 @@ CLASSES, WIDTH, STRIDE = 64, 16, 16
 WINDOW = 2 * STRIDE
 SMOOTHING = 4.0
 SLOTS = 1 << 20
+# Classes of subwords that begin a word, or end the text; see _classes.
+BEGINNING = np.flatnonzero(np.arange(CLASSES) & 4)
 
 
 @dataclass
@@ -29,20 +31,22 @@ class AttentionModel:
     pair_counts: np.ndarray
     weights: dict[str, np.ndarray]
 
-    def log10_probabilities(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 probability of each subword of texts laid end to end; ``first`` has where each starts, and the end.
+    def log10_probabilities(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each subword of texts laid end to end, and of a new word beginning there.
 
-        Every text must end with ``end_id``, which is also what its first subword follows.
+        ``first`` has where each text starts, and the end.  Every text must end with ``end_id``, which is
+        also what its first subword follows.
         """
         previous = np.concatenate(([self.end_id], ids[:-1]))
         previous[first[:-1]] = self.end_id
-        out = self._in_class(previous, ids)
+        out, begins = self._in_class(previous, ids), np.zeros(len(ids), np.float32)
         for places, seen, scored in windows(first, 256):
             _, classes = self._forward(previous, places, seen)
             target = self.cls[ids[places[:, STRIDE:]]]
             chosen = np.take_along_axis(classes, target[..., None], 2)[..., 0]
             out[places[:, STRIDE:][scored]] += chosen[scored]
-        return out / np.float32(np.log(10))
+            begins[places[:, STRIDE:][scored]] = np.log(np.exp(classes[..., BEGINNING]).sum(axis=2))[scored]
+        return out / np.float32(np.log(10)), begins / np.float32(np.log(10))
 
     def _in_class(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
         keys = previous.astype(np.int64) << 32 | ids

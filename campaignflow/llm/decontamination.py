@@ -42,15 +42,17 @@ def find_contamination(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
     passages = materialize(tests.mapInArrow(lambda b: _seeded(b, min_tile, None), columns)).withColumnsRenamed(
         {"id": "test_id", "words": "test_words"})
     passages = passages.select("test_id", "seeds", "test_words", F.xxhash64("test_id", "test_words").alias("passage")).dropDuplicates(["passage"])
-    test_seeds = passages.select(F.explode("seeds").alias("seed"), "passage", F.size("test_words").alias("n_words"))
+    # A passage may repeat itself, so each of its seeds has a number of places.
+    test_seeds = (passages.select(F.explode("seeds").alias("seed"), "passage", F.size("test_words").alias("n_words"))
+                  .groupBy("seed", "passage", "n_words").agg(F.count("*").alias("places")))
 
     known = docs.sparkSession.sparkContext.broadcast(build_filter(test_seeds.select("seed")))
     found = materialize(docs.where("id is not null").mapInArrow(lambda b: _seeded(b, min_tile, known), columns))
     found = found.select("id", "seeds", "words", F.xxhash64("id", "words").alias("document")).dropDuplicates(["document"])
 
-    # n covered words in tiles of min_tile or more words hold at least n / min_tile seeds.
+    # n covered words in tiles of min_tile or more words hold seeds at n / min_tile places or more.
     pairs = (found.select("document", F.explode("seeds").alias("seed")).join(test_seeds, "seed")
-             .groupBy("document", "passage").agg(F.count("*").alias("shared"), F.first("n_words").alias("n_words"))
+             .groupBy("document", "passage").agg(F.sum("places").alias("shared"), F.first("n_words").alias("n_words"))
              .where(F.col("shared") * min_tile >= F.col("n_words") * min_coverage).select("document", "passage"))
     texts = (pairs.join(found.select("document", "id", "words"), "document")
              .join(passages.select("passage", "test_id", "test_words"), "passage").select("id", "test_id", "words", "test_words"))
@@ -63,7 +65,8 @@ def find_contamination(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
 
 
 def _seeded(batches: Iterator[pa.RecordBatch], size: int, known) -> Iterator[pa.RecordBatch]:
-    """Rows with seeds (word runs of ``size``) that pass the filter, and the words these cover.
+    """Rows with the different seeds (word runs of ``size``) that pass the filter, and the words these cover.
+    Without a filter all seeds are listed, repeated ones too.
 
     Words that do not follow each other in the text are parted by a 0.
     """
@@ -82,7 +85,7 @@ def _seeded(batches: Iterator[pa.RecordBatch], size: int, known) -> Iterator[pa.
                 inside = np.unique(begin[:, None] + np.arange(size))
                 gaps = np.flatnonzero(np.diff(inside) > 1) + 1
                 ids.append(batch.column("id")[start + row].as_py())
-                seeds.append(distinct(runs[at]).view(np.int64))
+                seeds.append((distinct(runs[at]) if known else runs[at]).view(np.int64))
                 covered.append(np.insert(words[inside].view(np.int64), gaps, 0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(seeds, pa.list_(pa.int64())), pa.array(covered, pa.list_(pa.int64()))],

@@ -15,18 +15,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignflow.llm.fingerprints import CODED_LISTS, OWNER_KEYS, coded_lists, exchange, marked
 from campaignflow.llm.key_filter import build_filter, may_contain
 from campaignflow.session import materialize
 
-FINGERPRINT_BITS = 48
-# Fingerprints are even, so an owner of a range gets about this many.
-OWNER_TEXTS = 4_000_000
 # A partition of more rows sends several lists to an owner.
 SENDER_ROWS = 200_000
 
 
 def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      owner_texts: int = OWNER_TEXTS, sender_rows: int = SENDER_ROWS) -> DataFrame:
+                      owner_texts: int = OWNER_KEYS, sender_rows: int = SENDER_ROWS) -> DataFrame:
     """Groups of equal texts, where any run of white space equals one space.
 
     Returns one row per input row: the id, ``keep_id`` (the smallest id with that text),
@@ -44,11 +42,8 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     sent = materialize(docs.select("id", "digest").mapInArrow(
         lambda b: _sender_lists(b, owners, sender_rows),
-        "sender bigint, digests array<binary>, ids array<array<bigint>>, lists array<struct<owner: int, n: int, codes: binary>>"))
-    answers = (sent.select("sender", F.explode("lists").alias("list")).select("sender", "list.*").groupBy("owner")
-               .applyInArrow(_mark_repeated, "sender bigint, owner int, marks binary")
-               .groupBy("sender").agg(F.sort_array(F.collect_list(F.struct("owner", "marks"))).alias("answers")))
-    texts = materialize(sent.select("sender", "digests", "ids", "lists.n").join(answers, "sender").mapInArrow(
+        f"sender bigint, digests array<binary>, ids array<array<bigint>>, lists {CODED_LISTS}"))
+    texts = materialize(sent.select("sender", "digests", "ids", "lists.n").join(exchange(sent), "sender").mapInArrow(
         _marked_texts, "sender bigint, digest binary, ids array<bigint>, suspect boolean"))
 
     suspects = texts.where("suspect")
@@ -84,31 +79,6 @@ def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return texts.distinct().groupBy("digest").agg(F.count("*").alias("texts")).where("texts = 1").select("digest")
 
 
-def golomb_encode(values: np.ndarray) -> bytes:
-    """Ascending integers (uint64) as gaps: quotients by a power of two in unary, then the remainders."""
-    gaps = np.diff(values, prepend=np.uint64(0))
-    bits = max(0, (int(values[-1]) // len(values)).bit_length() - 1)
-    ends = np.cumsum((gaps >> np.uint64(bits)).astype(np.int64) + 1) - 1
-    unary = np.zeros(ends[-1] + 1, np.uint8)
-    unary[ends] = 1
-    remainders = (gaps[:, None] >> np.arange(bits, dtype=np.uint64)) & np.uint64(1)
-    return bytes([bits]) + np.packbits(np.concatenate([unary, remainders.astype(np.uint8).ravel()])).tobytes()
-
-
-def golomb_decode(codes: bytes, n: int) -> np.ndarray:
-    """The ``n`` integers behind ``codes``."""
-    bits, stream = codes[0], np.unpackbits(np.frombuffer(codes, np.uint8, offset=1))
-    ends = np.flatnonzero(stream)[:n]
-    quotients = (np.diff(ends, prepend=-1) - 1).astype(np.uint64)
-    remainders = stream[ends[-1] + 1:][:n * bits].reshape(n, bits).astype(np.uint64)
-    return np.cumsum((quotients << np.uint64(bits)) + (remainders << np.arange(bits, dtype=np.uint64)).sum(axis=1, dtype=np.uint64))
-
-
-def _range_start(owner: int, owners: int) -> int:
-    """Smallest fingerprint of an owner."""
-    return -(-(owner << FINGERPRINT_BITS) // owners)
-
-
 def _sender_lists(batches: Iterator[pa.RecordBatch], owners: int, sender_rows: int) -> Iterator[pa.RecordBatch]:
     """One row per sender: its different texts in order of digest, their ids, and a coded list for every owner."""
     sender = TaskContext.get().partitionId() << 32
@@ -129,39 +99,20 @@ def _sender_row(sender: int, rows: pa.Table, owners: int) -> pa.RecordBatch:
     digests = rows["digest"].combine_chunks()
     words = np.frombuffer(b"".join(digests.to_pylist()), ">u8").reshape(len(rows), 4)
     first = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]).any(axis=1))))
-    prints = words[first, 0].astype(np.uint64) >> np.uint64(64 - FINGERPRINT_BITS)
-    starts = np.array([_range_start(owner, owners) for owner in range(owners)], np.uint64)
-    owner = np.searchsorted(starts, prints, side="right") - 1
-    used, at = np.unique(owner, return_index=True)
-    ends = [*at[1:], len(prints)]
-    lists = [{"owner": int(o), "n": int(b - a), "codes": golomb_encode(prints[a:b] - starts[o])} for o, a, b in zip(used, at, ends)]
     ids = pa.ListArray.from_arrays(pa.array(np.append(first, len(rows)), pa.int32()), rows["id"].combine_chunks())
     return pa.RecordBatch.from_arrays(
         [pa.array([sender], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(first)], pa.int32()), digests.take(pa.array(first))),
          pa.ListArray.from_arrays(pa.array([0, len(first)], pa.int32()), ids),
-         pa.array([lists], pa.list_(pa.struct([("owner", pa.int32()), ("n", pa.int32()), ("codes", pa.binary())])))],
+         coded_lists(words[first, 0].astype(np.uint64), owners)],
         names=["sender", "digests", "ids", "lists"])
 
 
-def _mark_repeated(lists: pa.Table) -> pa.Table:
-    """A bitmap for each list of one owner: which of its fingerprints stand in several places."""
-    sizes = np.asarray(lists["n"])
-    prints = np.concatenate([golomb_decode(codes.as_py(), n) for codes, n in zip(lists["codes"], sizes.tolist())])
-    order = np.argsort(prints, kind="stable")
-    equal = prints[order][1:] == prints[order][:-1]
-    repeated = np.zeros(len(prints), bool)
-    repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-    marks = [np.packbits(part).tobytes() for part in np.split(repeated, np.cumsum(sizes)[:-1])]
-    return pa.table({"sender": lists["sender"], "owner": lists["owner"], "marks": pa.array(marks, pa.binary())})
-
-
 def _marked_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per text of a sender, which is suspect if an owner marked it or the sender itself has copies."""
     for batch in batches:
         for row in range(len(batch)):
-            answers, sizes = batch.column("answers")[row].as_py(), batch.column("n")[row].as_py()
-            marks = np.concatenate([np.unpackbits(np.frombuffer(a["marks"], np.uint8), count=n) for a, n in zip(answers, sizes)])
+            marks = marked(batch.column("answers")[row], batch.column("n")[row])
             digests, ids = batch.column("digests")[row].values, batch.column("ids")[row].values
-            suspect = (marks > 0) | (np.asarray(ids.value_lengths()) > 1)
+            suspect = marks | (np.asarray(ids.value_lengths()) > 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(batch.column("sender")[row], len(digests)), digests, ids, pa.array(suspect)], names=["sender", "digest", "ids", "suspect"])

@@ -29,14 +29,14 @@ SPANS = "array<struct<start: bigint, kind: int, end: bigint, value: string>>"
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       min_support: int = 5, min_precision: float = 0.8, rounds: int = 3) -> DataFrame:
+                       min_support: int = 5, min_precision: float = 0.8) -> DataFrame:
     """Spans of personal data in every text.
 
     Returns the id, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` (of the spans
     found by form) and ``spans``: ``kind:start:end`` by start, then kind, joined by commas, in code
     points with exclusive end.  Spans of kind ``identifier`` come from contexts: the word before or
     after holds at least ``min_support`` different known values, which are at least
-    ``min_precision`` of all identifier-like values next to it.  ``rounds`` bounds the bootstrap.
+    ``min_precision`` of all identifier-like values next to it.  The bootstrap ends when a round finds no new value.
 
     Every input row gives one row, repeated or null ids included; a null or empty text has no spans.
     """
@@ -47,7 +47,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         bind(F.col("base"), lambda base: _with_context(F.col("text"), F.concat(base, _candidates(F.col("text"), base)))).alias("slots")))
 
     slots = found.where("size(slots) > 0").select("row", F.explode("slots").alias("slot")).select("row", "slot.*")
-    values = _trusted_values(slots, min_support, min_precision, rounds)
+    values = _trusted_values(slots, min_support, min_precision)
     extra = (slots.where(F.col("kind") == len(FORMS)).join(values, "value", "left_semi")
              .groupBy("row").agg(F.collect_set(F.struct("start", "kind", "end", F.lit("").alias("value"))).alias("extra")))
     joined = found.join(extra, "row", "left")
@@ -120,14 +120,14 @@ def _with_context(text: Column, spans: Column) -> Column:
     return F.transform(spans, context)
 
 
-def _trusted_values(slots: DataFrame, min_support: int, min_precision: float, rounds: int) -> DataFrame:
+def _trusted_values(slots: DataFrame, min_support: int, min_precision: float) -> DataFrame:
     """Values of other forms that enough trusted patterns hold, found round by round."""
     edges = slots.select("value", (F.col("kind") < len(FORMS)).alias("seed"), F.explode(F.array(
         F.concat(F.lit("< "), "before"), F.concat(F.lit("> "), "after"))).alias("pattern")).where("length(pattern) > 2")
     edges = materialize(edges.groupBy("value", "pattern").agg(F.max("seed").alias("seed")))
     known = edges.where("seed").select("value").distinct()
     n_known = 0
-    for _ in range(rounds):
+    while True:
         marked = edges.join(known.withColumn("known", F.lit(1)), "value", "left")
         patterns = (marked.groupBy("pattern").agg(F.count("*").alias("n"), F.count("known").alias("n_known"))
                     .where((F.col("n_known") >= min_support) & (F.col("n_known") >= min_precision * F.col("n"))))
@@ -136,6 +136,5 @@ def _trusted_values(slots: DataFrame, min_support: int, min_precision: float, ro
             F.count("good").alias("good"), F.count("*").alias("n"), F.max("seed").alias("seed"))
         known = materialize(scores.where("seed or 2 * good >= n").select("value"))
         before, n_known = n_known, known.count()
-        if n_known == before:
-            break
-    return known
+        if n_known == before:  # what is known stays known, so equal numbers mean equal values
+            return known

@@ -15,7 +15,8 @@ from campaignflow.llm.line_chunks import remove_repeated_chunks
 from campaignflow.llm.near_duplicates import find_near_duplicates
 from campaignflow.llm.packing import pack_documents
 from campaignflow.llm.quality import keep_good_documents
-from campaignflow.session import materialize
+from campaignflow.session import intermediates, remove_written
+from campaignflow.sources.sinks import output_folder, publish_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each stage's result is written before the next reads it."""
-    docs = table(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder))
+    """Apply all stages to the ``documents`` table; each stage's result is written before the next reads it.
+
+    What a stage wrote on its way is removed when it ends, and its result when the next one has read it.
+    """
+    docs, before = table(spark, folder, "documents"), []
+    for name, stage in STAGES:
+        path = output_folder(spark, None, name)
+        with intermediates(spark):
+            docs = publish_table(spark, stage(spark, docs, folder), path)
+        remove_written(spark, before)
+        before = [path]
     return docs

@@ -11,7 +11,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from campaignflow.llm.exact_copies import find_exact_copies, golomb_decode, golomb_encode
+from campaignflow.llm.exact_copies import find_exact_copies
+from campaignflow.llm.fingerprints import golomb_decode, golomb_encode
 from campaignflow.llm.manifest import build_manifest, folded, verify_documents
 from campaignflow.llm.vector_codes import compress_vectors, exact_products
 

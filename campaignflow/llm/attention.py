@@ -16,8 +16,8 @@ CLASSES, WIDTH, STRIDE = 64, 16, 16
 WINDOW = 2 * STRIDE
 SMOOTHING = 4.0
 SLOTS = 1 << 20
-# Classes of subwords that begin a word, or end the text; see _classes.
-BEGINNING = np.flatnonzero(np.arange(CLASSES) & 4)
+# Sums over all classes, and over those of subwords that begin a word or end the text; see _classes.
+SUMS = np.stack([np.ones(CLASSES), np.arange(CLASSES) & 4 > 0], axis=1).astype(np.float32)
 
 
 @dataclass
@@ -41,11 +41,11 @@ class AttentionModel:
         previous[first[:-1]] = self.end_id
         out, begins = self._in_class(previous, ids), np.zeros(len(ids), np.float32)
         for places, seen, scored in windows(first, 256):
-            _, classes = self._forward(previous, places, seen)
+            _, classes, begin = self._forward(previous, places, seen)
             target = self.cls[ids[places[:, STRIDE:]]]
             chosen = np.take_along_axis(classes, target[..., None], 2)[..., 0]
             out[places[:, STRIDE:][scored]] += chosen[scored]
-            begins[places[:, STRIDE:][scored]] = np.log(np.exp(classes[..., BEGINNING]).sum(axis=2))[scored]
+            begins[places[:, STRIDE:][scored]] = begin[scored]
         return out / np.float32(np.log(10)), begins / np.float32(np.log(10))
 
     def _in_class(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -54,8 +54,8 @@ class AttentionModel:
         seen = np.where(self.pair_keys[slots] == keys, self.pair_counts[slots], np.float32(0))
         return np.log((seen + SMOOTHING * self.share[ids]) / (self.after[previous, self.cls[ids]] + SMOOTHING))
 
-    def _forward(self, previous: np.ndarray, places: np.ndarray, seen: np.ndarray) -> tuple[tuple, np.ndarray]:
-        """Log probabilities of the classes at each scored place: (window, place, class)."""
+    def _forward(self, previous: np.ndarray, places: np.ndarray, seen: np.ndarray) -> tuple[tuple, np.ndarray, np.ndarray]:
+        """Log probabilities of the classes at each scored place (window, place, class), and of those that begin a word together."""
         w, last = self.weights, previous[places]
         c = self.cls[last]
         own = c[:, STRIDE:]
@@ -68,9 +68,9 @@ class AttentionModel:
         mixed = scores @ values[c]
         logits = mixed.reshape(-1, WIDTH) @ w["out"]
         logits += self.skip[last[:, STRIDE:].ravel()]
-        total = np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        logits -= total
-        return (c, own, queries, keys, values, scores, mixed), logits.reshape(*own.shape, CLASSES)
+        sums = np.log(np.exp(logits) @ SUMS)
+        logits -= sums[:, :1]
+        return (c, own, queries, keys, values, scores, mixed), logits.reshape(*own.shape, CLASSES), (sums[:, 1] - sums[:, 0]).reshape(own.shape)
 
 
 #: Which of a window's places each scored place may see: itself and those before it.
@@ -146,7 +146,7 @@ def train(ids: np.ndarray, first: np.ndarray, vocabulary: int, end_id: int, star
 def _gradients(model: AttentionModel, previous, ids, places, seen, scored) -> dict[str, np.ndarray]:
     """Gradient of the mean negative log probability of the true classes."""
     w = model.weights
-    (c, own, queries, keys, values, attention, mixed), classes = model._forward(previous, places, seen)
+    (c, own, queries, keys, values, attention, mixed), classes, _ = model._forward(previous, places, seen)
     error = np.exp(classes)
     np.put_along_axis(error, (t := model.cls[ids[places[:, STRIDE:]]])[..., None],
                       np.take_along_axis(error, t[..., None], 2) - 1, 2)

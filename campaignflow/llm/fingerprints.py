@@ -47,8 +47,8 @@ def golomb_encode(values: np.ndarray) -> bytes:
     ends = np.cumsum((gaps >> np.uint64(bits)).astype(np.int64) + 1) - 1
     unary = np.zeros(ends[-1] + 1, np.uint8)
     unary[ends] = 1
-    remainders = (gaps[:, None] >> np.arange(bits, dtype=np.uint64)) & np.uint64(1)
-    return bytes([bits]) + np.packbits(np.concatenate([unary, remainders.astype(np.uint8).ravel()])).tobytes()
+    remainders = np.unpackbits(gaps.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)[:, 64 - bits:]
+    return bytes([bits]) + np.packbits(np.concatenate([unary, remainders.ravel()])).tobytes()
 
 
 def golomb_decode(codes: bytes, n: int) -> np.ndarray:
@@ -56,8 +56,9 @@ def golomb_decode(codes: bytes, n: int) -> np.ndarray:
     bits, stream = codes[0], np.unpackbits(np.frombuffer(codes, np.uint8, offset=1))
     ends = np.flatnonzero(stream)[:n]
     quotients = (np.diff(ends, prepend=-1) - 1).astype(np.uint64)
-    remainders = stream[ends[-1] + 1:][:n * bits].reshape(n, bits).astype(np.uint64)
-    return np.cumsum((quotients << np.uint64(bits)) + (remainders << np.arange(bits, dtype=np.uint64)).sum(axis=1, dtype=np.uint64))
+    remainders = np.zeros((n, 64), np.uint8)
+    remainders[:, 64 - bits:] = stream[ends[-1] + 1:][:n * bits].reshape(n, bits)
+    return np.cumsum((quotients << np.uint64(bits)) + np.packbits(remainders, axis=1).view(">u8").ravel().astype(np.uint64))
 
 
 def _mark_repeated(lists: pa.Table) -> pa.Table:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignflow.llm.words import mix, shingle_hashes, slices, word_hashes
@@ -28,6 +28,8 @@ BANDS = HASHES // BAND_ROWS
 ESTIMATE_MARGIN = 0.2
 # One comparison task holds two blocks of at most this many documents and bytes.
 BLOCK_DOCS, BLOCK_BYTES = 800, 8_000_000
+# Every block of a large family also meets the family's anchors, one for this many documents of a block.
+ANCHOR_SHARE = 8
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 _SIGNATURE = f"id bigint, n_shingles bigint, bytes bigint, set_a bigint, set_b bigint, bands array<bigint>, bits binary"
@@ -49,9 +51,11 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Equal shingle sets collapse into one representative before anything is compared,
     so thousands of exact copies cost one comparison.  Documents connected over shared
-    bands form a family; a large family is cut into blocks, and every pair of blocks is
-    one task, so that no task grows with a group.  A task returns at most one link per
-    document, never all pairs.
+    bands form a family; a large family is cut into blocks, so that no task grows with a
+    group.  Each block is compared within itself and with a few anchors of the family, which
+    connects most of it.  Only documents that share a band with one they are not yet connected
+    with are compared further, and never the main component with itself.  A task returns at
+    most one link per document, never all pairs.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = materialize(docs.mapInArrow(lambda batches: _signatures(batches, shingle), _SIGNATURE))
@@ -78,20 +82,76 @@ def _confirmed_links(docs: DataFrame, firsts: DataFrame, similarity_pct: int, sh
     heads = buckets.groupBy("band", "bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     near = buckets.join(heads, ["band", "bucket"]).where("id != head").select("id", "head").distinct()
     families = connected_components(near)
-
     members = firsts.join(families, F.col("id") == F.col("node")).select("id", "component", "bytes", "bits")
-    blocks = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
-    # Small families share a task; a large one has a task per pair of its blocks.
+    members = materialize(members.join(members.groupBy("component").agg(_block_count().alias("blocks")), "component"))
+
+    links = _compare(docs, block_tasks(members), similarity_pct, shingle)
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    links = materialize(links)
+    unsettled = materialize(unsettled_members(large, buckets, connected_components(links)))
+    return links.unionByName(_compare(docs, remaining_tasks(unsettled), similarity_pct, shingle))
+
+
+def _block_count() -> Column:
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int")
+
+
+def _block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def block_tasks(members: DataFrame) -> DataFrame:
+    """Tasks that compare each block of a family within itself and with the family's anchors.
+
+    Small families share a task.  A large one has an anchor for every ``ANCHOR_SHARE`` members
+    of one block, and they go to all its blocks: the rows grow with the family, not with its square.
+    """
     n_tasks = F.lit(max(1, members.count() // (BLOCK_DOCS // 4)))
-    own = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("id"), F.col("blocks"))).otherwise(F.lit(0)).cast("int")
-    placed = (members.join(blocks, "component").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), n_tasks)).otherwise(
-                  F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))))
-              .select("id", "component", "bits", "task"))
-    placed = placed.join(docs.where("id is not null"), "id")
-    return placed.groupBy("task").applyInArrow(
+    anchor = F.pmod(F.xxhash64("id", F.lit("anchor")), F.col("blocks") * ANCHOR_SHARE) == 0
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return (members.withColumn("block", F.explode(F.when(anchor, everywhere).otherwise(F.array(_block_of(F.col("blocks"))))))
+            .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), n_tasks))
+                        .otherwise(F.xxhash64("component", "block")))
+            .select("id", "component", "bits", "task"))
+
+
+def unsettled_members(large: DataFrame, buckets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Members of large families that share a band with a member they are not yet connected with.
+
+    ``main`` marks those in the family's most frequent component so far.
+    """
+    rooted = (large.drop("blocks").join(linked.select(F.col("node").alias("id"), F.col("component").alias("root")), "id", "left")
+              .withColumn("root", F.coalesce("root", "id")))
+    placed = buckets.join(rooted.select("id", "root"), "id")
+    mixed = placed.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_ids = placed.join(mixed, ["band", "bucket"]).select("id").distinct()
+    rooted = rooted.join(open_ids, "id")
+    main = (rooted.groupBy("component", "root").agg(F.count("*").alias("n"))
+            .groupBy("component").agg(F.max(F.struct("n", "root")).alias("most")))
+    return rooted.join(main, "component").select(
+        "id", "component", "bytes", "bits", (F.col("root") == F.col("most.root")).alias("main"))
+
+
+def remaining_tasks(unsettled: DataFrame) -> DataFrame:
+    """Tasks that compare every member outside its family's main component with all unsettled ones.
+
+    Blocks of the main component are connected already and never meet each other.
+    """
+    sizes = unsettled.groupBy("component", "main").agg(_block_count().alias("blocks"))
+    sizes = sizes.groupBy("component").agg(F.sum(F.when(~F.col("main"), F.col("blocks"))).cast("int").alias("others"),
+                                           F.sum(F.when(F.col("main"), F.col("blocks"))).cast("int").alias("mains"))
+    own = F.when(F.col("main"), F.col("others") + _block_of(F.col("mains"))).otherwise(_block_of(F.col("others")))
+    last = F.when(F.col("main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    return (unsettled.join(sizes, "component").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .withColumn("task", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
+            .select("id", "component", "bits", "task"))
+
+
+def _compare(docs: DataFrame, tasks: DataFrame, similarity_pct: int, shingle: int) -> DataFrame:
+    return tasks.join(docs.where("id is not null"), "id").groupBy("task").applyInArrow(
         lambda table: _links_of_task(table, similarity_pct, shingle), "a bigint, b bigint")
 
 

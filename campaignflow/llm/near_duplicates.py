@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignflow.llm.key_filter import build_filter, may_contain
 from campaignflow.llm.words import mix, shingle_hashes, slices, word_hashes
 from campaignflow.operators.components import connected_components
 from campaignflow.session import materialize
@@ -85,13 +86,14 @@ def _confirmed_links(docs: DataFrame, firsts: DataFrame, similarity_pct: int, sh
     members = firsts.join(families, F.col("id") == F.col("node")).select("id", "component", "bytes", "bits")
     members = materialize(members.join(members.groupBy("component").agg(_block_count().alias("blocks")), "component"))
 
-    links = _compare(docs, block_tasks(members), similarity_pct, shingle)
+    texts = _texts_of(docs, members)
+    links = _compare(texts, block_tasks(members), similarity_pct, shingle)
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
     links = materialize(links)
     unsettled = materialize(unsettled_members(large, buckets, connected_components(links)))
-    return links.unionByName(_compare(docs, remaining_tasks(unsettled), similarity_pct, shingle))
+    return links.unionByName(_compare(texts, remaining_tasks(unsettled), similarity_pct, shingle))
 
 
 def _block_count() -> Column:
@@ -150,8 +152,20 @@ def remaining_tasks(unsettled: DataFrame) -> DataFrame:
             .select("id", "component", "bits", "task"))
 
 
-def _compare(docs: DataFrame, tasks: DataFrame, similarity_pct: int, shingle: int) -> DataFrame:
-    return tasks.join(docs.where("id is not null"), "id").groupBy("task").applyInArrow(
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Texts of the members, and of a few others: a filter of fixed size holds back most before the shuffle."""
+    key = F.xxhash64("id")
+    known = docs.sparkSession.sparkContext.broadcast(build_filter(members.select(key)))
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passed = may_contain(known.value, np.asarray(batch.column("key")).view(np.uint64))
+            yield batch.select(["id", "text"]).filter(pa.array(passed))
+    return docs.where("id is not null").select(key.alias("key"), "id", "text").mapInArrow(passing, "id bigint, text string")
+
+
+def _compare(texts: DataFrame, tasks: DataFrame, similarity_pct: int, shingle: int) -> DataFrame:
+    return tasks.join(texts, "id").groupBy("task").applyInArrow(
         lambda table: _links_of_task(table, similarity_pct, shingle), "a bigint, b bigint")
 
 

@@ -10,6 +10,7 @@ shuffle instead of landing whole on one task.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -144,13 +145,17 @@ def campaign_response_funnel(leads: DataFrame, responses: DataFrame) -> DataFram
 
 def approx_message_reach(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per message and day: estimated distinct openers and clickers
-    (HyperLogLog++, relative standard deviation ``rsd``)."""
+    (HyperLogLog sketches, relative standard deviation ``rsd``).
+
+    A sketch grows with its contacts up to a fixed size, and a task holds those of a few cells at a
+    time, so memory does not grow with the number of messages and days.
+    """
     # Repeated responses do not change distinct counts, so none need removing.
     first = responses.withColumn("response_type", norm_type("response_type")).where(F.col("response_type").isin("open", "click"))
-    t = F.col("response_type")
+    t, log2_size = F.col("response_type"), math.ceil(2 * math.log2(1.04 / rsd))
+    contacts = lambda kind: F.hll_sketch_estimate(F.hll_sketch_agg(F.when(t == kind, F.col("contact_id")), F.lit(log2_size)))
     return first.groupBy("message_id", F.to_date("response_at").alias("day")).agg(
-        F.approx_count_distinct(F.when(t == "open", F.col("contact_id")), rsd).cast("long").alias("openers"),
-        F.approx_count_distinct(F.when(t == "click", F.col("contact_id")), rsd).cast("long").alias("clickers"))
+        contacts("open").alias("openers"), contacts("click").alias("clickers"))
 
 
 # Link categories used when the caller gives none: (category id, pattern searched in the link).

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from campaignflow.jobs import responses
+from campaignflow.plans import responses as plans
 from tests.oracle import duckdb_for
 
 EXACT = """
@@ -43,3 +44,14 @@ def test_estimates_within_the_stated_error(spark, data_dir, folder):
     bad = [(k, got[k], exact[k]) for k in exact
            if not (_within(got[k][0], exact[k][0]) and _within(got[k][1], exact[k][1]))]
     assert not bad, bad[:5]
+
+
+def test_sketches_of_many_cells_stay_small(spark):
+    """Cells of a few contacts take no buffer of full size each, and large ones keep the stated error."""
+    rows = spark.range(60_000).selectExpr(
+        "id as response_id", "' Open' as response_type", "timestamp_ntz'2024-01-01 10:00:00' as response_at",
+        "if(id < 30000, 0, id) as message_id", "id as contact_id")
+    reach = plans.approx_message_reach(rows)
+    assert "approx_count_distinct" not in reach._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["message_id"]: (r["openers"], r["clickers"]) for r in reach.collect()}
+    assert len(got) == 30_001 and _within(got.pop(0)[0], 30_000) and set(got.values()) == {(1, 0)}

@@ -60,6 +60,15 @@ def test_only_pools_that_gave_codes_are_rewritten(spark, data_dir, tables):
     assert same == all_pools - {str(i) for i in drawn} and same and drawn
 
 
+def test_files_of_a_new_pool_do_not_grow_with_its_incentives(spark, small):
+    path = os.path.join(tempfile.mkdtemp(prefix="pool-"), "table")
+    first = _rows(coupons.consume_stored_codes(spark, small, path))
+    assert first == _rows(coupons.consume_coupon_codes(spark, small))
+    incentives = spark.read.parquet(os.path.join(small, "coupon_codes.parquet")).select("incentive").distinct().count()
+    assert len([f for f in _files(path) if f.endswith(".parquet")]) < incentives / 2
+    assert first == _rows(coupons.consume_stored_codes(spark, small, path))
+
+
 def test_no_intermediate_is_left_after_a_run(spark, small):
     def left():
         return {f for f in os.listdir(checkpoint_dir(spark)) if f.startswith("materialized-")}

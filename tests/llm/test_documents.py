@@ -406,6 +406,27 @@ def test_no_exact_paragraph_is_left_in_two_documents(spark):
         assert len(stretch & shingles(made[r.kept_in])) >= 0.6 * len(stretch)
 
 
+def test_no_like_paragraph_is_left_out_when_its_keeper_differs(spark):
+    """Made-up texts: both halves of a paragraph stand in other texts too, which share more and so keep them."""
+    rng = random.Random(21)
+    popular, made = prose(rng, 120), []
+    for i in range(9):
+        left, right = prose(rng, 25), prose(rng, 25)
+        made += [" ".join([*prose(rng, 20), *part, *prose(rng, 20)]) for part in (left + right, [*left[:24], f"edit{i}", *right])]
+        made += [" ".join([*prose(rng, 20), *half, *prose(rng, 20), *popular]) for half in (left, right)]
+    rows = find_repeated_passages(spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string").repartition(5)).collect()
+    paragraphs = [[frozenset(tuple(w[k + j:k + j + 5]) for j in range(46)) for k in range(len(w) - 49)] for w in map(lower, made)]
+    alike = lambda a, b: any(100 * len(p & q) >= 80 * len(p | q) for p in paragraphs[a] for q in paragraphs[b])
+    links = {(a, b) for a, b in itertools.combinations(range(len(made)), 2) if alike(a, b)}
+    cluster = {r.doc_id: r.cluster_id for r in rows} | {r.kept_in: r.cluster_id for r in rows}
+    listed = {r.doc_id for r in rows}
+    assert len(links) == 9 + 18 * 17 // 2
+    for a, b in links:
+        assert cluster[a] == cluster[b] and {a, b} & listed
+    for r in rows:
+        assert (min(r.doc_id, r.kept_in), max(r.doc_id, r.kept_in)) in links
+
+
 def test_likelihood_baseline_is_exact_and_the_model_beats_it(spark, docs, texts, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(8)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from campaignflow.llm import near_duplicates
 from campaignflow.llm.attention import train
 from campaignflow.llm.decontamination import find_contamination, tile_lengths
-from campaignflow.llm.language_model import Vocabulary, attention_scores, encode_texts, score_documents
+from campaignflow.llm.language_model import Scorer, Vocabulary, attention_scores, encode_texts, learn, score_documents
 from campaignflow.llm.line_chunks import remove_repeated_chunks
 from campaignflow.llm.near_duplicates import find_near_duplicates
 from campaignflow.llm.packing import pack_documents
@@ -375,6 +375,30 @@ def test_word_probabilities_sum_to_one_over_the_vocabulary():
     assert 0.5 < total + end < 1.0001
 
 
+def test_the_language_model_learns_from_every_text(spark):
+    """Made-up texts, more than 2,000 of them, each with a word of its own."""
+    vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(31)
+    made = [" ".join([*prose(rng, 12), f"own{i}"]) for i in range(2600)]
+    frame = spark.createDataFrame([(t,) for t in made], "text string").withColumn("key", F.xxhash64("text"))
+    texts = encode_texts(pa.array(made), vocabulary)
+    words, counts = np.unique(texts.words, return_counts=True)
+    models = []
+    for parts in (2, 5):
+        scorer = Scorer(vocabulary, words, counts, int(counts.sum()))
+        learn(scorer, frame.repartition(parts), shard_bytes=50_000)
+        models.append(scorer)
+    previous = np.insert(texts.ids[:-1], 0, vocabulary.end_id)
+    want = collections.Counter(zip(previous.tolist(), texts.ids.tolist()))
+    model = models[0].model
+    held = {(int(k) >> 32, int(k) & 0xFFFFFFFF): int(n) for k, n in zip(model.pair_keys, model.pair_counts) if n}
+    assert len(held) > 0.9 * len(want) and all(want[pair] == n for pair, n in held.items())
+    # How the texts are partitioned does not matter.
+    assert models[1].weights == pytest.approx(models[0].weights)
+    for name, weights in model.weights.items():
+        assert np.allclose(weights, models[1].model.weights[name], atol=1e-3)
+
+
 def test_no_exact_paragraph_is_left_in_two_documents(spark):
     rng = random.Random(12)
     phrases = [prose(rng, 24) for _ in range(4)]  # common phrases, shorter than a paragraph
@@ -448,13 +472,13 @@ def test_likelihood_baseline_is_exact_and_the_model_beats_it(spark, docs, texts,
     rows = score_documents(frame, path).collect()
     unseen = [r for r in rows if r.held_out and r.doc_id >= len(texts)]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
-    # Words beyond the sample of the attention model count: more of them in training make a text likelier.
+    # Phrases of any training document count: more of them in training make a text likelier.
     words = prose(rng, 40)
     held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 10 == 0][0]
     both = []
     for others in (words, words[::-1]):
         trained = [(5000 + i, " ".join(others)) for i in range(5)]
-        few = score_documents(spark.createDataFrame([*enumerate(made), *trained, (held, " ".join(words))], "doc_id bigint, text string"), path, sample_documents=3)
+        few = score_documents(spark.createDataFrame([*enumerate(made), *trained, (held, " ".join(words))], "doc_id bigint, text string"), path)
         both.append({r.doc_id: r.score for r in few.collect()}[held])
     assert both[0] > both[1] + 10
     assert score_documents(docs, path).count() == len(texts) + 2 and score_documents(nothing, path).count() == 0

@@ -9,7 +9,9 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from campaignflow.llm import near_duplicates
 from campaignflow.llm.attention import train
 from campaignflow.llm.decontamination import find_contamination, tile_lengths
-from campaignflow.llm.language_model import Scorer, Vocabulary, attention_scores, encode_texts, learn, score_documents
+from campaignflow.llm.language_model import Scorer, Vocabulary, _score_batches, attention_scores, encode_texts, learn, score_documents
 from campaignflow.llm.line_chunks import remove_repeated_chunks
 from campaignflow.llm.near_duplicates import find_near_duplicates
 from campaignflow.llm.packing import pack_documents
@@ -375,6 +377,31 @@ def test_word_probabilities_sum_to_one_over_the_vocabulary():
     assert 0.5 < total + end < 1.0001
 
 
+def test_scoring_needs_memory_for_a_part_of_its_texts_only():
+    """Made-up texts of several MB in one batch; how much of them is worked on at once does not change a score."""
+    vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(17)
+    made = pa.array([" ".join(prose(rng, 300)) for _ in range(2400)])
+    texts = encode_texts(made.slice(0, 100), vocabulary)
+    words, counts = np.unique(texts.words, return_counts=True)
+    scorer = Scorer(vocabulary, words, counts, int(counts.sum()))
+    scorer.model = train(texts.ids, texts.first_id[texts.first_word], vocabulary.size, vocabulary.end_id, vocabulary.starts_word)
+    ids = pa.array(range(len(made)))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array([False] * len(made)), made], names=["key", "id", "held_out", "text"])
+
+    def scores(part):
+        found = _score_batches(iter([part]), SimpleNamespace(value=scorer))
+        return [sum(p["score"] for p in row) for out in found for row in out.column("phrases").to_pylist()]
+
+    few = scores(batch.slice(1000, 5))
+    tracemalloc.start()
+    found = scores(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[1000:1005] == pytest.approx(few, rel=1e-4)
+    assert len(found) == len(made) and peak < 45e6
+
+
 def test_the_language_model_learns_from_every_text(spark):
     """Made-up texts, more than 2,000 of them, each with a word of its own."""
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

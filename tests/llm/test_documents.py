@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from campaignflow.llm import near_duplicates
+from campaignflow.llm import near_duplicates, repeated_passages
 from campaignflow.llm.attention import train
 from campaignflow.llm.decontamination import find_contamination, tile_lengths
 from campaignflow.llm.language_model import Scorer, Vocabulary, _score_batches, attention_scores, encode_texts, learn, score_documents
@@ -478,6 +478,23 @@ def test_no_like_paragraph_is_left_out_when_its_keeper_differs(spark):
         assert (min(r.doc_id, r.kept_in), max(r.doc_id, r.kept_in)) in links
 
 
+def test_documents_with_only_a_phrase_in_common_are_not_compared_whole(spark, monkeypatch):
+    """Made-up texts: all have a phrase of 24 words, and two of them a whole paragraph around it."""
+    rng = random.Random(41)
+    phrase, around, compared, whole = prose(rng, 24), prose(rng, 40), [], repeated_passages._compared
+    made = [" ".join([*prose(rng, 60), *phrase, *prose(rng, 60)]) for _ in range(20)]
+    made += [" ".join([*prose(rng, 40), *around[:20], *phrase, *around[20:], *prose(rng, 40)]) for _ in range(2)]
+
+    def counting(docs, pairs, *rest):
+        compared.append(pairs.count())
+        return whole(docs, pairs, *rest)
+
+    monkeypatch.setattr(repeated_passages, "_compared", counting)
+    rows = find_repeated_passages(spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.kept_in) for r in rows} == {(21, 20)}
+    assert compared[0] >= 21 and compared[1] <= 1
+
+
 def test_likelihood_baseline_is_exact_and_the_model_beats_it(spark, docs, texts, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(8)

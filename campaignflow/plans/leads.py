lead_key_violations: tell natural leads apart by a fingerprint instead of ten columns

Symptom: The query shuffled many times what it reads, because every exchange carried the ten columns that make up a natural lead.
Evidence: On 0.02 GB, 133 MB of shuffle were written and 173 MB read, with 421 JVM CPU seconds a GB; the table was scanned and made distinct twice, since the join added null filters to one side only.
Fix: The columns become a fingerprint of 128 bits while the table is read, and nulls are counted out after grouping, so both parts share one scan and one distinct.
Effect: at 1 GB of input CPU 246 -> 192 s, shuffle 1.22 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 193 -> 126 MB; at 6 GB of input CPU 1103 -> 531 s, shuffle 7.56 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 0.99 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 318 -> 235 s, shuffle 1.40 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 269 -> 135 MB.

@@ -11,13 +11,21 @@ NATURAL_KEY = ["communication_id", "plan_id", "household_id", "consumer_id", "pe
 
 def lead_key_violations(leads: DataFrame) -> DataFrame:
     """Lead keys mapped to several natural leads ('key_split'), and lead keys
-    of natural leads carried by several keys ('key_shared')."""
-    pairs = leads.select("lead_key", *NATURAL_KEY).distinct()
-    split = (pairs.groupBy("lead_key").agg(F.count(F.lit(1)).cast("long").alias("n"))
-             .where(F.col("n") > 1).select(F.lit("key_split").alias("kind"), "lead_key", "n"))
-    per_natural = (pairs.groupBy(*NATURAL_KEY).agg(F.count(F.lit(1)).cast("long").alias("n"))
-                   .where(F.col("n") > 1))
-    shared = (pairs.join(per_natural, NATURAL_KEY)
+    of natural leads carried by several keys ('key_shared').
+
+    Natural leads are told apart by a fingerprint of 128 bits, so their ten columns are never
+    shuffled.  Among a billion natural leads, the chance that any two share one is below 1 in 10**20.
+    A natural lead with a null value can split a key but counts as shared by none.
+    """
+    nulls = [F.col(c).isNull() for c in NATURAL_KEY]
+    values = [*NATURAL_KEY, *nulls]  # a hash skips null values, so it needs to know where they are
+    pairs = leads.select("lead_key", F.xxhash64(*values).alias("natural_a"), F.xxhash64(F.lit(1), *values).alias("natural_b"),
+                         F.greatest(*nulls).alias("partial")).distinct()
+    natural = ["natural_a", "natural_b"]
+    split = (pairs.groupBy("lead_key").agg(F.count("*").alias("n"))
+             .where("n > 1").select(F.lit("key_split").alias("kind"), "lead_key", "n"))
+    per_natural = pairs.groupBy(*natural).agg(F.count_if(~F.col("partial")).alias("n")).where("n > 1")
+    shared = (pairs.join(per_natural, natural)
               .groupBy("lead_key").agg(F.max("n").alias("n"))
               .select(F.lit("key_shared").alias("kind"), "lead_key", "n"))
     return split.unionByName(shared)

@@ -105,6 +105,14 @@ def test_near_duplicates_equal_brute_force(docs, texts, nothing, monkeypatch, bl
     assert find_near_duplicates(nothing).count() == 0
 
 
+def test_shared_buckets_are_found_in_one_shuffle(spark):
+    firsts = spark.createDataFrame([(4, [7, 1]), (2, [7, 2]), (9, [7, 2]), (5, [8, 7]), (6, [9, 3]), (6, [9, 4])], "id bigint, bands array<bigint>")
+    shared = near_duplicates.shared_buckets(firsts)
+    assert sorted(tuple(r) for r in shared.collect()) == [(2, 0, 7, 2), (2, 1, 2, 2), (4, 0, 7, 2), (9, 0, 7, 2), (9, 1, 2, 2)]
+    assert near_duplicates.shared_buckets(firsts)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert near_duplicates.shared_buckets(firsts.limit(0)).count() == 0
+
+
 def test_comparison_grows_with_the_family_of_near_copies(spark):
     for n in (8_000, 64_000):
         family = spark.range(n).selectExpr("id", "0L component", "1000L bytes", "binary('') bits")
